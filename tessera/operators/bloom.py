@@ -43,13 +43,27 @@ def bit_positions(key: Column, m: int, k: int) -> Column:
     return F.array(*[hash60(F.lit(str(i)), key) % F.lit(m) for i in range(k)])
 
 
+def _word_bits(df: DataFrame, key: str, m: int, k: int, by: list[str]) -> DataFrame:
+    pos = df.where(F.col(key).isNotNull()).select(
+        *by, F.explode(bit_positions(F.col(key).cast("string"), m, k)).alias("p"))
+    return (pos.select(*by, (F.col("p") / 32).cast("bigint").alias("word"),
+                       F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.col("p") % 32).cast("int")).alias("bit"))
+            .groupBy(*by, "word").agg(F.bit_or("bit").alias("bits")))
+
+
 def bloom_build(df: DataFrame, key: str, m: int = DEFAULT_BITS, k: int = DEFAULT_HASHES) -> BloomFilter:
     """Filter over the non-null keys of ``df``."""
-    pos = df.where(F.col(key).isNotNull()).select(F.explode(bit_positions(F.col(key).cast("string"), m, k)).alias("p"))
-    words = (pos.select((F.col("p") / 32).cast("bigint").alias("word"),
-                        F.shiftleft(F.lit(1).cast("bigint"), (F.col("p") % 32).cast("int")).alias("bit"))
-             .groupBy("word").agg(F.bit_or("bit").alias("bits")))
-    return BloomFilter(words, m, k)
+    return BloomFilter(_word_bits(df, key, m, k, []), m, k)
+
+
+def bloom_build_by(df: DataFrame, key: str, by: str, m: int = DEFAULT_BITS, k: int = DEFAULT_HASHES) -> DataFrame:
+    """One filter per value of ``by``, all built in a single aggregation: rows ``(by, word, bits)``."""
+    return _word_bits(df, key, m, k, [by])
+
+
+def bloom_split(words_by: DataFrame, by: str, m: int = DEFAULT_BITS, k: int = DEFAULT_HASHES) -> BloomFilter:
+    """View a table of per-group filters as one filter per row group is ORed: the merge of all groups."""
+    return bloom_union(BloomFilter(words_by.select("word", "bits"), m, k))
 
 
 def bloom_union(*filters: BloomFilter) -> BloomFilter:
@@ -81,7 +95,7 @@ def bloom_probe(df: DataFrame, key: str, bloom: BloomFilter, checked_words: int
     for i in range(bloom.k):
         p = hash60(F.lit(str(i)), keytext) % F.lit(bloom.m)
         cond = ((p / 32).cast("bigint") == F.col("_w")) & \
-               (F.shiftright(F.col("_b"), (p % 32).cast("int")).bitwiseAND(F.lit(1)) == 1)
+               (F.call_function("shiftright", F.col("_b"), (p % 32).cast("int")).bitwiseAND(F.lit(1)) == 1)
         out = out.join(side, cond, "left_semi")
     return out
 
