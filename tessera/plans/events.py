@@ -7,6 +7,8 @@ merge can be rerun or restarted freely.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -60,7 +62,8 @@ def merge_events(rows: DataFrame) -> DataFrame:
 def events_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the event rows into the keyed events table (a snapshot table under the job's output
     path) and return the table; merging the same rows again leaves its content unchanged."""
-    root = job_path(spark, "events_upsert")
+    # One keyed table per input dataset; rerunning over the same dataset merges into the same table.
+    root = job_path(spark, "events_upsert", hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16])
     return merge_snapshot(spark, root, event_rows(spark, data_dir), EVENT_SCHEMA, merge_events)
 
 

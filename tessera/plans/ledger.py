@@ -123,6 +123,14 @@ SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, count(*) AS n_ord
 FROM purchases WHERE order_date IS NOT NULL GROUP BY 1
 """
 
+BLOOM_WORDS_SQL = f"""
+WITH {LEDGER_KEYED_CTE},
+keys AS (SELECT DISTINCT key FROM keyed WHERE source = 'accounts'),
+pos AS (SELECT ('0x' || substr(md5(CAST(i AS VARCHAR) || ':' || key), 1, 15))::BIGINT % {BLOOM_BITS} AS p
+        FROM keys, range({BLOOM_HASHES}) t(i))
+SELECT p // 32 AS word, bit_or(CAST(1 AS BIGINT) << CAST(p % 32 AS INTEGER)) AS bits FROM pos GROUP BY 1
+"""
+
 
 def ledger_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "record_lines")

@@ -161,6 +161,21 @@ SELECT country, count(*) AS n_patents, avg(gyear - appyear) AS mean_lag
 FROM records WHERE gyear IS NOT NULL AND appyear IS NOT NULL GROUP BY country
 """
 
+_UNQUOTE_F5 = """CASE WHEN length(f[5]) >= 2 AND starts_with(f[5], '"') AND ends_with(f[5], '"')
+                      THEN substr(f[5], 2, length(f[5]) - 2) ELSE f[5] END"""
+
+COUNTRY_FOLDERS_SQL = f"""
+WITH {FIELDS_CTE}
+SELECT nullif(coalesce({_UNQUOTE_F5}, ''), '') AS country_code, value FROM lines
+"""
+
+NAMED_OUTPUTS_SQL = f"""
+WITH {FIELDS_CTE}
+SELECT 'chrono' AS output, concat_ws(',', coalesce(f[1], ''), coalesce(f[2], ''), coalesce(f[3], '')) AS line FROM lines
+UNION ALL
+SELECT 'geo' AS output, concat_ws(',', coalesce(f[1], ''), coalesce(f[5], ''), coalesce(f[6], '')) AS line FROM lines
+"""
+
 
 # ---------------------------------------------------------------------------------------------
 # Raw fields

@@ -19,6 +19,13 @@ SELECT tok AS token, count(*) AS n
 FROM (SELECT unnest(regexp_extract_all(value, '[^ \\t\\n\\r\\f]+')) AS tok FROM prose_lines) GROUP BY tok
 """
 
+USER_TOKENS_SQL = """
+SELECT file, line_no, CAST(generate_subscripts(toks, 1) - 1 AS INTEGER) AS position, unnest(toks) AS token
+FROM (SELECT file, line_no, regexp_extract_all(value, '[^ \t\n\r\f]+') AS toks FROM prose_lines)
+"""
+
+COMPACTED_LINES_SQL = "SELECT value FROM prose_lines"
+
 WORD_COUNT_FILES = 4
 COMPACT_FILES = 1
 
