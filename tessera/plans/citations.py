@@ -216,3 +216,21 @@ def citation_hop_distance(spark: SparkSession, data_dir: str, target: int = HOP_
     """Citation steps from each patent that reaches ``target`` within ``max_depth`` steps."""
     hops = graph.hop_distance(citations(spark, data_dir), "citing", "cited", target, max_depth)
     return hops.select(F.col("node").alias("patent"), F.col("depth").cast("int"))
+
+
+# Jobs of this module that read the named tables: (spark, data_dir) -> DataFrame.
+JOBS = (
+    "chained_citation_job",
+    "citation_components",
+    "citation_counts",
+    "citation_edges_load",
+    "citation_histogram",
+    "citation_hop_distance",
+    "citation_inversion",
+    "citation_pagerank",
+    "citation_sample",
+    "distinct_citing_per_cited_approx",
+    "keyed_citation_sample",
+    "suspicious_citations",
+    "top_cited_patents",
+)

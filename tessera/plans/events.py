@@ -105,3 +105,11 @@ def event_time_audit(spark: SparkSession, data_dir: str) -> DataFrame:
            .otherwise(F.lit("ok")))
     classed = rows.join(prior, "event_id").select(cls.alias("class"))
     return stats.class_counts(classed, "class", AUDIT_CLASSES, "n_rows")
+
+
+# Jobs of this module that read the named tables: (spark, data_dir) -> DataFrame.
+JOBS = (
+    "event_time_audit",
+    "events_per_hour",
+    "events_upsert",
+)

@@ -332,3 +332,21 @@ def monthly_purchase_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     p = purchases(spark, data_dir).where(F.col("order_date").isNotNull())
     return (p.groupBy(F.trunc("order_date", "month").alias("month"))
             .agg(F.count(F.lit(1)).alias("n_orders"), _total("price").alias("total_price")))
+
+
+# Jobs of this module that read the named tables: (spark, data_dir) -> DataFrame.
+JOBS = (
+    "account_purchase_totals",
+    "bloom_filter_build",
+    "bloom_filter_merge",
+    "bloom_filtered_ledger_join",
+    "bloom_probe_purchases",
+    "ledger_join",
+    "ledger_join_multi_source",
+    "ledger_tagged_read",
+    "monthly_purchase_totals",
+    "purchases_load",
+    "purchases_without_account",
+    "refund_totals_by_account",
+    "refunds_without_order",
+)

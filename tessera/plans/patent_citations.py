@@ -193,3 +193,18 @@ def top_assignees_by_citations(spark: SparkSession, data_dir: str, k: int = 100)
            .where(F.col("n_citations") >= 1))
     ranked = stats.top_k(per, k, [F.col("n_citations").desc(), F.col("assignee").asc()])
     return ranked.select("rank", "assignee", "n_patents", "n_citations")
+
+
+# Jobs of this module that read the named tables: (spark, data_dir) -> DataFrame.
+JOBS = (
+    "category_citation_flows",
+    "citation_lag_distribution",
+    "citations_by_grant_year",
+    "citations_made_vs_reported",
+    "citations_received_by_country",
+    "citations_received_vs_reported",
+    "cross_country_citation_matrix",
+    "dangling_citations",
+    "patent_citation_profile",
+    "top_assignees_by_citations",
+)

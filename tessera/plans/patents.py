@@ -416,3 +416,24 @@ def claims_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     rec = patent_records(spark, data_dir).where(F.col("country").isNotNull() & F.col("claims").isNotNull())
     q = approx_quantiles_by(rec, "country", "claims", [0.5, 0.9], ["p50", "p90"], accuracy=10_000)
     return q.select("country", F.col("n").alias("n_claims"), F.col("p50").cast("int"), F.col("p90").cast("int"))
+
+
+# Jobs of this module that read the named tables: (spark, data_dir) -> DataFrame.
+JOBS = (
+    "average_claims_by_country",
+    "average_claims_by_country_partials",
+    "average_claims_by_country_script",
+    "claims_by_technology_category",
+    "claims_field_audit",
+    "claims_max",
+    "claims_quantiles_approx",
+    "distinct_assignees_per_country",
+    "grant_lag_by_country",
+    "grant_year_histogram_per_country",
+    "patent_named_outputs",
+    "patent_records_load",
+    "patents_by_country_folders",
+    "patents_per_country",
+    "patents_per_country_year",
+    "user_reduced_claim_averages",
+)

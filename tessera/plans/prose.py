@@ -81,3 +81,12 @@ def compact_prose_files(spark: SparkSession, data_dir: str, num_files: int = COM
     path = job_path(spark, "compact_prose_files")
     compact_lines(prose_lines(spark, data_dir), path, num_files)
     return read_back_lines(spark, path)
+
+
+# Jobs of this module that read the named tables: (spark, data_dir) -> DataFrame.
+JOBS = (
+    "compact_prose_files",
+    "phrase_count",
+    "user_mapped_tokens",
+    "word_count",
+)

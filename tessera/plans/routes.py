@@ -52,3 +52,11 @@ def route_arrival_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_degree_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many stop codes have each number of arriving legs."""
     return graph.degree_histogram(arrival_counts(route_edges(spark, data_dir)), "n_legs", "n_codes")
+
+
+# Jobs of this module that read the named tables: (spark, data_dir) -> DataFrame.
+JOBS = (
+    "route_arrival_counts",
+    "route_degree_histogram",
+    "route_edges_sorted",
+)

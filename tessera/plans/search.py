@@ -129,3 +129,18 @@ def upper_case_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     log = search_log(spark, data_dir)
     out = map_column(log, "query", str.upper, T.StringType(), out="query_upper")
     return out.select("user", "time", "query_upper")
+
+
+# Jobs of this module that read the named tables: (spark, data_dir) -> DataFrame.
+JOBS = (
+    "distinct_users_per_day_approx",
+    "search_log_load",
+    "search_log_preview",
+    "search_terms_count",
+    "search_terms_top_approx",
+    "searches_per_hour",
+    "searches_per_user",
+    "searches_per_user_histogram",
+    "upper_case_queries",
+    "users_per_search_term",
+)

@@ -163,3 +163,15 @@ def heavy_hitter_urls_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     obs_total = valid.agg(F.count(F.lit(1)).alias("v")).first()["v"]
     summary = misra_gries(valid, "url", HEAVY_HITTER_COUNTERS)
     return summary.where(F.col("n_approx") >= F.lit(0.0075 * obs_total)).select("url", "n_approx")
+
+
+# Jobs of this module that read the named tables: (spark, data_dir) -> DataFrame.
+JOBS = (
+    "heavy_hitter_urls_approx",
+    "url_hits",
+    "url_hits_by_host",
+    "url_hits_per_hour",
+    "url_log_audit",
+    "url_log_key_value",
+    "validated_url_hits",
+)
