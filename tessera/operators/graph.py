@@ -68,8 +68,9 @@ class _Rounds:
     stays constant-time) and survives lost executors. Round folders made by this run are removed
     once a later round has replaced them."""
 
-    def __init__(self, spark):
+    def __init__(self, spark, keep_last: int = 2):
         self.spark = spark
+        self.keep_last = keep_last
         self.base = checkpoint_dir(spark).rstrip("/") + "/tessera-rounds/" + uuid.uuid4().hex
         self.round = 0
         self.paths: list[str] = []
@@ -85,14 +86,20 @@ class _Rounds:
             df = df.observe(obs, metric.alias("m"))
         df.write.mode("errorifexists").parquet(path)
         self.paths.append(path)
-        # Keep the last two rounds: the current one and the one it was computed from.
-        while len(self.paths) > 2:
+        # Keep the last rounds: the current one and those it was computed from.
+        while len(self.paths) > self.keep_last:
             self._delete(self.paths.pop(0))
         out = self.spark.read.parquet(path)
         if obs is not None:
             return out, obs.get["m"]
         return out
 
+    def table(self, df: DataFrame) -> DataFrame:
+        """Write a table every round reads (such as the edge set) once, and read it back."""
+        path = f"{self.base}/input-{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path)
+
     def _delete(self, path: str) -> None:
         jvm = self.spark.sparkContext._jvm
         hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -100,26 +107,45 @@ class _Rounds:
 
 
 def pagerank(edges: DataFrame, src: str, dst: str, damping: float = 0.85, tol: float = 1e-6,
-             max_iter: int = 200) -> DataFrame:
+             max_iter: int = 200, steps_per_round: int = 4) -> DataFrame:
     """PageRank over the distinct non-loop edges, with dangling mass spread evenly over all nodes.
 
     The ranks solve r = (1-d)/N + d (M r + D(r)/N). Because they sum to one, r is the normalised
     solution of the simpler system x = 1 + d M x, which has no global dangling term; x is found by
-    Jacobi iteration (one join and one aggregation per round) until the largest relative change is
-    below ``tol``, and then divided by its sum. Starting from x = 1 the iterates grow monotonically
-    and the remaining error is at most d / (1 - d) times the last change. Returns ``(node, rank)``."""
+    Jacobi iteration (one join and one aggregation per step) until the largest relative change of a
+    step is below ``tol``, and then divided by its sum. Starting from x = 1 the iterates grow
+    monotonically towards the solution. ``steps_per_round`` steps are planned together and
+    written as one round, which spreads the fixed cost of a job over several steps.
+    Returns ``(node, rank)``."""
     e = simple_edges(edges, src, dst)
     out_deg = e.groupBy("src").agg(F.count(F.lit(1)).alias("out_deg"))
-    weighted = _checkpoint(e.join(out_deg, "src").select("src", "dst", (F.lit(1.0) / F.col("out_deg")).alias("w")))
     rounds = _Rounds(edges.sparkSession)
-    x = rounds.keep(graph_nodes(edges, src, dst).select("node", F.lit(1.0).alias("x")))
-    for _ in range(max_iter):
-        contrib = (weighted.join(x.select(F.col("node").alias("src"), "x"), "src")
-                   .groupBy("dst").agg(F.sum(F.col("x") * F.col("w")).alias("s")))
-        new_x = (x.join(contrib.withColumnRenamed("dst", "node"), "node", "left")
-                 .select("node", (F.lit(1.0) + F.lit(damping) * F.coalesce(F.col("s"), F.lit(0.0))).alias("x"),
-                         F.col("x").alias("prev")))
-        new_x, change = rounds.keep(new_x, F.max(F.abs(F.col("x") - F.col("prev")) / F.col("x")))
+    weighted = rounds.table(e.join(out_deg, "src").select("src", "dst", (F.lit(1.0) / F.col("out_deg")).alias("w")))
+    nodes = rounds.table(graph_nodes(edges, src, dst))
+    x = rounds.keep(nodes.select("node", F.lit(1.0).alias("x")))
+
+    def step(cur: DataFrame, last: bool) -> DataFrame:
+        # Contributions along edges and a zero entry for every node meet in one aggregation, so a
+        # step is one join and one map-side combined aggregation. Each step reads the previous one
+        # once, which keeps a round of several planned steps linear in size; the last step of a
+        # round also carries the previous value for the change test.
+        contrib = (weighted.join(cur.select(F.col("node").alias("src"), "x"), "src")
+                   .select(F.col("dst").alias("node"), (F.col("x") * F.col("w")).alias("s"),
+                           F.lit(None).cast("double").alias("prev")))
+        if last:
+            base = cur.select("node", F.lit(0.0).alias("s"), F.col("x").alias("prev"))
+        else:
+            base = nodes.select("node", F.lit(0.0).alias("s"), F.lit(None).cast("double").alias("prev"))
+        summed = contrib.unionByName(base).groupBy("node").agg(F.sum("s").alias("s"), F.max("prev").alias("prev"))
+        return summed.select("node", (F.lit(1.0) + F.lit(damping) * F.col("s")).alias("x"), "prev")
+
+    done = 0
+    while done < max_iter:
+        cur = x
+        for _ in range(steps_per_round - 1):
+            cur = step(cur, last=False).select("node", "x")
+        new_x, change = rounds.keep(step(cur, last=True), F.max(F.abs(F.col("x") - F.col("prev")) / F.col("x")))
+        done += steps_per_round
         x = new_x.select("node", "x")
         if change is None or change < tol:
             break
@@ -134,11 +160,11 @@ def connected_components(edges: DataFrame, src: str, dst: str, max_iter: int = 5
     (a node adopts the label of its label), so long chains shrink geometrically. Each round is a
     join plus a map-side-combined min aggregation; rounds stop when no label changes."""
     e = simple_edges(edges, src, dst)
-    both = _checkpoint(e.unionByName(reverse_edges(e, "src", "dst")).distinct())
+    rounds = _Rounds(edges.sparkSession)
+    both = rounds.table(e.unionByName(reverse_edges(e, "src", "dst")).distinct())
     nodes = graph_nodes(edges, src, dst)
     # Start from the smallest of each node and its neighbours.
     first = both.groupBy("src").agg(F.min("dst").alias("m"))
-    rounds = _Rounds(edges.sparkSession)
     labels = rounds.keep(nodes.join(first.withColumnRenamed("src", "node"), "node", "left")
                          .select("node", F.least("node", F.coalesce("m", "node")).alias("label")))
     for _ in range(max_iter):
@@ -164,8 +190,9 @@ def connected_components(edges: DataFrame, src: str, dst: str, max_iter: int = 5
 def hop_distance(edges: DataFrame, src: str, dst: str, target, max_depth: int) -> DataFrame:
     """Shortest number of edge steps from each node to ``target`` following edge direction,
     for depths 1..max_depth: breadth-first search backwards from the target. ``(node, depth)``."""
-    e = _checkpoint(simple_edges(edges, src, dst))
     spark = edges.sparkSession
+    rounds = _Rounds(spark, keep_last=max_depth * 2 + 2)
+    e = rounds.table(simple_edges(edges, src, dst))
     frontier = spark.range(1).select(F.lit(target).cast("bigint").alias("node"))
     visited = frontier
     found = []
@@ -173,9 +200,9 @@ def hop_distance(edges: DataFrame, src: str, dst: str, target, max_depth: int) -
         step = (e.join(frontier.withColumnRenamed("node", "dst"), "dst", "left_semi")
                 .select(F.col("src").alias("node")).distinct()
                 .join(visited, "node", "left_anti"))
-        step = _checkpoint(step)
+        step = rounds.keep(step)
         found.append(step.select("node", F.lit(depth).alias("depth")))
-        visited = _checkpoint(visited.unionByName(step))
+        visited = rounds.keep(visited.unionByName(step))
         frontier = step
     result = found[0]
     for part in found[1:]:

@@ -37,21 +37,31 @@ def _reduce_summary(summary: pd.Series, k: int) -> pd.Series:
     return kept
 
 
-def misra_gries(df: DataFrame, item: str, k: int, out: str = "n_approx") -> DataFrame:
+def misra_gries(df: DataFrame, item: str, k: int, out: str = "n_approx", with_total: bool = False) -> DataFrame:
     """Approximate count of every frequent item: ``(item, n_approx)`` with ``n_approx`` at most the
-    true count and at least the true count minus ``rows / (k + 1)``; rare items may be missing."""
+    true count and at least the true count minus ``rows / (k + 1)``; rare items may be missing.
+
+    With ``with_total`` the result also holds one row with a null item whose count is the exact
+    number of non-null items seen, gathered in the same pass over the input."""
     item_type = df.schema[item].dataType
     schema = T.StructType([T.StructField(item, item_type), T.StructField(out, T.LongType())])
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         summary = pd.Series(dtype="int64")
+        seen = 0
         for batch in batches:
             counts = batch[item].dropna().value_counts()
             if counts.empty:
                 continue
+            seen += int(counts.sum())
             summary = _reduce_summary(summary.add(counts, fill_value=0).astype("int64"), k)
-        if len(summary):
-            yield pd.DataFrame({item: summary.index.to_list(), out: summary.to_numpy(dtype="int64")})
+        items = summary.index.to_list()
+        values = summary.to_numpy(dtype="int64").tolist()
+        if with_total:
+            items.append(None)
+            values.append(seen)
+        if items:
+            yield pd.DataFrame({item: pd.Series(items, dtype=object), out: pd.Series(values, dtype="int64")})
 
     partial = df.select(item).where(F.col(item).isNotNull()).mapInPandas(summarise, schema)
     return partial.groupBy(item).agg(F.sum(out).cast("bigint").alias(out))

@@ -158,12 +158,14 @@ def url_hits_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 def heavy_hitter_urls_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """URLs taking at least about 1% of valid lines, with counts low by at most V / 2001 (V the
     valid lines) from Misra-Gries summaries of 2,000 counters per task; a URL is listed when its
-    estimate reaches 0.75% of V, which keeps all above 1% and none below 0.5%."""
+    estimate reaches 0.75% of V, which keeps all above 1% and none below 0.5%. V is counted in
+    the same pass as the summaries, so the log is read once."""
     valid = checked_urls(url_log(spark, data_dir)).where(F.col("reason").isNull()).select("url")
-    obs_total = valid.agg(F.count(F.lit(1)).alias("v")).first()["v"]
-    summary = misra_gries(valid, "url", HEAVY_HITTER_COUNTERS)
-    return summary.where(F.col("n_approx") >= F.lit(0.0075 * obs_total)).select("url", "n_approx")
-
+    summary = misra_gries(valid, "url", HEAVY_HITTER_COUNTERS, with_total=True).persist()
+    total_row = summary.where(F.col("url").isNull()).first()
+    total = total_row["n_approx"] if total_row else 0
+    return summary.where(F.col("url").isNotNull() & (F.col("n_approx") >= F.lit(0.0075 * total))) \
+        .select("url", "n_approx")
 
 # Jobs of this module that read the named tables: (spark, data_dir) -> DataFrame.
 JOBS = (

@@ -75,3 +75,14 @@ def test_hot_cited_patent_is_aggregated_before_the_second_join(spark, sf01):
     assert len(joins) >= 2
     # Between the outer join and the inner one the plan aggregates by (country, cited).
     assert any("HashAggregate" in line for line in lines[joins[0] + 1:joins[1]])
+
+
+def test_positions_across_many_partitions(spark):
+    from tessera.operators.records import positions
+    df = spark.range(0, 50_000, numPartitions=7).select((F.col("id") * 7919 % 1000).alias("a"),
+                                                        (F.col("id") % 13).alias("b"))
+    placed = positions(df, [F.col("a"), F.col("b")]).toPandas()
+    assert sorted(placed["position"]) == list(range(1, 50_001))
+    ordered = placed.sort_values("position")
+    keys = list(zip(ordered["a"], ordered["b"]))
+    assert keys == sorted(keys)
