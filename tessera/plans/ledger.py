@@ -9,6 +9,8 @@ size-bounded filter so the purchases are never regrouped.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -190,7 +192,7 @@ def account_filter(spark: SparkSession, data_dir: str) -> BloomFilter:
 
 def bloom_filter_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the account-id filter (m = 100,000,000 bits, k = 6) and store it with its parameters."""
-    path = job_path(spark, "bloom_filter_build")
+    path = account_filter_path(spark, data_dir)
     bloom_save(account_filter(spark, data_dir), path)
     return bloom_load(spark, path).words
 
@@ -207,9 +209,14 @@ def bloom_filter_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return bloom_split(stored, "file", BLOOM_BITS, BLOOM_HASHES).words
 
 
+def account_filter_path(spark: SparkSession, data_dir: str) -> str:
+    """Where the account filter of one ledger dataset is stored."""
+    return job_path(spark, "bloom_filter_build", hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16])
+
+
 def stored_account_filter(spark: SparkSession, data_dir: str) -> BloomFilter:
-    """Load the stored account filter, building and storing it first when it is absent."""
-    path = job_path(spark, "bloom_filter_build")
+    """Load the stored account filter of this dataset, building and storing it first when absent."""
+    path = account_filter_path(spark, data_dir)
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(f"{path}/params/_SUCCESS")
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

@@ -68,8 +68,7 @@ def search_log_preview(spark: SparkSession, data_dir: str, size: int = SEARCH_PR
 def searches_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per user, written as ``user<TAB>count`` lines sorted by user."""
     counts = stats.count_by(search_log(spark, data_dir), "user", "n")
-    return write_tsv_and_read(counts, "searches_per_user", ["user", "n"], ["string", "bigint"],
-                              num_files=1, sort_by=["user"])
+    return write_tsv_and_read(counts, "searches_per_user", ["user", "n"], ["string", "bigint"], sort_by=["user"])
 
 
 def searches_per_user_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,13 +22,20 @@ def key_value_line(cols: list[str | Column], sep: str = "\t") -> Column:
 
 def write_lines(df: DataFrame, path: str, line: Column, num_files: int | None = None,
                 sort_by: list[str] | None = None, partition_by: list[str] | None = None) -> None:
-    """Write one text line per row. With ``num_files`` the rows are hash-spread over that many files;
-    with ``sort_by`` each file is sorted by those columns."""
+    """Write one text line per row.
+
+    With ``sort_by`` the rows are range-partitioned on those columns and sorted within each file,
+    so every file is sorted and the files are in order (file i holds smaller keys than file i+1);
+    ``num_files`` fixes the number of files, otherwise Spark sizes the partitions. Without
+    ``sort_by``, ``num_files`` spreads rows round-robin over that many files."""
     out = df
-    if num_files is not None:
-        out = out.repartition(num_files, *sort_by) if sort_by else out.repartition(num_files)
     if sort_by:
-        out = out.sortWithinPartitions(*sort_by)
+        if num_files is not None:
+            out = out.repartitionByRange(num_files, *sort_by).sortWithinPartitions(*sort_by)
+        else:
+            out = out.orderBy(*sort_by)
+    elif num_files is not None:
+        out = out.repartition(num_files)
     cols = [line.alias("value")] + [F.col(c) for c in (partition_by or [])]
     writer = out.select(*cols).write.mode("overwrite").option("lineSep", "\n")
     if partition_by:

@@ -89,3 +89,27 @@ def test_search_time_parsing_rejects_invalid_values(spark):
     assert sum(1 for r in got if r["ts"] is not None) == 1
     hours = search.searches_per_hour(spark, folder).collect()
     assert [(r["n_searches"], r["n_users"]) for r in hours] == [(2, 1)]
+
+
+def test_compaction_writes_exact_file_count_and_keeps_lines(spark):
+    import glob
+    from tessera.session import job_path
+    raw = ["first\r", "  spaced  ", "", "tab\tinside", "last without newline"]
+    rows = lines("s/a.txt", *raw[:3]) + lines("s/b.txt", *raw[3:]) + lines("s/c.txt", *raw[:2])
+    folder = make_tables(spark, {"prose_lines": rows})
+    for n in (1, 3):
+        got = sorted(r["value"] for r in prose.compact_prose_files(spark, folder, num_files=n).collect())
+        assert got == sorted(raw + raw[:2])
+        files = glob.glob(job_path(spark, "compact_prose_files") + "/part-*")
+        assert len(files) == n
+
+
+def test_compacting_text_files_keeps_lines_apart(spark, tmp_path):
+    from tessera.sources.sinks import compact_files
+    from tessera.sources.text import read_lines
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.txt").write_text("one\ntwo")
+    (tmp_path / "in" / "b.txt").write_text("three\n")
+    compact_files(spark, str(tmp_path / "in"), str(tmp_path / "out"), num_files=1)
+    got = sorted(r["value"] for r in read_lines(spark, str(tmp_path / "out")).collect())
+    assert got == ["one", "three", "two"]
