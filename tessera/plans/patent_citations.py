@@ -81,6 +81,13 @@ SELECT CAST(row_number() OVER (ORDER BY n_citations DESC, assignee) AS INTEGER)
 FROM per WHERE n_citations >= 1 ORDER BY n_citations DESC, assignee LIMIT 100
 """
 
+SELF_CITATION_SHARE_SQL = "WITH " + RECORDS_CTE + """
+SELECT a.assignee, count(*) AS n_citations, count(*) FILTER (WHERE a.assignee = b.assignee) AS n_self,
+       count(*) FILTER (WHERE a.assignee = b.assignee) / count(*) AS self_share
+FROM citations c JOIN records a ON c.citing = a.patent JOIN records b ON c.cited = b.patent
+WHERE a.assignee IS NOT NULL GROUP BY a.assignee
+"""
+
 
 def citing_counts(edges: DataFrame) -> DataFrame:
     """Citation rows per citing patent, rows with null cited included: ``(patent, n)``."""
@@ -195,8 +202,26 @@ def top_assignees_by_citations(spark: SparkSession, data_dir: str, k: int = 100)
     return ranked.select("rank", "assignee", "n_patents", "n_citations")
 
 
+def assignee_self_citation_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per assignee: citations its grants make to grants with a record, how many of those go to
+    grants of the same assignee, and that share. Citations are aggregated per (citing assignee,
+    cited) before the join on ``cited``, so the hot cited patent meets the grant table as one row
+    per assignee."""
+    edges = citations(spark, data_dir).where(F.col("cited").isNotNull())
+    rec = patent_records(spark, data_dir)
+    ra = rec.where(F.col("assignee").isNotNull()).select(F.col("patent").alias("citing"), F.col("assignee").alias("a"))
+    rb = rec.select(F.col("patent").alias("cited"), F.col("assignee").alias("b"))
+    first = edges.join(ra, "citing").groupBy("a", "cited").agg(F.count(F.lit(1)).alias("n"))
+    both = first.join(rb, "cited")
+    same = F.when(F.col("a") == F.col("b"), F.col("n")).otherwise(0)
+    per = both.groupBy("a").agg(F.sum("n").cast("bigint").alias("n_citations"), F.sum(same).cast("bigint").alias("n_self"))
+    return per.select(F.col("a").alias("assignee"), "n_citations", "n_self",
+                      (F.col("n_self") / F.col("n_citations")).alias("self_share"))
+
+
 # Jobs of this module that read the named tables: (spark, data_dir) -> DataFrame.
 JOBS = (
+    "assignee_self_citation_share",
     "category_citation_flows",
     "citation_lag_distribution",
     "citations_by_grant_year",

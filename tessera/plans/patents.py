@@ -176,6 +176,11 @@ UNION ALL
 SELECT 'geo' AS output, concat_ws(',', coalesce(f[1], ''), coalesce(f[5], ''), coalesce(f[6], '')) AS line FROM lines
 """
 
+CLAIMS_BY_COUNTRY_CATEGORY_SQL = "WITH " + RECORDS_CTE + """
+SELECT country, cat, count(*) AS n_patents, avg(claims) AS mean_claims
+FROM records WHERE claims IS NOT NULL GROUP BY country, cat
+"""
+
 
 # ---------------------------------------------------------------------------------------------
 # Raw fields
@@ -418,8 +423,16 @@ def claims_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return q.select("country", F.col("n").alias("n_claims"), F.col("p50").cast("int"), F.col("p90").cast("int"))
 
 
+def claims_by_country_and_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grants with a claim count and their mean claims per (country, technology category) of the
+    typed grant table; null country or category form groups of their own."""
+    rec = patent_records(spark, data_dir).where(F.col("claims").isNotNull())
+    return rec.groupBy("country", "cat").agg(F.count(F.lit(1)).alias("n_patents"), F.avg("claims").alias("mean_claims"))
+
+
 # Jobs of this module that read the named tables: (spark, data_dir) -> DataFrame.
 JOBS = (
+    "claims_by_country_and_category",
     "average_claims_by_country",
     "average_claims_by_country_partials",
     "average_claims_by_country_script",

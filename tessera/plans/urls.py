@@ -79,6 +79,12 @@ SELECT classes.class, count(classed.class) AS n_lines FROM classes LEFT JOIN cla
 GROUP BY classes.class
 """
 
+URL_PROBLEMS_PER_HOUR_SQL = f"""
+WITH {_KV}
+SELECT CAST(substr(key, 1, 2) AS INTEGER) AS hour, coalesce(problem, 'valid') AS class, count(*) AS n_lines FROM c
+WHERE has_tab AND regexp_full_match(key, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]') GROUP BY 1, 2
+"""
+
 AUDIT_CLASSES = ["no_tab", "bad_time", "empty_url", "white_space", "no_scheme", "bad_scheme", "no_host", "valid"]
 HEAVY_HITTER_COUNTERS = 2000
 
@@ -167,8 +173,18 @@ def heavy_hitter_urls_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.where(F.col("url").isNotNull() & (F.col("n_approx") >= F.lit(0.0075 * total))) \
         .select("url", "n_approx")
 
+def url_problems_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Access-log lines with a well-formed time, per hour of the day and URL class (a problem class
+    or ``valid``), to show when broken links are requested."""
+    checked = checked_urls(url_log(spark, data_dir)).where(F.col("has_tab") & is_clock_time("key"))
+    cls = F.coalesce(url_problem(F.col("url")), F.lit("valid"))
+    return stats.count_by(checked.select(F.substring("key", 1, 2).cast("int").alias("hour"), cls.alias("class")),
+                          ["hour", "class"], "n_lines")
+
+
 # Jobs of this module that read the named tables: (spark, data_dir) -> DataFrame.
 JOBS = (
+    "url_problems_per_hour",
     "heavy_hitter_urls_approx",
     "url_hits",
     "url_hits_by_host",

@@ -78,6 +78,10 @@ CASES = {
     "url_log_audit": (urls.url_log_audit, urls.URL_LOG_AUDIT_SQL),
     "url_hits_by_host": (urls.url_hits_by_host, urls.URL_HITS_BY_HOST_SQL),
     "url_hits_per_hour": (urls.url_hits_per_hour, urls.URL_HITS_PER_HOUR_SQL),
+    "assignee_self_citation_share": (patent_citations.assignee_self_citation_share,
+                                     patent_citations.SELF_CITATION_SHARE_SQL),
+    "claims_by_country_and_category": (patents.claims_by_country_and_category, patents.CLAIMS_BY_COUNTRY_CATEGORY_SQL),
+    "url_problems_per_hour": (urls.url_problems_per_hour, urls.URL_PROBLEMS_PER_HOUR_SQL),
 }
 
 
