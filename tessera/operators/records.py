@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.fields import field, is_ascii_digits, split_fields
@@ -74,15 +74,26 @@ def positions(df: DataFrame, order: list[Column], out: str = "position") -> Data
 
     A range-partitioned sort gives ordered partitions; each partition's rows are numbered locally
     and offset by the sizes of the partitions before it (a tiny per-partition count)."""
-    spark = df.sparkSession
     ordered = df.orderBy(*order)
     with_pid = ordered.withColumn("_pid", F.spark_partition_id()) \
         .withColumn("_local", F.monotonically_increasing_id())
     sizes = with_pid.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_first"))
-    from pyspark.sql import Window
     offsets = sizes.withColumn("_offset", F.coalesce(
         F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    # One row per partition: a bounded table, safe to broadcast.
     joined = with_pid.join(F.broadcast(offsets.select("_pid", "_first", "_offset")), "_pid")
-    del spark
     return joined.withColumn(out, (F.col("_offset") + F.col("_local") - F.col("_first") + 1).cast("bigint")) \
         .drop("_pid", "_local", "_first", "_offset")
+
+
+def audit_field(df: DataFrame, col: str | Column, name: str = "field_audit"):
+    """Class every row by a field (MISSING, QUOTED or VALID) and pass the VALID rows on.
+
+    Returns ``(valid_rows, observation)``: the observation holds the count of each class as job
+    counters and is filled when an action runs over ``valid_rows``."""
+    from pyspark.sql import Observation
+    obs = Observation(name)
+    classed = df.withColumn("_class", field_class(col))
+    counted = classed.observe(obs, *[F.sum(F.when(F.col("_class") == c, 1).otherwise(0)).alias(c)
+                                     for c in ("MISSING", "QUOTED", "VALID")])
+    return counted.where(F.col("_class") == "VALID").drop("_class"), obs

@@ -58,3 +58,32 @@ def tag_lines(lines: DataFrame, file_col: str = "file", value_col: str = "value"
         "key": before_first(text, sep),
         "payload": after_first(text, sep),
     })
+
+
+def read_tagged(spark: SparkSession, paths: str | list[str], sep: str = ",", trim: bool = False) -> DataFrame:
+    """Ledger-style text files tagged by source file name: ``(file, value, source, key, payload)``."""
+    return tag_lines(read_lines(spark, paths), "file", "value", sep, trim)
+
+
+def read_url_log(spark: SparkSession, paths: str | list[str], on_error: str = "drop",
+                 quarantine_path: str | None = None) -> DataFrame:
+    """Access-log files of ``time<TAB>URL`` lines as ``(file, time, url)`` rows with valid URLs.
+
+    Under ``drop`` invalid lines are left out (and written with their reason to ``quarantine_path``
+    when given); under ``fail`` the first invalid line stops the job."""
+    from tessera.functions.fields import strip_white_space
+    from tessera.functions.urls import url_problem
+
+    lines = split_key_value(read_lines(spark, paths), "value", "\t", "time", "rest")
+    checked = lines.withColumn("url", strip_white_space("rest")).withColumn(
+        "reason", F.when(~F.col("value").contains("\t"), F.lit("no_tab")).otherwise(url_problem(F.col("url"))))
+    if on_error == "fail":
+        checked = checked.withColumn("_guard", F.when(F.col("reason").isNotNull(), F.raise_error(
+            F.concat(F.lit("invalid access-log line in "), F.col("file"), F.lit(": "), F.col("reason")))))
+        return checked.where(F.col("_guard").isNull()).select("file", "time", "url")
+    if on_error != "drop":
+        raise ValueError(f"unknown policy {on_error!r}; use 'drop' or 'fail'")
+    if quarantine_path:
+        checked.where(F.col("reason").isNotNull()).select("file", "value", "reason") \
+            .write.mode("overwrite").parquet(quarantine_path)
+    return checked.where(F.col("reason").isNull()).select("file", "time", "url")
