@@ -224,26 +224,30 @@ def parse_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
                     F.lit("bad_patent_number")))
     tagged = fielded.withColumn("reason", reason)
     quarantine = tagged.where(F.col("reason").isNotNull()).select("file", "line_no", "value", "reason")
-    valid = tagged.where(F.col("reason").isNull()).withColumn("patent", F.get("t", 0).cast("bigint"))
-    latest = (valid.groupBy("patent")
-              .agg(F.max_by("t", F.struct("file", "line_no")).alias("t")))
-    cols = []
-    for name, i, kind in RECORD_FIELDS:
-        raw = F.get("t", i)
-        if name == "patent":
-            cols.append(F.col("patent"))
-        elif kind == "long":
-            cols.append(digits_to_long(raw).alias(name))
-        elif kind == "int":
-            cols.append(digits_to_int(raw).alias(name))
-        elif kind == "date":
-            cols.append(F.when(is_ascii_digits(raw), F.date_add(F.lit("1960-01-01").cast("date"),
-                                                                raw.try_cast("int"))).alias(name))
-        elif kind == "text":
-            cols.append(empty_as_null(unquote_pair(raw)).alias(name))
-        else:
-            cols.append(decimal_to_double(raw).alias(name))
-    return latest.select(*cols), quarantine
+    valid = tagged.where(F.col("reason").isNull())
+    typed = valid.select("file", "line_no", *[_typed_field(name, i, kind) for name, i, kind in RECORD_FIELDS])
+    # Every column takes its value from the line with the greatest (file, line_no) of its patent. One
+    # max_by per column (all with the same order, so all pick the same line) lets the optimizer drop
+    # the columns a later job does not use before the shuffle.
+    order = F.struct("file", "line_no")
+    latest = typed.groupBy("patent").agg(*[F.max_by(name, order).alias(name)
+                                           for name, _, _ in RECORD_FIELDS if name != "patent"])
+    return latest.select(*[name for name, _, _ in RECORD_FIELDS]), quarantine
+
+
+def _typed_field(name: str, i: int, kind: str) -> Column:
+    raw = F.get("t", i)
+    if name == "patent":
+        return raw.cast("bigint").alias(name)
+    if kind == "long":
+        return digits_to_long(raw).alias(name)
+    if kind == "int":
+        return digits_to_int(raw).alias(name)
+    if kind == "date":
+        return F.when(is_ascii_digits(raw), F.date_add(F.lit("1960-01-01").cast("date"), raw.try_cast("int"))).alias(name)
+    if kind == "text":
+        return empty_as_null(unquote_pair(raw)).alias(name)
+    return decimal_to_double(raw).alias(name)
 
 
 def patent_records(spark: SparkSession, data_dir: str) -> DataFrame:
