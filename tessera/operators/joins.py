@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,16 +18,32 @@ def inner_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 def join_sources(sources: dict[str, DataFrame], key: str, min_sources: int = 2) -> DataFrame:
     """Keep keys found in at least ``min_sources`` of the sources.
 
-    ``sources`` maps a name to a frame of ``(key, <name>_payload...)``. For a kept key every
-    combination of one row from each source holding the key is returned; a source without the key
-    contributes nulls. Built as chained full outer joins with a presence flag per source."""
-    flagged = []
-    for name, df in sources.items():
-        flagged.append(df.withColumn(f"_has_{name}", F.lit(1)))
-
-    def step(acc: DataFrame, nxt: DataFrame) -> DataFrame:
-        return acc.join(nxt, key, "full")
-
-    joined = reduce(step, flagged)
-    present = reduce(lambda a, b: a + b, [F.coalesce(F.col(f"_has_{n}"), F.lit(0)) for n in sources])
-    return joined.where(present >= min_sources).drop(*[f"_has_{n}" for n in sources])
+    ``sources`` maps a name to a frame of ``(key, payload columns...)``. For a kept key every
+    combination of one row from each source holding the key is returned, and a source without the
+    key contributes nulls. Output columns: the key, then each source's other columns in order.
+
+    Built only from skew-tolerant steps. A small aggregation records, per key, which sources hold it
+    (a bitmask). Each source's rows take their key's mask by an inner many-to-one join. Then every
+    pattern of present sources is an inner join of those sources restricted to keys with exactly that
+    pattern, and the patterns are unioned. Inner joins let AQE split a hot key's partition across
+    tasks, which chained full outer joins would not allow."""
+    names = list(sources)
+    bit = {n: 1 << i for i, n in enumerate(names)}
+    presence = reduce(lambda a, b: a.unionByName(b),
+                      [df.select(key).distinct().withColumn("_m", F.lit(bit[n])) for n, df in sources.items()])
+    masks = presence.groupBy(key).agg(F.bit_or("_m").alias("_mask"))
+    kept = masks.where(F.bit_count("_mask") >= min_sources)
+    tagged = {n: df.join(kept, key) for n, df in sources.items()}
+    payload = {n: [f for f in df.schema.fields if f.name != key] for n, df in sources.items()}
+    out_cols = [key] + [f.name for n in names for f in payload[n]]
+    parts = []
+    for size in range(max(min_sources, 1), len(names) + 1):
+        for combo in combinations(names, size):
+            mask = sum(bit[n] for n in combo)
+            sides = [tagged[n].where(F.col("_mask") == mask).drop("_mask") for n in combo]
+            joined = reduce(lambda a, b: a.join(b, key, "inner"), sides)
+            for n in names:
+                if n not in combo:
+                    joined = joined.withColumns({f.name: F.lit(None).cast(f.dataType) for f in payload[n]})
+            parts.append(joined.select(*out_cols))
+    return reduce(lambda a, b: a.unionByName(b), parts)

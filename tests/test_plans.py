@@ -86,3 +86,9 @@ def test_positions_across_many_partitions(spark):
     ordered = placed.sort_values("position")
     keys = list(zip(ordered["a"], ordered["b"]))
     assert keys == sorted(keys)
+
+
+def test_multi_source_join_uses_only_splittable_joins(spark, sf01):
+    from tessera.plans import ledger
+    plan = ledger.ledger_join_multi_source(spark, sf01)._jdf.queryExecution().sparkPlan().toString()
+    assert "FullOuter" not in plan and "LeftOuter" not in plan
