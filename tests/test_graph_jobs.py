@@ -98,3 +98,44 @@ def test_bfs_brute_force_on_sf001(spark, sf01, duck01):
     del depth[3000100]
     got = {r["patent"]: r["depth"] for r in citations.citation_hop_distance(spark, sf01).collect()}
     assert got == depth
+
+
+def test_pagerank_ignores_patent_numbering(spark, graph_dir):
+    relabel = {v: 1_000_003 * (i + 1) % 9_999_991 for i, v in enumerate(_nodes(EDGES))}
+    moved = [(relabel[a], relabel[b] if b is not None else None) for a, b in EDGES]
+    folder = make_tables(spark, {"citations": moved})
+    base = {r["patent"]: r["rank"] for r in citations.citation_pagerank(spark, graph_dir).collect()}
+    other = {r["patent"]: r["rank"] for r in citations.citation_pagerank(spark, folder).collect()}
+    for v, r in base.items():
+        assert other[relabel[v]] == pytest.approx(r, rel=1e-6)
+
+
+def test_histogram_law_on_odd_rows(spark, odd, duck_odd):
+    hist = citations.citation_histogram(spark, odd).collect()
+    assert sum(r["n_citations"] * r["n_patents"] for r in hist) == \
+        duck_odd.execute("SELECT count(*) FROM citations WHERE cited IS NOT NULL").fetchone()[0]
+
+
+def test_components_on_odd_rows_match_union_find(spark, odd, duck_odd):
+    rows = duck_odd.execute("SELECT citing, cited FROM citations").fetchall()
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for a, b in rows:
+        find(a)
+        if b is not None:
+            find(b)
+            if a != b:
+                parent[find(a)] = find(b)
+    groups = defaultdict(list)
+    for v in list(parent):
+        groups[find(v)].append(v)
+    expected = {v: (min(g), len(g)) for g in groups.values() for v in g}
+    got = {r["patent"]: (r["component"], r["n_patents"]) for r in citations.citation_components(spark, odd).collect()}
+    assert got == expected
