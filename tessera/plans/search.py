@@ -20,6 +20,7 @@ from tessera.operators.text import tokenize
 from tessera.plans.common import table, write_tsv_and_read
 from tessera.session import job_path
 from tessera.sources.sinks import write_table
+from tessera.sources.text import read_delimited
 
 _TS = ("CASE WHEN regexp_full_match(time, '[0-9]{12}') THEN "
        "try_strptime('20' || time, '%Y%m%d%H%M%S') END")
@@ -51,6 +52,14 @@ def typed_searches(log: DataFrame) -> DataFrame:
     return log.dropDuplicates(["user", "time", "query"]).select("user", parse_compact_utc("time").alias("ts"), "query")
 
 
+def search_log_from_text(spark: SparkSession, paths: str | list[str], out_path: str) -> DataFrame:
+    """Load tab-separated search-log files (user, time, query; absent fields null, quotes kept),
+    type and de-duplicate them, and write the typed table to ``out_path``."""
+    log = read_delimited(spark, paths, ["user", "time", "query"], sep="\t")
+    write_table(typed_searches(log), out_path)
+    return spark.read.parquet(out_path)
+
+
 def search_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed, de-duplicated search table, written as parquet and read back."""
     path = job_path(spark, "search_log_load")

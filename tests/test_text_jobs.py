@@ -113,3 +113,13 @@ def test_compacting_text_files_keeps_lines_apart(spark, tmp_path):
     compact_files(spark, str(tmp_path / "in"), str(tmp_path / "out"), num_files=1)
     got = sorted(r["value"] for r in read_lines(spark, str(tmp_path / "out")).collect())
     assert got == ["one", "three", "two"]
+
+
+def test_search_log_from_tab_separated_text(spark, tmp_path):
+    # Made-up search-log lines for the test.
+    (tmp_path / "log").mkdir()
+    (tmp_path / "log" / "part-0.tsv").write_text(
+        "AAAA\t260301120000\tHello  World\nAAAA\t260301120000\tHello  World\nBBBB\t260301120001\nCCCC\tbad\t\"x\"\n")
+    got = search.search_log_from_text(spark, str(tmp_path / "log"), str(tmp_path / "typed")).collect()
+    rows = sorted((r["user"], r["ts"] is not None, r["query"]) for r in got)
+    assert rows == [("AAAA", True, "Hello  World"), ("BBBB", True, None), ("CCCC", False, '"x"')]
