@@ -61,8 +61,9 @@ def bloom_build_by(df: DataFrame, key: str, by: str, m: int = DEFAULT_BITS, k: i
     return _word_bits(df, key, m, k, [by])
 
 
-def bloom_split(words_by: DataFrame, by: str, m: int = DEFAULT_BITS, k: int = DEFAULT_HASHES) -> BloomFilter:
-    """View a table of per-group filters as one filter per row group is ORed: the merge of all groups."""
+def merge_grouped(words_by: DataFrame, m: int = DEFAULT_BITS, k: int = DEFAULT_HASHES) -> BloomFilter:
+    """Merge a table of per-group filters ``(group, word, bits)`` sharing ``m`` and ``k`` into one
+    filter: the words of all groups ORed together."""
     return bloom_union(BloomFilter(words_by.select("word", "bits"), m, k))
 
 

@@ -57,11 +57,6 @@ def graph_nodes(edges: DataFrame, src: str, dst: str) -> DataFrame:
             .where(F.col("node").isNotNull()).distinct())
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 class _Rounds:
     """Keeps an iterative job's state between rounds as parquet tables in the shared checkpoint
     folder: each round is written once and read back, which cuts the plan's lineage (so planning
@@ -107,7 +102,7 @@ class _Rounds:
 
 
 def pagerank(edges: DataFrame, src: str, dst: str, damping: float = 0.85, tol: float = 1e-6,
-             max_iter: int = 200, steps_per_round: int = 4) -> DataFrame:
+             max_iter: int = 200, steps_per_round: int = 2) -> DataFrame:
     """PageRank over the distinct non-loop edges, with dangling mass spread evenly over all nodes.
 
     The ranks solve r = (1-d)/N + d (M r + D(r)/N). Because they sum to one, r is the normalised

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.fields import field, is_ascii_digits, money, split_fields, strip_white_space
 from tessera.operators.bloom import (BloomFilter, bloom_build, bloom_build_by, bloom_load, bloom_probe, bloom_save,
-                                     bloom_split)
+                                     merge_grouped)
 from tessera.operators.joins import inner_join, join_sources
 from tessera.plans.common import table
 from tessera.session import job_path
@@ -206,7 +206,7 @@ def bloom_filter_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     write_table(per_file.withColumn("file", F.regexp_replace("file", "[^A-Za-z0-9._-]", "_")), path,
                 partition_by=["file"])
     stored = spark.read.parquet(path)
-    return bloom_split(stored, "file", BLOOM_BITS, BLOOM_HASHES).words
+    return merge_grouped(stored, BLOOM_BITS, BLOOM_HASHES).words
 
 
 def account_filter_path(spark: SparkSession, data_dir: str) -> str:

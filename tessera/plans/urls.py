@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tessera.functions.fields import strip_white_space
 from tessera.functions.text import WHITESPACE_DELIMITERS
 from tessera.functions.times import is_clock_time
-from tessera.functions.urls import host_without_port, is_valid_url, url_problem
+from tessera.functions.urls import host_without_port, url_problem
 from tessera.operators import stats
 from tessera.operators.sketches import misra_gries
 from tessera.operators.text import tokenize
