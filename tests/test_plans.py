@@ -112,3 +112,18 @@ def test_sorted_routes_are_written_in_order(spark):
     by_pos = sorted(got, key=lambda r: r["position"])
     keys = [(r["departure"], r["arrival"] is not None, r["arrival"] or "") for r in by_pos]
     assert keys == sorted(keys)
+
+
+def test_jobs_read_only_the_columns_they_need(spark, sf01):
+    from tessera.plans import citations, patents
+    top = citations.top_cited_patents(spark, sf01)._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<cited:bigint>" in top
+    per_country = patents.patents_per_country(spark, sf01)._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<value:string>" in per_country
+
+
+def test_country_jobs_prune_record_columns_before_the_shuffle(spark, sf01):
+    from tessera.plans import patents
+    plan = patents.grant_lag_by_country(spark, sf01)._jdf.queryExecution().executedPlan().toString()
+    agg_lines = [line for line in plan.splitlines() if "max_by" in line]
+    assert agg_lines and all("claims" not in line and "assignee" not in line for line in agg_lines)
