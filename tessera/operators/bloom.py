@@ -101,11 +101,11 @@ def bloom_probe(df: DataFrame, key: str, bloom: BloomFilter, checked_words: int
     return out
 
 
-def bloom_save(bloom: BloomFilter, path: str) -> None:
+def bloom_save(bloom: BloomFilter, path: str, mode: str = "errorifexists") -> None:
     """Store the words under ``<path>/words`` and the parameters under ``<path>/params``."""
     spark = bloom.words.sparkSession
-    bloom.words.write.mode("overwrite").parquet(f"{path}/words")
-    bloom.params(spark).write.mode("overwrite").parquet(f"{path}/params")
+    bloom.words.write.mode(mode).parquet(f"{path}/words")
+    bloom.params(spark).write.mode(mode).parquet(f"{path}/params")
 
 
 def bloom_load(spark: SparkSession, path: str) -> BloomFilter:

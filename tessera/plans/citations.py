@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tessera.operators import graph, records, stats
 from tessera.operators.custom import chain
 from tessera.plans.common import table, write_tsv_and_read
-from tessera.session import job_path
+from tessera.session import run_path
 from tessera.sources.sinks import read_back_lines, write_lines, write_table
 
 CITED_COUNTS_SQL = """
@@ -104,7 +104,7 @@ def citation_inversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inverted citation index: each cited patent with the sorted list of patents citing it,
     written as ``patent<TAB>citing,citing,...`` lines and read back."""
     inv = graph.invert_edges(citations(spark, data_dir), "citing", "cited", "citing_patents")
-    path = job_path(spark, "citation_inversion")
+    path = run_path(spark, "citation_inversion")
     line = F.concat_ws("\t", F.col("cited").cast("string"), F.array_join(F.col("citing_patents").cast("array<string>"), ","))
     write_lines(inv, path, line)
     back = read_back_lines(spark, path)
@@ -151,7 +151,7 @@ def citation_edges_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate citations into a de-duplicated edge table plus a quarantine of rejected rows.
     Both are parquet tables under the job's output path; a rerun replaces them."""
     accepted, rejected = clean_edges(citations(spark, data_dir))
-    base = job_path(spark, "citation_edges_load")
+    base = run_path(spark, "citation_edges_load")
     write_table(rejected, f"{base}/quarantine")
     write_table(accepted, f"{base}/edges")
     return spark.read.parquet(f"{base}/edges")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.session import job_path
+from tessera.session import run_path
 from tessera.sources.sinks import key_value_line, read_back_lines, write_lines
 from tessera.sources.tables import read_table
 
@@ -20,7 +20,7 @@ def write_tsv_and_read(df: DataFrame, name: str, cols: list[str], types: list[st
     """Write ``df`` as separated text lines under the job's output path, then return the lines read
     back and parsed into typed columns, so the result is computed once and shows what was written."""
     spark = df.sparkSession
-    path = job_path(spark, name)
+    path = run_path(spark, name)
     write_lines(df, path, line if line is not None else key_value_line(cols, sep), num_files=num_files, sort_by=sort_by)
     back = read_back_lines(spark, path)
     parts = F.split(F.col("value"), sep, len(cols))

@@ -19,7 +19,8 @@ from tessera.operators.bloom import (BloomFilter, bloom_build, bloom_build_by, b
                                      merge_grouped)
 from tessera.operators.joins import inner_join, join_sources
 from tessera.plans.common import table
-from tessera.session import job_path
+from tessera.session import job_path, run_path
+from tessera.sources.snapshots import latest_snapshot, mark_complete, next_snapshot
 from tessera.sources.sinks import key_value_line, write_lines, write_table
 from tessera.sources.text import tag_lines
 
@@ -157,7 +158,7 @@ def _write_join_lines(df: DataFrame, name: str, cols: list[str]) -> DataFrame:
     """Write comma-separated lines of the join and return the same rows; the result is persisted
     so writing and returning it compute the join once."""
     kept = df.persist()
-    write_lines(kept, job_path(df.sparkSession, name), key_value_line(cols, ","))
+    write_lines(kept, run_path(df.sparkSession, name), key_value_line(cols, ","))
     return kept
 
 
@@ -191,10 +192,9 @@ def account_filter(spark: SparkSession, data_dir: str) -> BloomFilter:
 
 
 def bloom_filter_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the account-id filter (m = 100,000,000 bits, k = 6) and store it with its parameters."""
-    path = account_filter_path(spark, data_dir)
-    bloom_save(account_filter(spark, data_dir), path)
-    return bloom_load(spark, path).words
+    """Build the account-id filter (m = 100,000,000 bits, k = 6) and store it, with its parameters,
+    as a new version of the dataset's stored filter; later jobs load the newest version."""
+    return save_account_filter(spark, data_dir).words
 
 
 def bloom_filter_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,7 +202,7 @@ def bloom_filter_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     by file, then merged by OR per word. Merging refuses filters whose m or k differ."""
     accounts = keyed_lines(spark, data_dir).where(F.col("source") == "accounts")
     per_file = bloom_build_by(accounts, "key", "file", BLOOM_BITS, BLOOM_HASHES)
-    path = job_path(spark, "bloom_filter_merge", "per_file")
+    path = run_path(spark, "bloom_filter_merge") + "/per_file"
     write_table(per_file.withColumn("file", F.regexp_replace("file", "[^A-Za-z0-9._-]", "_")), path,
                 partition_by=["file"])
     stored = spark.read.parquet(path)
@@ -210,19 +210,24 @@ def bloom_filter_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def account_filter_path(spark: SparkSession, data_dir: str) -> str:
-    """Where the account filter of one ledger dataset is stored."""
+    """Where the versions of one ledger dataset's account filter are stored."""
     return job_path(spark, "bloom_filter_build", hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16])
 
 
+def save_account_filter(spark: SparkSession, data_dir: str) -> BloomFilter:
+    """Build the account filter and store it as the next version."""
+    target = next_snapshot(spark, account_filter_path(spark, data_dir))
+    bloom_save(account_filter(spark, data_dir), target)
+    mark_complete(spark, target)
+    return bloom_load(spark, target)
+
+
 def stored_account_filter(spark: SparkSession, data_dir: str) -> BloomFilter:
-    """Load the stored account filter of this dataset, building and storing it first when absent."""
-    path = account_filter_path(spark, data_dir)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(f"{path}/params/_SUCCESS")
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        bloom_save(account_filter(spark, data_dir), path)
-    return bloom_load(spark, path)
+    """Load the newest stored account filter of this dataset, building and storing one when absent."""
+    latest = latest_snapshot(spark, account_filter_path(spark, data_dir))
+    if latest is None:
+        return save_account_filter(spark, data_dir)
+    return bloom_load(spark, latest)
 
 
 def purchase_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -281,7 +286,7 @@ def purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 def purchases_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the typed purchases table and the quarantine of invalid purchase lines."""
     table_df, quarantine = parse_purchases(spark, data_dir)
-    base = job_path(spark, "purchases_load")
+    base = run_path(spark, "purchases_load")
     write_table(quarantine, f"{base}/quarantine")
     write_table(table_df, f"{base}/purchases")
     return spark.read.parquet(f"{base}/purchases")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tessera.operators import stats
 from tessera.plans.citations import citations
 from tessera.plans.patents import RECORDS_CTE, patent_records
-from tessera.session import job_path
+from tessera.session import run_path
 from tessera.sources.sinks import write_table
 
 CITATION_LAG_SQL = "WITH " + RECORDS_CTE + """
@@ -186,7 +186,7 @@ def profile_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def patent_citation_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per grant with the citations it makes and receives, written as a table."""
-    path = job_path(spark, "patent_citation_profile")
+    path = run_path(spark, "patent_citation_profile")
     write_table(profile_frame(spark, data_dir), path)
     return spark.read.parquet(path)
 

@@ -21,7 +21,7 @@ from tessera.operators.custom import reduce_groups
 from tessera.operators.records import field_class
 from tessera.operators.sketches import approx_quantiles_by
 from tessera.plans.common import table, write_tsv_and_read
-from tessera.session import job_path
+from tessera.session import run_path
 from tessera.sources.sinks import read_back_lines, write_named_outputs, write_partitioned, write_table
 
 HEADER_FIELD0 = '"PATENT"'
@@ -259,7 +259,7 @@ def patent_records_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the grant lines into the typed grant table and a quarantine of invalid lines
     (file, line_no, value, reason); both are written as parquet and a rerun replaces them."""
     records, quarantine = parse_records(grant_lines(spark, data_dir))
-    base = job_path(spark, "patent_records_load")
+    base = run_path(spark, "patent_records_load")
     write_table(quarantine, f"{base}/quarantine")
     write_table(records, f"{base}/grants")
     return spark.read.parquet(f"{base}/grants")
@@ -323,7 +323,7 @@ def average_claims_by_country_partials(spark: SparkSession, data_dir: str) -> Da
                          claims_number(f(8)).alias("claims")).where(F.col("claims").isNotNull())
     partials = (pairs.groupBy("batch", "country")
                 .agg(F.sum("claims").alias("sum"), F.count(F.lit(1)).alias("n")))
-    path = job_path(spark, "average_claims_by_country_partials", "partials")
+    path = run_path(spark, "average_claims_by_country_partials") + "/partials"
     batch_id = F.regexp_replace(F.col("batch"), "[^A-Za-z0-9._-]", "_")
     write_table(partials.withColumn("batch", batch_id), path, partition_by=["batch"])
     stored = spark.read.parquet(path)
@@ -373,7 +373,7 @@ def claims_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     obs = Observation("claims_field_audit")
     counted = lines.observe(obs, *[F.sum(F.when(F.col("class") == c, 1).otherwise(0)).alias(c) for c in CLAIM_CLASSES])
     valid = counted.where(F.col("class") == "VALID").select(f(4).alias("country"), f(8).alias("claims"))
-    write_table(valid, job_path(spark, "claims_field_audit", "valid_pairs"))
+    write_table(valid, run_path(spark, "claims_field_audit") + "/valid_pairs")
     counters = obs.get
     return spark.createDataFrame([(c, int(counters.get(c) or 0)) for c in CLAIM_CLASSES], "class STRING, n_lines BIGINT")
 
@@ -383,7 +383,7 @@ def patents_by_country_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     the folders back as ``(country_code, value)``; the empty code reads back as null."""
     lines = with_fields(grant_lines(spark, data_dir))
     coded = lines.select("value", F.coalesce(unquote_pair(f(4)), F.lit("")).alias("country"))
-    path = job_path(spark, "patents_by_country_folders")
+    path = run_path(spark, "patents_by_country_folders")
     write_partitioned(coded, path, "country")
     back = read_back_lines(spark, path, ["country"])
     return back.select(F.col("country").alias("country_code"), "value")
@@ -397,7 +397,7 @@ def patent_named_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     def joined(*idx: int) -> Column:
         return F.concat_ws(",", *[F.coalesce(f(i), F.lit("")) for i in idx])
 
-    path = job_path(spark, "patent_named_outputs")
+    path = run_path(spark, "patent_named_outputs")
     write_named_outputs(lines, path, {"chrono": joined(0, 1, 2), "geo": joined(0, 4, 5)})
     back = read_back_lines(spark, path, ["output"])
     return back.select("output", F.col("value").alias("line"))

@@ -10,7 +10,7 @@ from tessera.operators.custom import RecordFunction, map_records
 from tessera.operators.text import phrase_count as count_phrases
 from tessera.operators.text import word_count as count_words
 from tessera.plans.common import table, write_tsv_and_read
-from tessera.session import job_path
+from tessera.session import run_path
 from tessera.sources.sinks import compact_lines, read_back_lines
 
 WORD_COUNT_SQL = """
@@ -77,7 +77,7 @@ def user_mapped_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_prose_files(spark: SparkSession, data_dir: str, num_files: int = COMPACT_FILES) -> DataFrame:
     """Rewrite all prose lines into exactly ``num_files`` text files and read the lines back."""
-    path = job_path(spark, "compact_prose_files")
+    path = run_path(spark, "compact_prose_files")
     compact_lines(prose_lines(spark, data_dir), path, num_files)
     return read_back_lines(spark, path)
 

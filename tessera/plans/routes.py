@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tessera.operators import graph
 from tessera.operators.records import positions
 from tessera.plans.common import table
-from tessera.session import job_path
+from tessera.session import run_path
 from tessera.sources.sinks import write_table
 
 ROUTE_ARRIVAL_COUNTS_SQL = """
@@ -34,7 +34,7 @@ def route_edges_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     arrivals first; written in that order as a table and read back."""
     edges = route_edges(spark, data_dir)
     placed = positions(edges, [F.col("departure").asc_nulls_first(), F.col("arrival").asc_nulls_first()])
-    path = job_path(spark, "route_edges_sorted")
+    path = run_path(spark, "route_edges_sorted")
     # The positioned rows come out of a range-partitioned sort: partition i holds the positions before
     # partition i + 1, in order, so the files are written in order without a second sort.
     write_table(placed.select("position", "departure", "arrival"), path)

@@ -18,7 +18,7 @@ from tessera.operators.custom import map_column
 from tessera.operators.sketches import approx_distinct_by, misra_gries
 from tessera.operators.text import tokenize
 from tessera.plans.common import table, write_tsv_and_read
-from tessera.session import job_path
+from tessera.session import run_path
 from tessera.sources.sinks import write_table
 from tessera.sources.text import read_delimited
 
@@ -62,7 +62,7 @@ def search_log_from_text(spark: SparkSession, paths: str | list[str], out_path:
 
 def search_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed, de-duplicated search table, written as parquet and read back."""
-    path = job_path(spark, "search_log_load")
+    path = run_path(spark, "search_log_load")
     write_table(typed_searches(search_log(spark, data_dir)), path)
     return spark.read.parquet(path)
 

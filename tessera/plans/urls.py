@@ -19,7 +19,7 @@ from tessera.operators import stats
 from tessera.operators.sketches import misra_gries
 from tessera.operators.text import tokenize
 from tessera.plans.common import table
-from tessera.session import job_path
+from tessera.session import run_path
 from tessera.sources.sinks import write_table
 from tessera.sources.text import split_key_value
 
@@ -137,7 +137,7 @@ def validated_hits(lines: DataFrame, quarantine_path: str | None = None, policy:
 
 def validated_url_hits(spark: SparkSession, data_dir: str, policy: str = "drop") -> DataFrame:
     """Hits per valid URL, invalid lines quarantined (drop policy) or failing the job (fail policy)."""
-    return validated_hits(url_log(spark, data_dir), job_path(spark, "validated_url_hits", "quarantine"), policy)
+    return validated_hits(url_log(spark, data_dir), run_path(spark, "validated_url_hits") + "/quarantine", policy)
 
 
 def url_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -69,10 +70,18 @@ def output_root(spark: SparkSession) -> str:
 
 
 def job_path(spark: SparkSession, *parts: str) -> str:
-    """A stable output path for a named job; a rerun writes to the same place and replaces it."""
+    """A stable folder for a named job, for state that later runs build on (versioned tables)."""
     return "/".join([output_root(spark), *parts])
 
 
+def run_path(spark: SparkSession, name: str) -> str:
+    """A new folder for one run of a named job: ``<root>/<name>/run-<time>-<id>``. Each run writes
+    its outputs there and returns what it wrote, so a rerun replaces the result without deleting
+    anything; earlier runs stay until their owner removes them."""
+    stamp = time.strftime("%Y%m%d%H%M%S", time.gmtime())
+    return "/".join([output_root(spark), name, f"run-{stamp}-{uuid.uuid4().hex[:12]}"])
+
+
 def fresh_path(spark: SparkSession, *parts: str) -> str:
     """A new, unused path under the job output root (for intermediate tables of one run)."""
     return "/".join([output_root(spark), "scratch", *parts, uuid.uuid4().hex])

@@ -1,6 +1,7 @@
 """Writers: key/value text, per-value folders, several named outputs from one scan, compaction, tables.
 
-Writes use ``mode('overwrite')``, so running a job again replaces its output instead of adding to it.
+Every writer takes a save ``mode`` and defaults to ``errorifexists``: an existing path is never
+replaced unless the caller asks for ``overwrite``.
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ def key_value_line(cols: list[str | Column], sep: str = "\t") -> Column:
 
 
 def write_lines(df: DataFrame, path: str, line: Column, num_files: int | None = None,
-                sort_by: list[str] | None = None, partition_by: list[str] | None = None) -> None:
+                sort_by: list[str] | None = None, partition_by: list[str] | None = None,
+                mode: str = "errorifexists") -> None:
     """Write one text line per row.
 
     With ``sort_by`` the rows are range-partitioned on those columns and sorted within each file,
@@ -37,16 +39,16 @@ def write_lines(df: DataFrame, path: str, line: Column, num_files: int | None =
     elif num_files is not None:
         out = out.repartition(num_files)
     cols = [line.alias("value")] + [F.col(c) for c in (partition_by or [])]
-    writer = out.select(*cols).write.mode("overwrite").option("lineSep", "\n")
+    writer = out.select(*cols).write.mode(mode).option("lineSep", "\n")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.text(path)
 
 
 def write_key_value(df: DataFrame, path: str, cols: list[str], sep: str = "\t", num_files: int | None = None,
-                    sort_by: list[str] | None = None) -> None:
+                    sort_by: list[str] | None = None, mode: str = "errorifexists") -> None:
     """Write ``key<sep>value...`` lines (or just the value when there is no key column)."""
-    write_lines(df, path, key_value_line(cols, sep), num_files=num_files, sort_by=sort_by)
+    write_lines(df, path, key_value_line(cols, sep), num_files=num_files, sort_by=sort_by, mode=mode)
 
 
 def read_back_lines(spark: SparkSession, path: str, partition_cols: list[str] | None = None) -> DataFrame:
@@ -56,31 +58,34 @@ def read_back_lines(spark: SparkSession, path: str, partition_cols: list[str] |
     return spark.read.schema(T.StructType(fields)).option("lineSep", "\n").text(path)
 
 
-def write_partitioned(df: DataFrame, path: str, by: str, value_col: str = "value") -> None:
+def write_partitioned(df: DataFrame, path: str, by: str, value_col: str = "value", mode: str = "errorifexists") -> None:
     """Route each line, unchanged, to the folder ``<by>=<value>``; a narrow, shuffle-free write."""
-    df.select(F.col(value_col).alias("value"), F.col(by)).write.mode("overwrite") \
+    df.select(F.col(value_col).alias("value"), F.col(by)).write.mode(mode) \
         .option("lineSep", "\n").partitionBy(by).text(path)
 
 
-def write_named_outputs(df: DataFrame, path: str, outputs: dict[str, Column], name_col: str = "output") -> None:
+def write_named_outputs(df: DataFrame, path: str, outputs: dict[str, Column], name_col: str = "output",
+                        mode: str = "errorifexists") -> None:
     """Write several projections of one input in a single scan: each row is expanded into one line
     per named output and the lines land in ``<path>/<name_col>=<name>/``."""
     names = list(outputs)
     branches = F.array(*[F.struct(F.lit(n).alias(name_col), outputs[n].cast("string").alias("value")) for n in names])
     expanded = df.select(F.inline(branches))
-    expanded.select("value", name_col).write.mode("overwrite").option("lineSep", "\n") \
+    expanded.select("value", name_col).write.mode(mode).option("lineSep", "\n") \
         .partitionBy(name_col).text(path)
 
 
-def compact_files(spark: SparkSession, src: str | list[str], dst: str, num_files: int = 1) -> None:
+def compact_files(spark: SparkSession, src: str | list[str], dst: str, num_files: int = 1,
+                  mode: str = "errorifexists") -> None:
     """Rewrite the lines of many small files into exactly ``num_files`` files.
 
     Reading stays parallel; rows are spread round-robin over the writers. Missing or corrupt files
     fail the job rather than being skipped."""
-    compact_lines(spark.read.option("lineSep", "\n").text(src), dst, num_files)
+    compact_lines(spark.read.option("lineSep", "\n").text(src), dst, num_files, mode=mode)
 
 
-def compact_lines(lines: DataFrame, dst: str, num_files: int = 1, value_col: str = "value") -> None:
+def compact_lines(lines: DataFrame, dst: str, num_files: int = 1, value_col: str = "value",
+                  mode: str = "errorifexists") -> None:
     """Write a line table into exactly ``num_files`` text files (empty files are written if needed)."""
     spark = lines.sparkSession
     previous = {k: spark.conf.get(k) for k in ("spark.sql.files.ignoreCorruptFiles", "spark.sql.files.ignoreMissingFiles")}
@@ -90,15 +95,15 @@ def compact_lines(lines: DataFrame, dst: str, num_files: int = 1, value_col: str
         # A shuffle to exactly num_files partitions; AQE must not coalesce it, so it is a plain repartition
         # with an explicit count, which AQE leaves alone.
         out = lines.select(F.col(value_col).alias("value")).repartition(num_files)
-        out.write.mode("overwrite").option("lineSep", "\n").text(dst)
+        out.write.mode(mode).option("lineSep", "\n").text(dst)
     finally:
         for k, v in previous.items():
             spark.conf.set(k, v)
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write a parquet table, replacing any earlier version at that path."""
-    writer = df.write.mode("overwrite")
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "errorifexists") -> None:
+    """Write a parquet table."""
+    writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -66,7 +66,7 @@ def read_tagged(spark: SparkSession, paths: str | list[str], sep: str = ",", tri
 
 
 def read_url_log(spark: SparkSession, paths: str | list[str], on_error: str = "drop",
-                 quarantine_path: str | None = None) -> DataFrame:
+                 quarantine_path: str | None = None, mode: str = "errorifexists") -> DataFrame:
     """Access-log files of ``time<TAB>URL`` lines as ``(file, time, url)`` rows with valid URLs.
 
     Under ``drop`` invalid lines are left out (and written with their reason to ``quarantine_path``
@@ -85,5 +85,5 @@ def read_url_log(spark: SparkSession, paths: str | list[str], on_error: str = "d
         raise ValueError(f"unknown policy {on_error!r}; use 'drop' or 'fail'")
     if quarantine_path:
         checked.where(F.col("reason").isNotNull()).select("file", "value", "reason") \
-            .write.mode("overwrite").parquet(quarantine_path)
+            .write.mode(mode).parquet(quarantine_path)
     return checked.where(F.col("reason").isNull()).select("file", "time", "url")

@@ -1,10 +1,12 @@
 """Structured Streaming jobs: running counts and de-duplication over streams of table rows.
 
 Every job reads a stream, keeps its progress in a checkpoint folder and writes each micro-batch's
-output into ``<sink>/batch_id=<n>`` with ``foreachBatch``. A batch replayed after a failure rewrites
-its own folder, so output is exactly-once; a restart from the checkpoint continues where the last
-committed batch ended, neither losing nor recounting rows. The current result is a small batch
-query over the sink (:func:`latest_by_key` or :func:`summed_by_key`).
+output with ``foreachBatch`` into ``<sink>/batch_id=<n>/attempt=<id>``. A batch replayed after a
+failure is skipped when an attempt of it has already completed, and readers take exactly one
+completed attempt per batch, so output is exactly-once and nothing is ever overwritten or deleted.
+A restart from the checkpoint continues where the last committed batch ended, neither losing nor
+recounting rows. The current result is a small batch query over the sink (:func:`latest_by_key`
+or :func:`summed_by_key`).
 
 Stateful jobs (counts, de-duplication) keep one state row per key in Spark's state store and emit
 only the keys a batch changed (update mode). They use no watermark, because late rows must still
@@ -13,6 +15,8 @@ count however late they are; state therefore grows with the number of keys, as t
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,9 +24,45 @@ from tessera.functions.times import parse_compact_utc
 from tessera.plans.urls import checked_urls
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _completed_attempts(spark: SparkSession, root: str) -> dict[str, str]:
+    """For each batch folder under ``root``, the first completed attempt (one with ``_SUCCESS``)."""
+    jvm, p, fs = _fs(spark, root)
+    found: dict[str, str] = {}
+    if not fs.exists(p):
+        return found
+    for batch in fs.listStatus(p):
+        if not batch.isDirectory() or not batch.getPath().getName().startswith("batch_id="):
+            continue
+        attempts = sorted(a.getPath().toString() for a in fs.listStatus(batch.getPath())
+                          if a.isDirectory() and a.getPath().getName().startswith("attempt="))
+        for attempt in attempts:
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(attempt, "_SUCCESS")):
+                found[batch.getPath().getName()] = attempt
+                break
+    return found
+
+
+def write_batch_once(df: DataFrame, root: str, batch_id: int) -> None:
+    """Write one micro-batch's rows unless a completed attempt of that batch already exists."""
+    spark = df.sparkSession
+    folder = f"{root.rstrip('/')}/batch_id={batch_id:012d}"
+    jvm, p, fs = _fs(spark, folder)
+    if fs.exists(p):
+        for attempt in fs.listStatus(p):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(attempt.getPath(), "_SUCCESS")):
+                return
+    df.write.mode("errorifexists").parquet(f"{folder}/attempt={uuid.uuid4().hex}")
+
+
 def _batch_writer(sink: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink.rstrip('/')}/batch_id={batch_id:012d}")
+        write_batch_once(batch, sink, batch_id)
     return write
 
 
@@ -39,12 +79,16 @@ def run_available(updates: DataFrame, sink: str, checkpoint: str, output_mode: s
 
 
 def _sink_or_empty(spark: SparkSession, sink: str, schema: str) -> DataFrame:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(sink)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p) or not fs.listStatus(p):
+    """The completed batches of a sink, one attempt each, with their ``batch_id``."""
+    attempts = _completed_attempts(spark, sink)
+    if not attempts:
         return spark.createDataFrame([], schema + ", batch_id BIGINT")
-    return spark.read.parquet(sink)
+    parts = [spark.read.schema(schema).parquet(path).withColumn("batch_id", F.lit(int(name.split("=", 1)[1])))
+             for name, path in sorted(attempts.items())]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def latest_by_key(spark: SparkSession, sink: str, keys: list[str], values: list[str], schema: str) -> DataFrame:
@@ -90,11 +134,10 @@ def url_hits_stream(stream: DataFrame, sink: str, checkpoint: str, quarantine: s
     (with reason) to the quarantine and its partial counts to the sink, both keyed by batch id."""
     def write(batch: DataFrame, batch_id: int) -> None:
         checked = checked_urls(batch).persist()
-        tag = f"batch_id={batch_id:012d}"
-        (checked.where(F.col("reason").isNotNull()).select("file", "line_no", "value", "reason")
-         .write.mode("overwrite").parquet(f"{quarantine.rstrip('/')}/{tag}"))
-        (checked.where(F.col("reason").isNull()).groupBy("url").agg(F.count(F.lit(1)).alias("n"))
-         .write.mode("overwrite").parquet(f"{sink.rstrip('/')}/{tag}"))
+        write_batch_once(checked.where(F.col("reason").isNotNull()).select("file", "line_no", "value", "reason"),
+                         quarantine, batch_id)
+        write_batch_once(checked.where(F.col("reason").isNull()).groupBy("url").agg(F.count(F.lit(1)).alias("n")),
+                         sink, batch_id)
         checked.unpersist()
 
     run_available(stream, sink, checkpoint, output_mode="append", writer=write)

@@ -18,3 +18,9 @@ def make_tables(spark: SparkSession, tables: dict[str, list[tuple]]) -> str:
 
 def lines(file: str, *values: str) -> list[tuple]:
     return [(file, i + 1, v) for i, v in enumerate(values)]
+
+
+def written_files(df) -> list[str]:
+    """Local paths of the files a job's returned frame reads, i.e. the files the job wrote."""
+    from urllib.parse import unquote, urlparse
+    return sorted(unquote(urlparse(f).path) for f in df.inputFiles())

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import glob
 import os
 
 import pytest
 
 from tessera.operators import stats
 from tessera.plans import patents
-from tessera.session import job_path
-from tests.tables import lines, make_tables
+from tests.tables import lines, make_tables, written_files
 
 HEADER = ('"PATENT","GYEAR","GDATE","APPYEAR","COUNTRY","POSTATE","ASSIGNEE","ASSCODE","CLAIMS","NCLASS",'
           '"CAT","SUBCAT","CMADE","CREceive","RATIOCIT","GENERAL","ORIGINAL","FWDAPLAG","BCKGTLAG",'
@@ -70,27 +68,31 @@ def test_records_deduplicate_by_latest_line_and_quarantine(spark):
     rows = (lines("grants/000-00.csv", HEADER, grant(10, claims="1"), "x1,2", grant("ab", claims="3"))
             + lines("grants/000-resent.csv", grant(10, claims="9")))
     folder = make_tables(spark, {"patent_lines": rows})
-    rec = patents.patent_records_load(spark, folder).collect()
+    loaded = patents.patent_records_load(spark, folder)
+    rec = loaded.collect()
     assert [(r["patent"], r["claims"], r["country"]) for r in rec] == [(10, 9, "AD")]
-    q = spark.read.parquet(job_path(spark, "patent_records_load", "quarantine")).collect()
+    base = os.path.dirname(os.path.dirname(written_files(loaded)[0]))
+    q = spark.read.parquet(base + "/quarantine").collect()
     assert sorted(r["reason"] for r in q) == ["bad_patent_number", "wrong_field_count"]
 
 
 def test_country_folders_keep_codes_and_lines(spark):
     raw = [grant(1, country='"01"'), grant(2, country="AD"), grant(3, country='""') + "\r", "4,1990", grant(5, country='"AD"')]
     folder = make_tables(spark, {"patent_lines": lines("g/1.csv", HEADER, *raw)})
-    got = patents.patents_by_country_folders(spark, folder).collect()
+    routed = patents.patents_by_country_folders(spark, folder)
+    got = routed.collect()
     assert sorted(r["value"] for r in got) == sorted(raw)
     codes = {r["value"]: r["country_code"] for r in got}
     assert codes[raw[0]] == "01" and codes[raw[1]] == "AD" and codes[raw[4]] == "AD"
     assert codes[raw[2]] is None and codes[raw[3]] is None
-    dirs = sorted(os.path.basename(d) for d in glob.glob(job_path(spark, "patents_by_country_folders") + "/country=*"))
+    dirs = sorted({os.path.basename(os.path.dirname(f)) for f in written_files(routed)})
     assert "country=01" in dirs and "country=AD" in dirs
 
 
 def test_named_outputs_write_both_views(spark):
     raw = [grant(1), "2,1991"]
     folder = make_tables(spark, {"patent_lines": lines("g/1.csv", HEADER, *raw)})
-    got = sorted((r["output"], r["line"]) for r in patents.patent_named_outputs(spark, folder).collect())
+    named = patents.patent_named_outputs(spark, folder)
+    got = sorted((r["output"], r["line"]) for r in named.collect())
     assert got == [("chrono", "1,1990,10957"), ("chrono", "2,1991,"), ("geo", '1,"AD",""'), ("geo", "2,,")]
-    assert os.path.isdir(job_path(spark, "patent_named_outputs") + "/output=chrono")
+    assert {os.path.basename(os.path.dirname(f)) for f in written_files(named)} == {"output=chrono", "output=geo"}

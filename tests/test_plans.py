@@ -95,18 +95,17 @@ def test_multi_source_join_uses_only_splittable_joins(spark, sf01):
 
 
 def test_sorted_routes_are_written_in_order(spark):
-    import glob
     import pyarrow.parquet as pq
     from tessera.plans import routes
-    from tessera.session import job_path
-    from tests.tables import make_tables
+    from tests.tables import make_tables, written_files
     # Made-up stop codes for the test, with odd spacing, case and nulls.
     rows = [(f"{chr(65 + i % 26)}{chr(65 + i * 7 % 26)}X", None if i % 11 == 0 else f"{i % 37:03d}") for i in range(3000)]
     rows += [(" AB", "x"), ("ab", ""), ("AB ", None)]
     folder = make_tables(spark, {"route_edges": rows})
-    got = routes.route_edges_sorted(spark, folder).collect()
+    placed = routes.route_edges_sorted(spark, folder)
+    got = placed.collect()
     assert sorted(r["position"] for r in got) == list(range(1, len(rows) + 1))
-    files = sorted(glob.glob(job_path(spark, "route_edges_sorted") + "/part-*.parquet"))
+    files = written_files(placed)
     written = [p for f in files for p in pq.read_table(f).column("position").to_pylist()]
     assert written == list(range(1, len(rows) + 1))
     by_pos = sorted(got, key=lambda r: r["position"])

@@ -34,13 +34,11 @@ def test_word_count_keeps_case_punctuation_and_odd_characters(spark):
 
 
 def test_word_count_files_are_sorted_and_counted(spark):
-    from tessera.session import job_path
+    from tests.tables import written_files
     rows = lines("s/a.txt", "b a c a d e f g")
     folder = make_tables(spark, {"prose_lines": rows})
-    prose.word_count(spark, folder, num_files=3).collect()
-    import glob
-    files = [f for f in glob.glob(job_path(spark, "word_count") + "/part-*")]
-    assert len(files) <= 3
+    files = written_files(prose.word_count(spark, folder, num_files=3))
+    assert 1 <= len(files) <= 3
     for f in files:
         tokens = [line.split("\t")[0] for line in open(f, encoding="utf-8").read().splitlines()]
         assert tokens == sorted(tokens)
@@ -92,16 +90,14 @@ def test_search_time_parsing_rejects_invalid_values(spark):
 
 
 def test_compaction_writes_exact_file_count_and_keeps_lines(spark):
-    import glob
-    from tessera.session import job_path
+    from tests.tables import written_files
     raw = ["first\r", "  spaced  ", "", "tab\tinside", "last without newline"]
     rows = lines("s/a.txt", *raw[:3]) + lines("s/b.txt", *raw[3:]) + lines("s/c.txt", *raw[:2])
     folder = make_tables(spark, {"prose_lines": rows})
     for n in (1, 3):
-        got = sorted(r["value"] for r in prose.compact_prose_files(spark, folder, num_files=n).collect())
-        assert got == sorted(raw + raw[:2])
-        files = glob.glob(job_path(spark, "compact_prose_files") + "/part-*")
-        assert len(files) == n
+        out = prose.compact_prose_files(spark, folder, num_files=n)
+        assert sorted(r["value"] for r in out.collect()) == sorted(raw + raw[:2])
+        assert len(written_files(out)) == n
 
 
 def test_compacting_text_files_keeps_lines_apart(spark, tmp_path):
