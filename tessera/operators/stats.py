@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -24,17 +24,30 @@ def distinct_count_by(df: DataFrame, key: str, value: str, out: str = "n_distinc
 def value_histogram(df: DataFrame, key: str, value: str) -> DataFrame:
     """Per key, count each value, then summarise those frequencies: number of distinct values,
     min, median (the element at zero-based index n/2 of the ascending frequencies), max, mean and
-    population standard deviation."""
+    population standard deviation.
+
+    The summary is built from the frequencies of frequencies: a key with N rows has at most about
+    sqrt(2N) distinct frequency values, so even a key holding most of the rows yields a short list.
+    Sums over that list give the count, mean and deviation exactly, and a running sum over it finds
+    the median without gathering every frequency of a key in one place."""
     freqs = df.groupBy(key, value).agg(F.count(F.lit(1)).alias("freq"))
-    return freqs.groupBy(key).agg(
-        F.count(F.lit(1)).alias("n_values"),
+    fof = freqs.groupBy(key, "freq").agg(F.count(F.lit(1)).alias("m"))
+    running = Window.partitionBy(key).orderBy("freq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    fof = fof.withColumn("cum", F.sum("m").over(running)).withColumn("n_values", F.sum("m").over(Window.partitionBy(key)))
+    f, m = F.col("freq").cast("double"), F.col("m").cast("double")
+    summary = fof.groupBy(key).agg(
+        F.first("n_values").alias("n_values"),
         F.min("freq").alias("min_freq"),
-        # percentile_disc(0.5) over descending order picks index floor(n/2) of the ascending order.
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY freq DESC)").cast("bigint").alias("median_freq"),
+        F.min(F.when(F.col("cum") > F.floor(F.col("n_values") / 2), F.col("freq"))).alias("median_freq"),
         F.max("freq").alias("max_freq"),
-        F.avg("freq").alias("mean_freq"),
-        F.stddev_pop("freq").alias("stddev_freq"),
+        (F.sum(f * m) / F.sum(m)).alias("mean_freq"),
+        F.sum(f * f * m).alias("_s2"),
+        F.sum(m).alias("_s0"),
     )
+    variance = F.greatest(F.col("_s2") / F.col("_s0") - F.col("mean_freq") * F.col("mean_freq"), F.lit(0.0))
+    return summary.select(key, F.col("n_values").cast("bigint").alias("n_values"), "min_freq",
+                          F.col("median_freq").cast("bigint").alias("median_freq"), "max_freq", "mean_freq",
+                          F.sqrt(variance).alias("stddev_freq"))
 
 
 def max_of(df: DataFrame, col: str | Column, out: str = "max") -> DataFrame:
@@ -69,7 +82,6 @@ def top_k(df: DataFrame, k: int, order: list[Column], rank_col: str = "rank") ->
 
 
 def _window(order: list[Column]):
-    from pyspark.sql import Window
     return Window.orderBy(*order)
 
 

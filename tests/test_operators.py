@@ -84,3 +84,24 @@ def test_tagged_reader_and_url_log_reader(spark, tmp_path):
     assert [r["reason"] for r in spark.read.parquet(str(tmp_path / "q")).collect()] == ["no_scheme"]
     with pytest.raises(Exception):
         text.read_url_log(spark, str(tmp_path / "logs"), "fail").collect()
+
+
+def test_frequency_summary_matches_pandas(spark):
+    import random
+
+    import numpy as np
+    rng = random.Random(3)
+    # One key holds most rows, as a hot key would.
+    rows = [("hot" if rng.random() < 0.6 else f"k{rng.randrange(5)}", str(rng.randrange(40))) for _ in range(3000)]
+    got = {r["key"]: r for r in stats.value_histogram(spark.createDataFrame(rows, "key STRING, v STRING"), "key", "v").collect()}
+    by_key: dict[str, dict[str, int]] = {}
+    for k, v in rows:
+        by_key.setdefault(k, {}).setdefault(v, 0)
+        by_key[k][v] += 1
+    for k, counts in by_key.items():
+        freqs = sorted(counts.values())
+        r = got[k]
+        assert (r["n_values"], r["min_freq"], r["max_freq"]) == (len(freqs), freqs[0], freqs[-1])
+        assert r["median_freq"] == freqs[len(freqs) // 2]
+        assert r["mean_freq"] == pytest.approx(np.mean(freqs))
+        assert r["stddev_freq"] == pytest.approx(np.std(freqs), rel=1e-9, abs=1e-9)
