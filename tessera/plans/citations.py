@@ -148,8 +148,8 @@ def clean_edges(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def citation_edges_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate citations into a de-duplicated edge table plus a quarantine of rejected rows.
-    Both are parquet tables under the job's output path; a rerun replaces them."""
+    """Validate citations into a de-duplicated edge table plus a quarantine of rejected rows, both
+    written as parquet tables in the run's folder; the edge table is returned."""
     accepted, rejected = clean_edges(citations(spark, data_dir))
     base = run_path(spark, "citation_edges_load")
     write_table(rejected, f"{base}/quarantine")

@@ -257,7 +257,7 @@ def patent_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def patent_records_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the grant lines into the typed grant table and a quarantine of invalid lines
-    (file, line_no, value, reason); both are written as parquet and a rerun replaces them."""
+    (file, line_no, value, reason), both written as parquet in the run's folder; the grants are returned."""
     records, quarantine = parse_records(grant_lines(spark, data_dir))
     base = run_path(spark, "patent_records_load")
     write_table(quarantine, f"{base}/quarantine")
