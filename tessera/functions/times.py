@@ -37,7 +37,15 @@ def epoch_to_timestamp(c: str | Column) -> Column:
 
 
 def hour_start(ts: str | Column) -> Column:
-    return F.date_trunc("hour", _col(ts))
+    """Start of the UTC hour holding ``ts``, computed from epoch seconds, so the session time zone
+    (even one with a half-hour offset) does not matter."""
+    seconds = F.unix_seconds(_col(ts))
+    return F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(3600)))
+
+
+def utc_date(ts: str | Column) -> Column:
+    """The UTC calendar date of ``ts``, whatever the session time zone."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds(_col(ts)) / 86400).cast("int"))
 
 
 def is_clock_time(c: str | Column) -> Column:

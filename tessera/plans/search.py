@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.text import QUERY_DELIMITERS
-from tessera.functions.times import hour_start, parse_compact_utc
+from tessera.functions.times import hour_start, parse_compact_utc, utc_date
 from tessera.operators import graph, stats
 from tessera.operators.custom import map_column
 from tessera.operators.sketches import approx_distinct_by, misra_gries
@@ -115,7 +115,7 @@ def distinct_users_per_day_approx(spark: SparkSession, data_dir: str) -> DataFra
     """Approximate distinct users per UTC day: one HyperLogLog++ sketch per day (few, large groups),
     merged across tasks, with 1% relative standard error."""
     rows = search_log(spark, data_dir).select("user", parse_compact_utc("time").alias("ts")).where(F.col("ts").isNotNull())
-    days = rows.select("user", F.to_date(F.col("ts")).alias("day"))
+    days = rows.select("user", utc_date("ts").alias("day"))
     return approx_distinct_by(days, "day", "user", rsd=0.01, out="n_users_approx")
 
 

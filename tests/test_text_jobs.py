@@ -119,3 +119,19 @@ def test_search_log_from_tab_separated_text(spark, tmp_path):
     got = search.search_log_from_text(spark, str(tmp_path / "log"), str(tmp_path / "typed")).collect()
     rows = sorted((r["user"], r["ts"] is not None, r["query"]) for r in got)
     assert rows == [("AAAA", True, "Hello  World"), ("BBBB", True, None), ("CCCC", False, '"x"')]
+
+
+def test_hours_and_days_ignore_the_session_time_zone(spark):
+    rows = [("A", "260301233000", "q"), ("B", "260302000500", "q")]
+    folder = make_tables(spark, {"search_log": rows})
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        days = {str(r["day"]): r["n_users_approx"] for r in search.distinct_users_per_day_approx(spark, folder).collect()}
+        hours = sorted(r["hour_start"] for r in search.searches_per_hour(spark, folder).collect())
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        assert days == {"2026-03-01": 1, "2026-03-02": 1}
+        import datetime
+        assert [h.astimezone(datetime.timezone.utc).strftime("%d %H:%M") for h in hours] == ["01 23:00", "02 00:00"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
