@@ -10,7 +10,7 @@ otherwise shuffle-joins it, with AQE splitting skewed partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import stats
@@ -88,6 +88,19 @@ FROM citations c JOIN records a ON c.citing = a.patent JOIN records b ON c.cited
 WHERE a.assignee IS NOT NULL GROUP BY a.assignee
 """
 
+CITATION_HALF_LIFE_SQL = "WITH " + RECORDS_CTE + """,
+f AS (SELECT c.cited, b.gyear AS g, a.gyear - b.gyear AS lag, count(*) AS n
+      FROM citations c JOIN records a ON c.citing = a.patent JOIN records b ON c.cited = b.patent
+      WHERE a.gyear IS NOT NULL AND b.gyear IS NOT NULL GROUP BY 1, 2, 3),
+w AS (SELECT cited, g, lag, sum(n) OVER (PARTITION BY cited ORDER BY lag ROWS UNBOUNDED PRECEDING) AS cum,
+             sum(n) OVER (PARTITION BY cited) AS total FROM f),
+h AS (SELECT cited, g, min(lag) AS half_life FROM w WHERE 2 * cum >= total GROUP BY 1, 2)
+SELECT CAST(g AS INTEGER) AS gyear, count(*) AS n_patents,
+       CAST(list_sort(list(half_life))[count(*) // 2 + 1] AS INTEGER) AS median_half_life,
+       avg(half_life) AS mean_half_life
+FROM h GROUP BY g
+"""
+
 
 def citing_counts(edges: DataFrame) -> DataFrame:
     """Citation rows per citing patent, rows with null cited included: ``(patent, n)``."""
@@ -219,8 +232,43 @@ def assignee_self_citation_share(spark: SparkSession, data_dir: str) -> DataFram
                       (F.col("n_self") / F.col("n_citations")).alias("self_share"))
 
 
+def citation_half_life_by_grant_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per grant year of the cited grants: how many grants were cited (by rows whose both ends have
+    a grant year), and the median and mean of their citation half-lives. A grant's half-life is the
+    smallest lag (citing minus cited grant year) by which it has received at least half of those
+    citations. Lags take few distinct values, so per-patent running sums stay short even for the
+    most cited patent, and the median per year is read from counts of half-lives."""
+    flows = lag_counts(citations(spark, data_dir), patent_records(spark, data_dir))
+    per_patent = Window.partitionBy("cited").orderBy("lag").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = (flows.withColumn("cum", F.sum("n").over(per_patent))
+              .withColumn("total", F.sum("n").over(Window.partitionBy("cited"))))
+    half = (ranked.where(F.col("cum") * 2 >= F.col("total"))
+            .groupBy("cited", "gyear").agg(F.min("lag").alias("half_life")))
+    counts = half.groupBy("gyear", "half_life").agg(F.count(F.lit(1)).alias("m"))
+    running = Window.partitionBy("gyear").orderBy("half_life").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counts = (counts.withColumn("cum", F.sum("m").over(running))
+              .withColumn("n", F.sum("m").over(Window.partitionBy("gyear"))))
+    return counts.groupBy("gyear").agg(
+        F.first("n").cast("bigint").alias("n_patents"),
+        F.min(F.when(F.col("cum") > F.floor(F.col("n") / 2), F.col("half_life"))).cast("int").alias("median_half_life"),
+        (F.sum(F.col("half_life") * F.col("m")) / F.sum("m")).alias("mean_half_life"),
+    ).select(F.col("gyear").cast("int"), "n_patents", "median_half_life", "mean_half_life")
+
+
+def lag_counts(edges: DataFrame, records: DataFrame) -> DataFrame:
+    """Citation rows per (cited patent, its grant year, lag in years), both ends with a grant year;
+    aggregated per (citing year, cited) before the join on ``cited``."""
+    ra = records.where(F.col("gyear").isNotNull()).select(F.col("patent").alias("citing"), F.col("gyear").alias("a"))
+    rb = records.where(F.col("gyear").isNotNull()).select(F.col("patent").alias("cited"), F.col("gyear").alias("gyear"))
+    first = (edges.where(F.col("cited").isNotNull()).join(ra, "citing")
+             .groupBy("a", "cited").agg(F.count(F.lit(1)).alias("n")))
+    return (first.join(rb, "cited").select("cited", "gyear", (F.col("a") - F.col("gyear")).alias("lag"), "n")
+            .groupBy("cited", "gyear", "lag").agg(F.sum("n").alias("n")))
+
+
 # Jobs of this module that read the named tables: (spark, data_dir) -> DataFrame.
 JOBS = (
+    "citation_half_life_by_grant_year",
     "assignee_self_citation_share",
     "category_citation_flows",
     "citation_lag_distribution",

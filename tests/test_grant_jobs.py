@@ -96,3 +96,14 @@ def test_named_outputs_write_both_views(spark):
     got = sorted((r["output"], r["line"]) for r in named.collect())
     assert got == [("chrono", "1,1990,10957"), ("chrono", "2,1991,"), ("geo", '1,"AD",""'), ("geo", "2,,")]
     assert {os.path.basename(os.path.dirname(f)) for f in written_files(named)} == {"output=chrono", "output=geo"}
+
+
+def test_citation_half_life(spark):
+    from tessera.plans import patent_citations
+    grants = [grant(1, gyear="1980"), grant(2, gyear="1981"), grant(3, gyear="1981"), grant(4, gyear="1985"),
+              grant(5, gyear="1982"), grant(6, gyear="1992")]
+    # Patent 1 (1980) is cited with lags 1, 1 and 5; patent 5 (1982) with lags 3 and 10.
+    edges = [(2, 1), (3, 1), (4, 1), (4, 5), (6, 5), (9, 1)]
+    folder = make_tables(spark, {"patent_lines": lines("g/1.csv", *grants), "citations": edges})
+    got = {r["gyear"]: tuple(r)[1:] for r in patent_citations.citation_half_life_by_grant_year(spark, folder).collect()}
+    assert got == {1980: (1, 1, 1.0), 1982: (1, 3, 3.0)}

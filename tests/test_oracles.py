@@ -82,6 +82,8 @@ CASES = {
                                      patent_citations.SELF_CITATION_SHARE_SQL),
     "claims_by_country_and_category": (patents.claims_by_country_and_category, patents.CLAIMS_BY_COUNTRY_CATEGORY_SQL),
     "url_problems_per_hour": (urls.url_problems_per_hour, urls.URL_PROBLEMS_PER_HOUR_SQL),
+    "citation_half_life_by_grant_year": (patent_citations.citation_half_life_by_grant_year,
+                                         patent_citations.CITATION_HALF_LIFE_SQL),
 }
 
 
