@@ -126,6 +126,11 @@ SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, count(*) AS n_ord
 FROM purchases WHERE order_date IS NOT NULL GROUP BY 1
 """
 
+PURCHASES_PER_ACCOUNT_HISTOGRAM_SQL = "WITH " + PURCHASES_CTE + """
+SELECT n_orders, count(*) AS n_accounts FROM (SELECT account_id, count(*) AS n_orders FROM purchases GROUP BY account_id)
+GROUP BY n_orders
+"""
+
 BLOOM_WORDS_SQL = f"""
 WITH {LEDGER_KEYED_CTE},
 keys AS (SELECT DISTINCT key FROM keyed WHERE source = 'accounts'),
@@ -346,8 +351,16 @@ def monthly_purchase_totals(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_orders"), _total("price").alias("total_price")))
 
 
+def purchases_per_account_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many accounts made each number of purchases (typed purchases, one per order), which
+    shows the long tail and any automated account at its far end."""
+    per_account = purchases(spark, data_dir).groupBy("account_id").agg(F.count(F.lit(1)).alias("n_orders"))
+    return per_account.groupBy("n_orders").agg(F.count(F.lit(1)).alias("n_accounts"))
+
+
 # Jobs of this module that read the named tables: (spark, data_dir) -> DataFrame.
 JOBS = (
+    "purchases_per_account_histogram",
     "account_purchase_totals",
     "bloom_filter_build",
     "bloom_filter_merge",

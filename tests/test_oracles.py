@@ -84,6 +84,8 @@ CASES = {
     "url_problems_per_hour": (urls.url_problems_per_hour, urls.URL_PROBLEMS_PER_HOUR_SQL),
     "citation_half_life_by_grant_year": (patent_citations.citation_half_life_by_grant_year,
                                          patent_citations.CITATION_HALF_LIFE_SQL),
+    "purchases_per_account_histogram": (ledger.purchases_per_account_histogram,
+                                        ledger.PURCHASES_PER_ACCOUNT_HISTOGRAM_SQL),
 }
 
 
