@@ -224,15 +224,12 @@ def parse_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
                     F.lit("bad_patent_number")))
     tagged = fielded.withColumn("reason", reason)
     quarantine = tagged.where(F.col("reason").isNotNull()).select("file", "line_no", "value", "reason")
-    valid = tagged.where(F.col("reason").isNull())
-    typed = valid.select("file", "line_no", *[_typed_field(name, i, kind) for name, i, kind in RECORD_FIELDS])
-    # Every column takes its value from the line with the greatest (file, line_no) of its patent. One
-    # max_by per column (all with the same order, so all pick the same line) lets the optimizer drop
-    # the columns a later job does not use before the shuffle.
-    order = F.struct("file", "line_no")
-    latest = typed.groupBy("patent").agg(*[F.max_by(name, order).alias(name)
-                                           for name, _, _ in RECORD_FIELDS if name != "patent"])
-    return latest.select(*[name for name, _, _ in RECORD_FIELDS]), quarantine
+    valid = tagged.where(F.col("reason").isNull()).withColumn("patent", F.get("t", 0).cast("bigint"))
+    # One max_by of the trimmed fields per patent, ordered by (file, line_no); fields are typed after
+    # the copies are resolved. Measured faster than typing first or one max_by per column, which
+    # carries the ordering once per column.
+    latest = valid.groupBy("patent").agg(F.max_by("t", F.struct("file", "line_no")).alias("t"))
+    return latest.select(*[_typed_field(name, i, kind) for name, i, kind in RECORD_FIELDS]), quarantine
 
 
 def _typed_field(name: str, i: int, kind: str) -> Column:

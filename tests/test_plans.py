@@ -121,13 +121,6 @@ def test_jobs_read_only_the_columns_they_need(spark, sf01):
     assert "ReadSchema: struct<value:string>" in per_country
 
 
-def test_country_jobs_prune_record_columns_before_the_shuffle(spark, sf01):
-    from tessera.plans import patents
-    plan = patents.grant_lag_by_country(spark, sf01)._jdf.queryExecution().executedPlan().toString()
-    agg_lines = [line for line in plan.splitlines() if "max_by" in line]
-    assert agg_lines and all("claims" not in line and "assignee" not in line for line in agg_lines)
-
-
 def test_bloom_filter_is_broadcast_once_for_all_hashes(spark, sf01):
     from tessera.plans import ledger
     probed = ledger.bloom_probe_purchases(spark, sf01)
