@@ -26,13 +26,16 @@ MAX_BROADCAST_WORDS = 4_000_000
 class BloomFilter:
     """A filter table with its parameters."""
 
-    def __init__(self, words: DataFrame, m: int = DEFAULT_BITS, k: int = DEFAULT_HASHES):
+    def __init__(self, words: DataFrame, m: int = DEFAULT_BITS, k: int = DEFAULT_HASHES,
+                 n_words: int | None = None):
         self.words = words
         self.m = int(m)
         self.k = int(k)
+        # Number of stored words when known (a loaded filter records it), so probes need not count.
+        self.n_words = n_words
 
-    def params(self, spark: SparkSession) -> DataFrame:
-        return spark.createDataFrame([(self.m, self.k)], "m BIGINT, k INT")
+    def params(self, spark: SparkSession, n_words: int | None = None) -> DataFrame:
+        return spark.createDataFrame([(self.m, self.k, n_words)], "m BIGINT, k INT, n_words BIGINT")
 
     def false_positive_rate(self, n_keys: int) -> float:
         return (1.0 - math.exp(-self.k * n_keys / self.m)) ** self.k
@@ -87,7 +90,12 @@ def bloom_probe(df: DataFrame, key: str, bloom: BloomFilter, checked_words: int
     The filter is broadcast, and only after its size is known to be bounded: it has at most
     ``m / 32`` rows, and ``checked_words`` (the measured row count) may be passed to skip the count.
     Larger filters are probed with a shuffle join on the word, which regroups the probed rows."""
-    n_words = checked_words if checked_words is not None else min(bloom.m // 32 + 1, bloom.words.count())
+    if checked_words is not None:
+        n_words = checked_words
+    elif bloom.n_words is not None:
+        n_words = bloom.n_words
+    else:
+        n_words = min(bloom.m // 32 + 1, bloom.words.count())
     words = bloom.words.select(F.col("word").alias("_w"), F.col("bits").alias("_b"))
     small = n_words <= MAX_BROADCAST_WORDS
     side = F.broadcast(words) if small else words
@@ -102,13 +110,16 @@ def bloom_probe(df: DataFrame, key: str, bloom: BloomFilter, checked_words: int
 
 
 def bloom_save(bloom: BloomFilter, path: str, mode: str = "errorifexists") -> None:
-    """Store the words under ``<path>/words`` and the parameters under ``<path>/params``."""
+    """Store the words under ``<path>/words`` and the parameters, with the number of stored words
+    (counted from the parquet footers), under ``<path>/params``."""
     spark = bloom.words.sparkSession
     bloom.words.write.mode(mode).parquet(f"{path}/words")
-    bloom.params(spark).write.mode(mode).parquet(f"{path}/params")
+    n_words = spark.read.parquet(f"{path}/words").count()
+    bloom.params(spark, n_words).write.mode(mode).parquet(f"{path}/params")
 
 
 def bloom_load(spark: SparkSession, path: str) -> BloomFilter:
     params = spark.read.parquet(f"{path}/params").first()
     schema = T.StructType([T.StructField("word", T.LongType()), T.StructField("bits", T.LongType())])
-    return BloomFilter(spark.read.schema(schema).parquet(f"{path}/words"), params["m"], params["k"])
+    n_words = params["n_words"] if "n_words" in params.asDict() else None
+    return BloomFilter(spark.read.schema(schema).parquet(f"{path}/words"), params["m"], params["k"], n_words)

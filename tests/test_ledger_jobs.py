@@ -103,3 +103,11 @@ def test_saved_filter_round_trips(spark, tmp_path):
     g = bloom.bloom_load(spark, str(tmp_path / "f"))
     assert (g.m, g.k) == (1024, 3)
     assert sorted(map(tuple, g.words.collect())) == sorted(map(tuple, f.words.collect()))
+
+
+def test_loaded_filter_knows_its_size(spark, tmp_path):
+    keys = spark.createDataFrame([(str(i),) for i in range(50)], "key STRING")
+    f = bloom.bloom_build(keys, "key", 4096, 6)
+    bloom.bloom_save(f, str(tmp_path / "f"))
+    g = bloom.bloom_load(spark, str(tmp_path / "f"))
+    assert g.n_words == f.words.count()
