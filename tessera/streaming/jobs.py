@@ -79,16 +79,13 @@ def run_available(updates: DataFrame, sink: str, checkpoint: str, output_mode: s
 
 
 def _sink_or_empty(spark: SparkSession, sink: str, schema: str) -> DataFrame:
-    """The completed batches of a sink, one attempt each, with their ``batch_id``."""
+    """The completed batches of a sink, one attempt each, with their ``batch_id``, in one scan."""
     attempts = _completed_attempts(spark, sink)
     if not attempts:
         return spark.createDataFrame([], schema + ", batch_id BIGINT")
-    parts = [spark.read.schema(schema).parquet(path).withColumn("batch_id", F.lit(int(name.split("=", 1)[1])))
-             for name, path in sorted(attempts.items())]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    full = schema + ", batch_id BIGINT, attempt STRING"
+    out = spark.read.schema(full).option("basePath", sink).parquet(*sorted(attempts.values()))
+    return out.drop("attempt")
 
 
 def latest_by_key(spark: SparkSession, sink: str, keys: list[str], values: list[str], schema: str) -> DataFrame:
