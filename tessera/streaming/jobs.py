@@ -31,20 +31,15 @@ def _fs(spark: SparkSession, path: str):
 
 
 def _completed_attempts(spark: SparkSession, root: str) -> dict[str, str]:
-    """For each batch folder under ``root``, the first completed attempt (one with ``_SUCCESS``)."""
+    """For each batch folder under ``root``, the first completed attempt (one with ``_SUCCESS``),
+    found with a single glob over the markers."""
     jvm, p, fs = _fs(spark, root)
     found: dict[str, str] = {}
-    if not fs.exists(p):
-        return found
-    for batch in fs.listStatus(p):
-        if not batch.isDirectory() or not batch.getPath().getName().startswith("batch_id="):
-            continue
-        attempts = sorted(a.getPath().toString() for a in fs.listStatus(batch.getPath())
-                          if a.isDirectory() and a.getPath().getName().startswith("attempt="))
-        for attempt in attempts:
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(attempt, "_SUCCESS")):
-                found[batch.getPath().getName()] = attempt
-                break
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/batch_id=*/attempt=*/_SUCCESS")
+    markers = fs.globStatus(pattern) or []
+    for attempt in sorted(m.getPath().getParent().toString() for m in markers):
+        batch = attempt.rstrip("/").rsplit("/", 2)[-2]
+        found.setdefault(batch, attempt)
     return found
 
 
