@@ -105,3 +105,21 @@ def test_frequency_summary_matches_pandas(spark):
         assert r["median_freq"] == freqs[len(freqs) // 2]
         assert r["mean_freq"] == pytest.approx(np.mean(freqs))
         assert r["stddev_freq"] == pytest.approx(np.std(freqs), rel=1e-9, abs=1e-9)
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf01):
+    from tessera.operators import text as text_ops
+    edges = spark.read.parquet(f"{sf01}/citations.parquet")
+    prose_lines = spark.read.parquet(f"{sf01}/prose_lines.parquet")
+    spread_edges = edges.repartition(13, "cited")
+    spread_prose = prose_lines.repartition(5)
+    cases = [
+        (graph.in_degree(edges, "cited"), graph.in_degree(spread_edges, "cited")),
+        (stats.distinct_count_by(edges, "cited", "citing"), stats.distinct_count_by(spread_edges, "cited", "citing")),
+        (stats.value_histogram(edges.where(F.col("cited").isNotNull()), "cited", "citing"),
+         stats.value_histogram(spread_edges.where(F.col("cited").isNotNull()), "cited", "citing")),
+        (text_ops.phrase_count(prose_lines, "value"), text_ops.phrase_count(spread_prose, "value")),
+        (records.keyed_sample(edges, "citing", 10, 42), records.keyed_sample(spread_edges, "citing", 10, 42)),
+    ]
+    for a, b in cases:
+        assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str)
