@@ -101,6 +101,13 @@ SELECT CAST(g AS INTEGER) AS gyear, count(*) AS n_patents,
 FROM h GROUP BY g
 """
 
+COUNTRY_SELF_CITATION_SQL = "WITH " + RECORDS_CTE + """
+SELECT a.country, count(*) AS n_citations, count(*) FILTER (WHERE a.country = b.country) AS n_same_country,
+       count(*) FILTER (WHERE a.country = b.country) / count(*) AS same_country_share
+FROM citations c JOIN records a ON c.citing = a.patent JOIN records b ON c.cited = b.patent
+WHERE a.country IS NOT NULL GROUP BY a.country
+"""
+
 
 def citing_counts(edges: DataFrame) -> DataFrame:
     """Citation rows per citing patent, rows with null cited included: ``(patent, n)``."""
@@ -266,8 +273,20 @@ def lag_counts(edges: DataFrame, records: DataFrame) -> DataFrame:
             .groupBy("cited", "gyear", "lag").agg(F.sum("n").alias("n")))
 
 
+def country_self_citation_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country of the citing grants (non-null): citations made to grants with a record, how many
+    go to grants of the same country, and that share; read from the pre-aggregated country flows."""
+    flows = flow_counts(citations(spark, data_dir), patent_records(spark, data_dir), "country", drop_null=False)
+    same = F.when(F.col("a_attr") == F.col("b_attr"), F.col("n_citations")).otherwise(0)
+    per = (flows.where(F.col("a_attr").isNotNull()).groupBy("a_attr")
+           .agg(F.sum("n_citations").cast("bigint").alias("n_citations"), F.sum(same).cast("bigint").alias("n_same_country")))
+    return per.select(F.col("a_attr").alias("country"), "n_citations", "n_same_country",
+                      (F.col("n_same_country") / F.col("n_citations")).alias("same_country_share"))
+
+
 # Jobs of this module that read the named tables: (spark, data_dir) -> DataFrame.
 JOBS = (
+    "country_self_citation_share",
     "citation_half_life_by_grant_year",
     "assignee_self_citation_share",
     "category_citation_flows",

@@ -86,6 +86,8 @@ CASES = {
                                          patent_citations.CITATION_HALF_LIFE_SQL),
     "purchases_per_account_histogram": (ledger.purchases_per_account_histogram,
                                         ledger.PURCHASES_PER_ACCOUNT_HISTOGRAM_SQL),
+    "country_self_citation_share": (patent_citations.country_self_citation_share,
+                                    patent_citations.COUNTRY_SELF_CITATION_SQL),
 }
 
 
