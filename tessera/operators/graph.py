@@ -144,42 +144,51 @@ def pagerank(edges: DataFrame, src: str, dst: str, damping: float = 0.85, tol: f
         x = new_x.select("node", "x")
         if change is None or change < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still changed after {max_iter} steps")
     total = x.agg(F.sum("x").alias("t")).first()["t"]
     return x.select("node", (F.col("x") / F.lit(total)).alias("rank"))
 
 
-def connected_components(edges: DataFrame, src: str, dst: str, max_iter: int = 500) -> DataFrame:
-    """Weakly connected components: ``(node, component, size)`` where component is the smallest node.
+def component_labels(edges: DataFrame, src: str, dst: str, max_iter: int = 500) -> DataFrame:
+    """``(node, component)`` for every node with an edge to another: the smallest node it is joined to.
 
     Min-label propagation over the undirected edge set, with a pointer-jumping step each round
-    (a node adopts the label of its label), so long chains shrink geometrically. Each round is a
-    join plus a map-side-combined min aggregation; rounds stop when no label changes."""
+    (a node adopts the label of its label), so long chains shrink geometrically. The neighbour step
+    is stored before the jump: the jump then joins two plain tables, and Spark can split the label
+    that most nodes share in the end. Rounds stop when no label changes; if that takes more than
+    ``max_iter`` rounds, the job fails rather than return unfinished labels."""
+    rounds = _Rounds(edges.sparkSession, keep_last=3)
     e = simple_edges(edges, src, dst)
-    rounds = _Rounds(edges.sparkSession)
     both = rounds.table(e.unionByName(reverse_edges(e, "src", "dst")).distinct())
-    nodes = graph_nodes(edges, src, dst)
     # Start from the smallest of each node and its neighbours.
-    first = both.groupBy("src").agg(F.min("dst").alias("m"))
-    labels = rounds.keep(nodes.join(first.withColumnRenamed("src", "node"), "node", "left")
-                         .select("node", F.least("node", F.coalesce("m", "node")).alias("label")))
+    labels = rounds.keep(both.groupBy("src").agg(F.min("dst").alias("m"))
+                         .select(F.col("src").alias("node"), F.least("src", "m").alias("label")))
     for _ in range(max_iter):
         # Neighbour step: the smallest label among a node's neighbours.
         msgs = (both.join(labels.withColumnRenamed("node", "src"), "src")
                 .groupBy("dst").agg(F.min("label").alias("m")).withColumnRenamed("dst", "node"))
-        stepped = (labels.join(msgs, "node", "left")
-                   .select("node", F.least("label", F.coalesce("m", "label")).alias("label"),
-                           F.col("label").alias("old")))
+        stepped = rounds.keep(labels.join(msgs, "node").select("node", F.least("label", "m").alias("label"), F.col("label").alias("old")))
         # Pointer jump: take the label of the current label, which is itself a node.
-        jumped = (stepped.alias("a").join(stepped.alias("b"), F.col("a.label") == F.col("b.node"), "left")
-                  .select(F.col("a.node").alias("node"),
-                          F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"),
-                          F.col("a.old").alias("old")))
+        jumped = (stepped.alias("a").join(stepped.alias("b"), F.col("a.label") == F.col("b.node"))
+                  .select(F.col("a.node").alias("node"), F.col("b.label").alias("label"), F.col("a.old").alias("old")))
         jumped, changed = rounds.keep(jumped, F.sum(F.when(F.col("label") != F.col("old"), 1).otherwise(0)))
-        labels = jumped.select("node", "label")
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("node", F.col("label").alias("component"), "size")
+        labels = jumped.select("node", F.col("label"))
+        if not changed:
+            return labels.withColumnRenamed("label", "component")
+    raise RuntimeError(f"labels still changed after {max_iter} rounds")
+
+
+def connected_components(edges: DataFrame, src: str, dst: str, max_iter: int = 500) -> DataFrame:
+    """Weakly connected components: ``(node, component, size)`` where component is the smallest node.
+    Nodes whose only edges are self loops are components of their own."""
+    rounds = _Rounds(edges.sparkSession)
+    labels = (graph_nodes(edges, src, dst).join(component_labels(edges, src, dst, max_iter), "node", "left")
+              .select("node", F.coalesce("component", "node").alias("component")))
+    labels = rounds.table(labels)
+    # The sizes are stored first, so that the join meets two plain tables and a huge component is split.
+    sizes = rounds.table(labels.groupBy("component").agg(F.count(F.lit(1)).alias("size")))
+    return labels.join(sizes, "component").select("node", "component", "size")
 
 
 def hop_distance(edges: DataFrame, src: str, dst: str, target, max_depth: int) -> DataFrame:
