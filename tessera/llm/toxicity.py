@@ -103,7 +103,7 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-total))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 10_000, folds: int = 5, held_out: int = 0) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 6_000, folds: int = 5, held_out: int = 0) -> ToxicityModel:
     """Fit the model to at most ``most_rows`` labelled documents outside the held-out fold, chosen by a
     hash of their ids. Rows without a label or a text teach nothing."""
     sample = (labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & ~in_fold("doc_id", folds, held_out))
