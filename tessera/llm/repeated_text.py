@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.codes import Prefix, utf8_blocks
-from tessera.llm.store import keep, table
+from tessera.llm.store import keep, sieve, table
 
 #: Bytes of the fragments whose hashes choose the anchors.
 FRAGMENT = 128
@@ -74,7 +74,8 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     Null texts count as empty. Texts shorter than ``length`` lose nothing; copies of a longer text lose
     everything. Repeated rows are copies; an empty table gives no rows; other columns are ignored."""
     text = F.coalesce("text", F.lit(""))
-    docs = docs.select("doc_id", F.unhex(F.md5(text.cast("binary"))).alias("digest"), text.alias("text"))
+    digest = F.unhex(F.md5(text.cast("binary")))
+    docs = docs.select("doc_id", digest.alias("digest"), F.xxhash64(digest).alias("text_code"), text.alias("text"))
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -90,7 +91,7 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("digest"), *(c.combine_chunks() if isinstance(c, pa.ChunkedArray) else c for c in whole.columns)],
                                              ["doc_id", "digest", "n_bytes", "marks"])
 
-    marked = keep(docs.mapInArrow(mark, "doc_id long, digest binary, n_bytes long, marks binary"), "text-anchors")
+    marked = docs.mapInArrow(mark, "doc_id long, digest binary, n_bytes long, marks binary")
     copies = keep(marked.groupBy("digest").agg(F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("doc_id"),
                                                F.first("n_bytes").alias("n_bytes"), F.first("marks").alias("marks")), "distinct-texts")
 
@@ -163,7 +164,8 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
         return pa.table({"text_code": texts[found][cuts],
                          "starts": pa.array([s.tobytes() for s in np.split(starts[found], cuts[1:])], pa.binary())})
 
-    single = (docs.join(wanted.select("doc_id", "digest", "looks", "text_code"), ["doc_id", "digest"]).select("text", "looks", "text_code")
+    single = (sieve(wanted, "text_code")(docs, True).drop("text_code")
+              .join(wanted.select("doc_id", "digest", "looks", "text_code"), ["doc_id", "digest"]).select("text", "looks", "text_code")
               .mapInArrow(strings, "part long, codes binary, texts binary, starts binary, singles binary")
               .groupBy("part").applyInArrow(meet, "text_code long, starts binary"))
     single = (single.groupBy("text_code").agg(F.collect_list("starts").alias("starts"))
@@ -171,7 +173,8 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     known = whole.groupBy("digest").agg(F.collect_list(F.struct("first", "end")).alias("whole"))
     found = keep(known.join(single, "digest", "full"), "repeated-strings")
     ready = keep(copies.select("digest", "copies").join(found, "digest", "left")
-                 .where(F.col("whole").isNotNull() | F.col("starts").isNotNull() | (F.col("copies") > 1)), "texts-with-repeats")
+                 .where(F.col("whole").isNotNull() | F.col("starts").isNotNull() | (F.col("copies") > 1))
+                 .withColumn("text_code", F.xxhash64("digest")), "texts-with-repeats")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -192,8 +195,12 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(c, pa.int64()) for c in columns[:3]), pa.array(columns[3], pa.binary())],
                                              ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return docs.join(ready, "digest", "left").select("doc_id", "text", "copies", "whole", "starts").mapInArrow(
-        cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    # Only texts that may have lost something are moved to where their spans are.
+    sift = sieve(ready, "text_code")
+    moved = sift(docs, True).join(ready.drop("text_code"), "digest", "left").select("doc_id", "text", "copies", "whole", "starts")
+    still = sift(docs, False).select("doc_id", "text", *(F.lit(None).cast(ready.schema[c].dataType).alias(c) for c in ("copies", "whole", "starts")))
+    schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
+    return moved.mapInArrow(cut, schema).unionByName(still.mapInArrow(cut, schema))
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

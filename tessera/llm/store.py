@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,3 +27,24 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def in_fold(column: str, folds: int, fold: int):
     """True for rows whose crc32 of the id, written as text, leaves the given remainder."""
     return F.crc32(F.col(column).cast("string").cast("binary")) % folds == fold
+
+
+def sieve(keys: DataFrame, key: str, buckets: int = 1 << 20) -> Callable[[DataFrame, bool], DataFrame]:
+    """A filter of fixed size for rows that may match ``keys`` on an integer column.
+
+    ``apply(df, True)`` keeps the rows whose key may be among them, so that a join need not move the
+    others; ``apply(df, False)`` keeps exactly the rest. The more keys, the fewer rows it spares."""
+    found = keys.select(F.pmod(F.col(key), F.lit(buckets)).cast("int").alias("b")).distinct().toArrow().column(0).to_numpy()
+    flags = np.zeros(buckets, bool)
+    flags[found] = True
+    shared = keys.sparkSession.sparkContext.broadcast(np.packbits(flags))
+
+    def apply(df: DataFrame, among: bool) -> DataFrame:
+        def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            flags = np.unpackbits(shared.value).astype(bool)
+            for batch in batches:
+                yield batch.filter(pa.array(flags[batch.column(key).to_numpy() % buckets] == among))
+
+        return df.mapInArrow(pick, df.schema)
+
+    return apply
