@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.fields import field, is_ascii_digits, split_fields
 from tessera.functions.text import hash60
+from tessera.session import fresh_path
 
 
 def select_fields(df: DataFrame, fields: dict[str, int], col: str = "value", sep: str = ",",
@@ -39,6 +40,13 @@ def sample_percent(df: DataFrame, pct: float, seed: int) -> DataFrame:
     return df.sample(withReplacement=False, fraction=pct / 100.0, seed=seed)
 
 
+def sample_file_rows(df: DataFrame, pct: float, seed: int) -> DataFrame:
+    """Each row of a parquet table kept with probability pct/100 by a hash of the seed, its file and its
+    place there. The same files give the same rows however a scan is split. A narrow filter."""
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return df.where(F.pmod(place, F.lit(1_000_000)) < pct * 10_000)
+
+
 def keyed_sample(df: DataFrame, key: str, pct: int, seed: int) -> DataFrame:
     """Keep the rows whose ``hash60(seed, key) mod 100`` is below ``pct``: all rows of a key stay or
     go together and the choice does not depend on partitioning. A narrow filter."""
@@ -73,10 +81,13 @@ def positions(df: DataFrame, order: list[Column], out: str = "position") -> Data
     """Global 1-based positions in a total order without moving all rows to one task.
 
     A range-partitioned sort gives ordered partitions; each partition's rows are numbered locally
-    and offset by the sizes of the partitions before it (a tiny per-partition count)."""
-    ordered = df.orderBy(*order)
-    with_pid = ordered.withColumn("_pid", F.spark_partition_id()) \
-        .withColumn("_local", F.monotonically_increasing_id())
+    and offset by the sizes of the partitions before it (a tiny per-partition count). The sorted rows
+    are stored once and both the sizes and the rows are read from there: a second sort could part
+    equal or sampled keys elsewhere."""
+    path = fresh_path(df.sparkSession, "positions")
+    (df.orderBy(*order).withColumn("_pid", F.spark_partition_id())
+     .withColumn("_local", F.monotonically_increasing_id()).write.parquet(path))
+    with_pid = df.sparkSession.read.parquet(path)
     sizes = with_pid.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_first"))
     offsets = sizes.withColumn("_offset", F.coalesce(
         F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))

@@ -35,19 +35,19 @@ def value_histogram(df: DataFrame, key: str, value: str) -> DataFrame:
     running = Window.partitionBy(key).orderBy("freq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     fof = fof.withColumn("cum", F.sum("m").over(running)).withColumn("n_values", F.sum("m").over(Window.partitionBy(key)))
     f, m = F.col("freq").cast("double"), F.col("m").cast("double")
+    # Distances from the mean keep the digits that a difference of large squares would lose.
+    fof = fof.withColumn("_mean", F.sum(f * m).over(Window.partitionBy(key)) / F.col("n_values"))
     summary = fof.groupBy(key).agg(
         F.first("n_values").alias("n_values"),
         F.min("freq").alias("min_freq"),
         F.min(F.when(F.col("cum") > F.floor(F.col("n_values") / 2), F.col("freq"))).alias("median_freq"),
         F.max("freq").alias("max_freq"),
         (F.sum(f * m) / F.sum(m)).alias("mean_freq"),
-        F.sum(f * f * m).alias("_s2"),
-        F.sum(m).alias("_s0"),
+        (F.sum(m * (f - F.col("_mean")) * (f - F.col("_mean"))) / F.sum(m)).alias("variance"),
     )
-    variance = F.greatest(F.col("_s2") / F.col("_s0") - F.col("mean_freq") * F.col("mean_freq"), F.lit(0.0))
     return summary.select(key, F.col("n_values").cast("bigint").alias("n_values"), "min_freq",
                           F.col("median_freq").cast("bigint").alias("median_freq"), "max_freq", "mean_freq",
-                          F.sqrt(variance).alias("stddev_freq"))
+                          F.sqrt("variance").alias("stddev_freq"))
 
 
 def max_of(df: DataFrame, col: str | Column, out: str = "max") -> DataFrame:

@@ -24,9 +24,9 @@ def word_count(df: DataFrame, text: str, delimiters: str = WHITESPACE_DELIMITERS
 
 
 def lower_token_count(df: DataFrame, text: str, delimiters: str, out: str = "n", token: str = "token") -> DataFrame:
-    """Occurrences of every lower-cased token (full Unicode case rules, independent of locale)."""
-    lowered = df.select(F.lower(F.col(text)).alias("_t"))
-    return (tokenize(lowered, "_t", delimiters, out=token)
+    """Occurrences of every lower-cased token (full Unicode case rules, independent of locale). Tokens
+    are cut first: a letter's lower case can depend on what stands after it."""
+    return (tokenize(df, text, delimiters, out=token).select(F.lower(token).alias(token))
             .groupBy(token).agg(F.count(F.lit(1)).alias(out)))
 
 

@@ -115,7 +115,7 @@ def citation_inversion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def citation_sample(spark: SparkSession, data_dir: str, pct: float = 10, seed: int = 42) -> DataFrame:
     """Each citation row kept independently with probability pct/100, repeatably for a seed."""
-    return records.sample_percent(citations(spark, data_dir), pct, seed)
+    return records.sample_file_rows(citations(spark, data_dir), pct, seed)
 
 
 def keyed_citation_sample(spark: SparkSession, data_dir: str, pct: int = 10, seed: int = 42) -> DataFrame:

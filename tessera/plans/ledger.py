@@ -208,15 +208,30 @@ def bloom_filter_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     accounts = keyed_lines(spark, data_dir).where(F.col("source") == "accounts")
     per_file = bloom_build_by(accounts, "key", "file", BLOOM_BITS, BLOOM_HASHES)
     path = run_path(spark, "bloom_filter_merge") + "/per_file"
-    write_table(per_file.withColumn("file", F.regexp_replace("file", "[^A-Za-z0-9._-]", "_")), path,
-                partition_by=["file"])
-    stored = spark.read.parquet(path)
-    return merge_grouped(stored, BLOOM_BITS, BLOOM_HASHES).words
+    named = per_file.withColumn("file", F.regexp_replace("file", "[^A-Za-z0-9._-]", "_"))
+    write_table(named.withColumn("m", F.lit(BLOOM_BITS)).withColumn("k", F.lit(BLOOM_HASHES)), path, partition_by=["file"])
+    return merge_stored_filters(spark.read.parquet(path)).words
+
+
+def merge_stored_filters(stored: DataFrame) -> BloomFilter:
+    """Merge filters stored with their ``m`` and ``k``; filters that differ in these can't be merged."""
+    kinds = stored.select("m", "k").distinct().limit(2).collect()
+    if len(kinds) > 1:
+        raise ValueError(f"can't merge filters of different m or k: {kinds}")
+    m, k = kinds[0] if kinds else (BLOOM_BITS, BLOOM_HASHES)
+    return merge_grouped(stored.drop("m", "k"), m, k)
 
 
 def account_filter_path(spark: SparkSession, data_dir: str) -> str:
-    """Where the versions of one ledger dataset's account filter are stored."""
-    return job_path(spark, "bloom_filter_build", hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16])
+    """Where the versions of one ledger dataset's account filter are stored.
+
+    The folder follows the dataset's files, their sizes and times, so a filter of earlier files is
+    never taken for one of the files being joined."""
+    files = ledger_lines(spark, data_dir).select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    state = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*files.columns))).first()
+    name = f"{data_dir.rstrip('/')} {state[0]} {state[1]}"
+    return job_path(spark, "bloom_filter_build", hashlib.sha1(name.encode()).hexdigest()[:16])
 
 
 def save_account_filter(spark: SparkSession, data_dir: str) -> BloomFilter:
@@ -316,9 +331,11 @@ def _total(c: str) -> F.Column:
 
 
 def account_purchase_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders and money spent per known account."""
-    p = purchases(spark, data_dir).join(account_keys(spark, data_dir), "account_id", "left_semi")
-    return p.groupBy("account_id").agg(F.count(F.lit(1)).alias("n_orders"), _total("price").alias("total_price"))
+    """Orders and money spent per known account. Purchases are totalled before they meet the
+    accounts, so an account with very many purchases arrives there as one row."""
+    totals = (purchases(spark, data_dir).where(F.col("account_id").isNotNull()).groupBy("account_id")
+              .agg(F.count(F.lit(1)).alias("n_orders"), _total("price").alias("total_price")))
+    return totals.join(account_keys(spark, data_dir), "account_id", "left_semi")
 
 
 def purchases_without_account(spark: SparkSession, data_dir: str) -> DataFrame:

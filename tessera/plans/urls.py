@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tessera.functions.fields import strip_white_space
 from tessera.functions.text import WHITESPACE_DELIMITERS
 from tessera.functions.times import is_clock_time
-from tessera.functions.urls import host_without_port, url_problem
+from tessera.functions.urls import host_without_port, is_valid_url, url_problem
 from tessera.operators import stats
 from tessera.operators.sketches import misra_gries
 from tessera.operators.text import tokenize
@@ -129,7 +129,7 @@ def validated_hits(lines: DataFrame, quarantine_path: str | None = None, policy:
         if quarantine_path:
             write_table(checked.where(F.col("reason").isNotNull()).select("file", "line_no", "value", "reason"),
                         quarantine_path)
-        valid = checked.where(F.col("reason").isNull())
+        valid = checked.where(F.col("has_tab") & is_valid_url("url"))
     else:
         raise ValueError(f"unknown policy {policy!r}; use 'drop' or 'fail'")
     return valid.groupBy("url").agg(F.count(F.lit(1)).alias("n"))
