@@ -15,6 +15,7 @@ from tessera.llm.embedding_join import link_embeddings
 from tessera.llm.language import codewords, fit_languages, identify_languages
 from tessera.llm.linking import linked_groups
 from tessera.llm.scoring import score_texts
+from tessera.llm.successors import Successors, count_pairs, id_counts
 from tessera.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity, word_code
 from tessera.session import fresh_path
 
@@ -92,6 +93,29 @@ def test_languages_of_held_out_rows(spark, sf01):
     assert {r["lang_pred"] for r in identify_languages(odd, fit_languages(odd)).collect()} == {"und"}
 
 
+def test_shares_of_successors_sum_to_one(spark):
+    end, classes = 9, np.array([0, 0, 1, 1, 2, 2, 2, 1, 0, 3], np.int32)
+    texts = [np.array(t, np.uint16) for t in ([1, 2, 3, 1, 2, 4], [], [1, 2], [5, 5, 5], [1, 3, 1, 2])]
+    pairs = count_pairs(spark.createDataFrame([(t.tobytes(),) for t in texts], "ids binary"), end)
+    follows = Counter(p for t in texts for p in zip([end, *t.tolist()], [*t.tolist(), end]))
+    assert {(r["before"], r["id"]): r["n"] for r in pairs.collect()} == follows
+    successors = Successors(pairs, id_counts(pairs, 10), classes)
+    assert np.allclose(np.exp(successors.after).sum(axis=1), 1, atol=1e-5)
+    ids = np.arange(10)
+    for before in ids:
+        within = np.exp(successors.log_within(np.full(10, before), ids))
+        assert np.allclose(np.bincount(classes, within), 1, atol=1e-5)
+
+
+def test_scores_beat_word_counts_on_ordered_texts(spark):
+    # Made-up sentences whose words follow a cycle, so the words before tell the next one.
+    names = "red green blue black white brown grey pink".split()
+    texts = [" ".join(names[(i + j) % 8] for j in range(20)) for i in range(300)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = score_texts(rows, F.col("doc_id") < 250).where("doc_id >= 250").agg(F.sum("score"), F.sum("base_score")).first()
+    assert got[0] > got[1] / 3
+
+
 def test_scores(spark):
     # Made-up texts in which one order of words is usual.
     texts = ["the cat sat on the mat"] * 60 + ["a dog ran to the door"] * 60 + [None, "", "mat the on sat cat the"]
