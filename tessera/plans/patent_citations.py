@@ -25,6 +25,12 @@ FROM citations c JOIN records a ON c.citing = a.patent JOIN records b ON c.cited
 WHERE a.gyear IS NOT NULL AND b.gyear IS NOT NULL GROUP BY 1
 """
 
+CITED_AND_CITING_YEARS_SQL = "WITH " + RECORDS_CTE + """
+SELECT b.gyear AS cited_year, a.gyear AS citing_year, count(*) AS n_citations
+FROM citations c JOIN records a ON c.citing = a.patent JOIN records b ON c.cited = b.patent
+WHERE a.gyear IS NOT NULL AND b.gyear IS NOT NULL GROUP BY 1, 2
+"""
+
 CITATIONS_BY_GRANT_YEAR_SQL = "WITH " + RECORDS_CTE + """,
 cnt AS (SELECT cited, count(*) AS n FROM citations WHERE cited IS NOT NULL GROUP BY cited)
 SELECT r.gyear, count(*) AS n_patents, CAST(coalesce(sum(cnt.n), 0) AS BIGINT) AS n_citations,
@@ -140,6 +146,12 @@ def citation_lag_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.sum("n_citations").cast("bigint").alias("n_citations")))
 
 
+def citations_by_cited_and_citing_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Citations per grant year of the cited and of the citing patent, to study how citations age."""
+    flows = flow_counts(citations(spark, data_dir), patent_records(spark, data_dir), "gyear", drop_null=True)
+    return flows.select(F.col("b_attr").alias("cited_year"), F.col("a_attr").alias("citing_year"), "n_citations")
+
+
 def cross_country_citation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Citations between the citing grant's country and the cited grant's country (null is a value)."""
     flows = flow_counts(citations(spark, data_dir), patent_records(spark, data_dir), "country", drop_null=False)
@@ -291,6 +303,7 @@ JOBS = (
     "assignee_self_citation_share",
     "category_citation_flows",
     "citation_lag_distribution",
+    "citations_by_cited_and_citing_year",
     "citations_by_grant_year",
     "citations_made_vs_reported",
     "citations_received_by_country",

@@ -7,7 +7,7 @@ counts are planned as two aggregations whose first is keyed by the (group, value
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,6 +40,13 @@ SELECT date_trunc('hour', ts) AS hour_start, count(*) AS n_searches, count(DISTI
 FROM (SELECT "user", {_TS} AS ts FROM search_log) WHERE ts IS NOT NULL GROUP BY 1
 """
 
+SEARCH_SESSIONS_SQL = f"""
+WITH rows AS (SELECT DISTINCT "user", {_TS} AS ts FROM search_log),
+gaps AS (SELECT "user", ts - lag(ts) OVER (PARTITION BY "user" ORDER BY ts) AS gap FROM rows WHERE ts IS NOT NULL)
+SELECT "user", count(*) FILTER (gap IS NULL OR gap >= INTERVAL 30 MINUTE) AS n_sessions FROM gaps GROUP BY "user"
+"""
+
+SESSION_PAUSE_SECONDS = 30 * 60
 SEARCH_PREVIEW_SIZE = 4
 
 
@@ -86,6 +93,20 @@ def searches_per_user_histogram(spark: SparkSession, data_dir: str) -> DataFrame
     return graph.degree_histogram(counts, "n_searches", "n_users")
 
 
+def search_sessions_per_user(spark: SparkSession, data_dir: str, pause: int = SESSION_PAUSE_SECONDS) -> DataFrame:
+    """Search sessions per user; a session ends when the user makes no search for ``pause`` seconds.
+
+    Rows are first reduced to the earliest and latest time per user and stretch of ``pause`` seconds. No
+    pause fits inside a stretch, so only its earliest search can start a session, and a very active user
+    reaches the window as one row per stretch."""
+    times = search_log(spark, data_dir).select("user", parse_compact_utc("time").cast("bigint").alias("t")).where("t is not null")
+    stretches = (times.groupBy("user", F.floor(F.col("t") / pause).alias("stretch"))
+                 .agg(F.min("t").alias("first"), F.max("t").alias("last")))
+    before = F.lag("last").over(Window.partitionBy("user").orderBy("stretch"))
+    starts = stretches.select("user", (before.isNull() | (F.col("first") - before >= pause)).alias("starts"))
+    return starts.groupBy("user").agg(F.count_if("starts").alias("n_sessions"))
+
+
 def search_terms(log: DataFrame) -> DataFrame:
     """One row per term occurrence: lower-cased (full Unicode rules) runs of non-white-space."""
     lowered = log.select("user", F.lower(F.col("query")).alias("q"))
@@ -144,6 +165,7 @@ JOBS = (
     "distinct_users_per_day_approx",
     "search_log_load",
     "search_log_preview",
+    "search_sessions_per_user",
     "search_terms_count",
     "search_terms_top_approx",
     "searches_per_hour",

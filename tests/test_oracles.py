@@ -24,6 +24,7 @@ CASES = {
     "citations_received_by_country": (patent_citations.citations_received_by_country,
                                       patent_citations.CITATIONS_RECEIVED_BY_COUNTRY_SQL),
     "cross_country_citation_matrix": (patent_citations.cross_country_citation_matrix, patent_citations.CROSS_COUNTRY_SQL),
+    "citations_by_cited_and_citing_year": (patent_citations.citations_by_cited_and_citing_year, patent_citations.CITED_AND_CITING_YEARS_SQL),
     "citation_lag_distribution": (patent_citations.citation_lag_distribution, patent_citations.CITATION_LAG_SQL),
     "dangling_citations": (patent_citations.dangling_citations, patent_citations.DANGLING_SQL),
     "citations_by_grant_year": (patent_citations.citations_by_grant_year, patent_citations.CITATIONS_BY_GRANT_YEAR_SQL),
@@ -37,6 +38,7 @@ CASES = {
     "searches_per_hour": (search.searches_per_hour, search.SEARCHES_PER_HOUR_SQL),
     "search_log_load": (search.search_log_load, search.SEARCH_LOG_LOAD_SQL),
     "searches_per_user": (search.searches_per_user, search.SEARCHES_PER_USER_SQL),
+    "search_sessions_per_user": (search.search_sessions_per_user, search.SEARCH_SESSIONS_SQL),
     "searches_per_user_histogram": (search.searches_per_user_histogram, search.SEARCHES_PER_USER_HISTOGRAM_SQL),
     "route_edges_sorted": (routes.route_edges_sorted, routes.ROUTE_EDGES_SORTED_SQL),
     "route_arrival_counts": (routes.route_arrival_counts, routes.ROUTE_ARRIVAL_COUNTS_SQL),

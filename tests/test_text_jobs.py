@@ -135,3 +135,11 @@ def test_hours_and_days_ignore_the_session_time_zone(spark):
         assert [h.astimezone(datetime.timezone.utc).strftime("%d %H:%M") for h in hours] == ["01 23:00", "02 00:00"]
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_sessions_end_after_half_an_hour_and_pass_midnight(spark):
+    times = {"A": ["260310100000", "260310102959", "260310105958", "260310112958", "260310112958"],
+             "B": ["260310234500", "260311001459"], "C": [None, "261310100000"], None: ["260310100000"]}
+    rows = [(user, time, None) for user, own in times.items() for time in reversed(own)]
+    folder = make_tables(spark, {"search_log": rows})
+    assert as_dict(search.search_sessions_per_user(spark, folder), "user", "n_sessions") == {"A": 2, "B": 1, None: 1}
