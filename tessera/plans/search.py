@@ -26,7 +26,7 @@ _TS = ("CASE WHEN regexp_full_match(time, '[0-9]{12}') THEN "
        "try_strptime('20' || time, '%Y%m%d%H%M%S') END")
 
 SEARCH_LOG_LOAD_SQL = f"""
-SELECT DISTINCT "user", CAST({_TS} AS TIMESTAMP) AS ts, query FROM search_log
+SELECT "user", CAST({_TS} AS TIMESTAMP) AS ts, query FROM (SELECT DISTINCT "user", time, query FROM search_log)
 """
 
 SEARCHES_PER_USER_SQL = 'SELECT "user", count(*) AS n FROM search_log GROUP BY "user"'

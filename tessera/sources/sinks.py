@@ -77,7 +77,7 @@ def write_named_outputs(df: DataFrame, path: str, outputs: dict[str, Column], na
 
 def compact_files(spark: SparkSession, src: str | list[str], dst: str, num_files: int = 1,
                   mode: str = "errorifexists") -> None:
-    """Rewrite the lines of many small files into exactly ``num_files`` files.
+    """Rewrite the lines of many small files into ``num_files`` files, fewer if there are too few lines to fill them.
 
     Reading stays parallel; rows are spread round-robin over the writers. Missing or corrupt files
     fail the job rather than being skipped."""
@@ -86,7 +86,7 @@ def compact_files(spark: SparkSession, src: str | list[str], dst: str, num_files
 
 def compact_lines(lines: DataFrame, dst: str, num_files: int = 1, value_col: str = "value",
                   mode: str = "errorifexists") -> None:
-    """Write a line table into exactly ``num_files`` text files (empty files are written if needed)."""
+    """Write a line table into ``num_files`` text files; a writer that gets no line writes no file."""
     spark = lines.sparkSession
     previous = {k: spark.conf.get(k) for k in ("spark.sql.files.ignoreCorruptFiles", "spark.sql.files.ignoreMissingFiles")}
     try:

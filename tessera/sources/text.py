@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tessera.functions.fields import after_first, before_first
 
@@ -31,13 +32,11 @@ def read_key_value(spark: SparkSession, paths: str | list[str], sep: str = "\t")
 
 
 def read_delimited(spark: SparkSession, path: str | list[str], columns: list[str], sep: str = "\t") -> DataFrame:
-    """Load delimited text into named, untyped fields; quotes are data and absent fields are null."""
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    return (spark.read.schema(schema)
-            .option("sep", sep).option("quote", "").option("escape", "")
-            .option("header", "false").option("mode", "PERMISSIVE")
-            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-            .csv(path))
+    """Load delimited text into named, untyped fields. Quotes are data, absent fields are null, present
+    but empty ones are empty strings; fields beyond ``columns`` and empty lines are left out."""
+    lines = spark.read.text(path).where(F.col("value") != "")
+    fields = lines.select(F.split("value", re.escape(sep), -1).alias("fields"))
+    return fields.select(*(F.get("fields", F.lit(i)).alias(c) for i, c in enumerate(columns)))
 
 
 def source_tag(file_col: str = "file") -> F.Column:

@@ -123,3 +123,9 @@ def test_results_do_not_depend_on_partitioning(spark, sf01):
     ]
     for a, b in cases:
         assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str)
+
+
+def test_delimited_text_tells_empty_fields_from_absent_ones(spark, tmp_path):
+    (tmp_path / "log.txt").write_text('a||"c\nd\n\n|e|f|g\n', encoding="utf-8")
+    rows = text.read_delimited(spark, str(tmp_path / "log.txt"), ["x", "y", "z"], sep="|").collect()
+    assert sorted(map(tuple, rows)) == [("", "e", "f"), ("a", "", '"c'), ("d", None, None)]
