@@ -116,6 +116,18 @@ def test_scores_beat_word_counts_on_ordered_texts(spark):
     assert got[0] > got[1] / 3
 
 
+def test_scores_use_rare_pairs_too(spark, monkeypatch):
+    # Made-up texts, one of them twice; where a pair's count is looked up must not change any score.
+    rng = random.Random(2)
+    texts = [" ".join(rng.choice("red green blue black white brown".split()) for _ in range(12)) for _ in range(80)]
+    rows = spark.createDataFrame([*enumerate(texts), (0, texts[0])], "doc_id long, text string")
+    found = []
+    for share in (1e-7, 0.01):
+        monkeypatch.setattr("tessera.llm.successors.FREQUENT", share)
+        found.append([r["score"] for r in score_texts(rows, F.col("doc_id") < 60).orderBy("doc_id").collect()])
+    assert np.allclose(found[0], found[1], atol=1e-3)
+
+
 def test_scores(spark):
     # Made-up texts in which one order of words is usual.
     texts = ["the cat sat on the mat"] * 60 + ["a dog ran to the door"] * 60 + [None, "", "mat the on sat cat the"]
