@@ -11,11 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.llm.archives import read_archives, write_archives
+from tessera.llm.attention import id_classes
 from tessera.llm.embedding_join import link_embeddings
 from tessera.llm.language import codewords, fit_languages, identify_languages
 from tessera.llm.linking import linked_groups
-from tessera.llm.scoring import score_texts
-from tessera.llm.successors import Successors, count_pairs, id_counts
+from tessera.llm.scoring import score_texts, training_windows
+from tessera.llm.successors import Successors, count_pairs, id_counts, neighbour_sketches
 from tessera.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity, word_code
 from tessera.session import fresh_path
 
@@ -107,6 +108,24 @@ def test_shares_of_successors_sum_to_one(spark):
         assert np.allclose(np.bincount(classes, within), 1, atol=1e-5)
 
 
+def test_all_parts_of_all_texts_teach_the_model(spark, monkeypatch):
+    # Made-up ids; each text's end has ids that stand nowhere else.
+    texts = [np.append(np.arange(20_000) % 50, np.full(2_000, 100 + i)).astype(np.uint16) for i in range(8)]
+    encoded = spark.createDataFrame([(i, t.tobytes()) for i, t in enumerate(texts)], "key long, ids binary")
+    pairs = count_pairs(encoded.select("ids"), 50_256)
+    counts = id_counts(pairs, 50_257)
+    classes = id_classes(neighbour_sketches(pairs, counts), counts)
+    assert (classes[100:108] != classes[200]).all()
+    monkeypatch.setattr("tessera.llm.scoring.MORE", 0)
+    monkeypatch.setattr("tessera.llm.scoring.SHARE", 0.25)
+    sizes = []
+    for n in (4, 8):
+        found = [np.frombuffer(r["ids"], np.int32) for r in training_windows(encoded.where(f"key < {n}"), n * 1376).collect()]
+        assert {100 + i for i in range(n)} <= set(np.concatenate(found).tolist())
+        sizes.append(len(found))
+    assert abs(sizes[0] - 1376) < 150 and abs(sizes[1] - 2752) < 200
+
+
 def test_scores_beat_word_counts_on_ordered_texts(spark):
     # Made-up sentences whose words follow a cycle, so the words before tell the next one.
     names = "red green blue black white brown grey pink".split()
