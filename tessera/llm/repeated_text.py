@@ -164,8 +164,9 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
         return pa.table({"text_code": texts[found][cuts],
                          "starts": pa.array([s.tobytes() for s in np.split(starts[found], cuts[1:])], pa.binary())})
 
-    single = (sieve(wanted, "text_code")(docs, True).drop("text_code")
-              .join(wanted.select("doc_id", "digest", "looks", "text_code"), ["doc_id", "digest"]).select("text", "looks", "text_code")
+    # Rows without an id have their texts compared too.
+    own = F.col("a.doc_id").eqNullSafe(F.col("b.doc_id")) & (F.col("a.digest") == F.col("b.digest"))
+    single = (sieve(wanted, "text_code")(docs, True).alias("a").join(wanted.alias("b"), own).select("a.text", "b.looks", "b.text_code")
               .mapInArrow(strings, "part long, codes binary, texts binary, starts binary, singles binary")
               .groupBy("part").applyInArrow(meet, "text_code long, starts binary"))
     single = (single.groupBy("text_code").agg(F.collect_list("starts").alias("starts"))

@@ -66,6 +66,16 @@ def test_repeated_strings_are_removed_to_the_byte(spark, rows):
     assert sorted(got, key=str) == sorted(want, key=str)
 
 
+def test_repeats_in_a_text_without_an_id(spark):
+    # Made-up texts that share a passage between different words.
+    rng = random.Random(5)
+    some = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    passage = some(300)
+    texts = [some(200) + "1" + passage + "2" + some(150), some(120) + "3" + passage + "4" + some(220)]
+    got = remove_repeats(spark.createDataFrame([(None, texts[0], 0, 0), (1, texts[1], 0, 0)], SCHEMA), 60).collect()
+    assert {bytes(r["kept"]).decode() for r in got} == {t.replace(passage, "") for t in texts}
+
+
 def test_benchmark_windows(spark):
     docs = [(1, "x A b C d e f g h i j k y", 0, 0), (2, "a b c d e f g h i", 0, 0), (3, "so Short, item! and more", 0, 0),
             (4, None, 0, 0), (5, "", 0, 0), (5, "a-b-c-d-e-f-g-h-i-j", 0, 0)]
