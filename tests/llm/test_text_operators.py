@@ -48,6 +48,14 @@ def test_similarity_join_finds_every_group(spark, rows):
     assert len(set(group.values())) < len(group)
 
 
+def test_similar_texts_without_ids(spark):
+    # Made-up texts: near copies, two of them without an id.
+    words = [f"w{i}" for i in range(200)]
+    rows = [(None, " ".join(words)), (7, " ".join(words[1:])), (None, " ".join(words[:-1]))]
+    got = join_similar(spark.createDataFrame(rows, "doc_id long, text string"), 1, 75).collect()
+    assert sorted((r[0] or 0, r[1], r[2]) for r in got) == [(0, 199, 7), (0, 200, 7), (7, 199, 7)]
+
+
 def test_repeated_strings_are_removed_to_the_byte(spark, rows):
     size = 60
     raw = [(i, (t or "").encode()) for i, t, *_ in rows]
