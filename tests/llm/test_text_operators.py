@@ -48,12 +48,12 @@ def test_similarity_join_finds_every_group(spark, rows):
     assert len(set(group.values())) < len(group)
 
 
-def test_similar_texts_without_ids(spark):
-    # Made-up texts: near copies, two of them without an id.
+def test_similar_texts_without_ids_and_small_sets(spark):
+    # Made-up texts: near copies, two of them without an id, and sets of three and four words.
     words = [f"w{i}" for i in range(200)]
-    rows = [(None, " ".join(words)), (7, " ".join(words[1:])), (None, " ".join(words[:-1]))]
+    rows = [(None, " ".join(words)), (7, " ".join(words[1:])), (None, " ".join(words[:-1])), (1, "a b c"), (2, "a b c d"), (3, "a x y")]
     got = join_similar(spark.createDataFrame(rows, "doc_id long, text string"), 1, 75).collect()
-    assert sorted((r[0] or 0, r[1], r[2]) for r in got) == [(0, 199, 7), (0, 200, 7), (7, 199, 7)]
+    assert sorted((r[0] or 0, r[1], r[2]) for r in got) == [(0, 199, 7), (0, 200, 7), (1, 3, 1), (2, 4, 1), (3, 3, 3), (7, 199, 7)]
 
 
 def test_repeated_strings_are_removed_to_the_byte(spark, rows):
