@@ -12,6 +12,8 @@ QUERY_DELIMITERS = " \t\n\r\f\x0b"
 # Phrase delimiters: tab, line feed, carriage return, form feed and , . : ; ? ! [ ] and the ASCII
 # apostrophe. The space is deliberately not a delimiter, so tokens are phrases.
 PHRASE_DELIMITERS = "\t\n\r\f,.:;?![]'"
+# The same with the space, for single words.
+WORD_DELIMITERS = " " + PHRASE_DELIMITERS
 
 _ESCAPES = {"\t": r"\t", "\n": r"\n", "\r": r"\r", "\f": r"\f", "\x0b": r"\x0B"}
 

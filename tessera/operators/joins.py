@@ -15,25 +15,34 @@ def inner_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     return left.join(right, key, "inner")
 
 
-def join_sources(sources: dict[str, DataFrame], key: str, min_sources: int = 2) -> DataFrame:
+def join_sources(sources: dict[str, DataFrame], key: str, min_sources: int = 2, split: int = 100_000) -> DataFrame:
     """Keep keys found in at least ``min_sources`` of the sources.
 
     ``sources`` maps a name to a frame of ``(key, payload columns...)``. For a kept key every
     combination of one row from each source holding the key is returned, and a source without the
     key contributes nulls. Output columns: the key, then each source's other columns in order.
 
-    Built only from skew-tolerant steps. A small aggregation records, per key, which sources hold it
-    (a bitmask). Each source's rows take their key's mask by an inner many-to-one join. Then every
-    pattern of present sources is an inner join of those sources restricted to keys with exactly that
-    pattern, and the patterns are unioned. Inner joins let AQE split a hot key's partition across
-    tasks, which chained full outer joins would not allow."""
+    A small aggregation records, per key, which sources hold it (a bitmask) and how often. A key with more
+    than ``split`` rows in a source is cut into slices of about that size: the rows of its largest source are
+    dealt out over the slices, those of the others stand in every slice, and so each combination is made once,
+    by one of many tasks. Then every pattern of present sources is an inner join of those sources restricted to
+    keys with exactly that pattern, and the patterns are unioned. The sources are read several times, so store
+    them first where computing them is dear; a row's slice follows from its place in its source."""
     names = list(sources)
     bit = {n: 1 << i for i, n in enumerate(names)}
-    presence = reduce(lambda a, b: a.unionByName(b),
-                      [df.select(key).distinct().withColumn("_m", F.lit(bit[n])) for n, df in sources.items()])
-    masks = presence.groupBy(key).agg(F.bit_or("_m").alias("_mask"))
-    kept = masks.where(F.bit_count("_mask") >= min_sources)
-    tagged = {n: df.join(kept, key) for n, df in sources.items()}
+    counts = reduce(lambda a, b: a.unionByName(b),
+                    [df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).withColumn("_m", F.lit(bit[n])) for n, df in sources.items()])
+    keys = counts.groupBy(key).agg(F.bit_or("_m").alias("_mask"), F.max_by("_m", F.struct("_n", "_m")).alias("_largest"),
+                                   F.ceil(F.max("_n") / split).cast("int").alias("_slices"))
+    kept = keys.where(F.bit_count("_mask") >= min_sources)
+
+    def sliced(name: str) -> DataFrame:
+        rows = sources[name].withColumn("_row", F.monotonically_increasing_id()).join(kept, key)
+        own = F.array(F.pmod(F.xxhash64("_row"), F.col("_slices")).cast("int"))
+        slices = F.when(F.col("_largest") == bit[name], own).otherwise(F.sequence(F.lit(0), F.col("_slices") - 1))
+        return rows.withColumn("_slice", F.explode(slices)).drop("_row", "_largest", "_slices")
+
+    tagged = {n: sliced(n) for n in names}
     payload = {n: [f for f in df.schema.fields if f.name != key] for n, df in sources.items()}
     out_cols = [key] + [f.name for n in names for f in payload[n]]
     parts = []
@@ -41,7 +50,7 @@ def join_sources(sources: dict[str, DataFrame], key: str, min_sources: int = 2)
         for combo in combinations(names, size):
             mask = sum(bit[n] for n in combo)
             sides = [tagged[n].where(F.col("_mask") == mask).drop("_mask") for n in combo]
-            joined = reduce(lambda a, b: a.join(b, key, "inner"), sides)
+            joined = reduce(lambda a, b: a.join(b, [key, "_slice"], "inner"), sides)
             for n in names:
                 if n not in combo:
                     joined = joined.withColumns({f.name: F.lit(None).cast(f.dataType) for f in payload[n]})

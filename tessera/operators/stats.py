@@ -74,6 +74,25 @@ def merge_averages(*partials: DataFrame, key: str = "key") -> DataFrame:
             .withColumn("mean", F.col("sum") / F.col("n")))
 
 
+def diversity(n: str | Column) -> Column:
+    """1 minus the sum of squared shares of the weights ``n`` of a group's classes: 0 if all weight is in one
+    class, near 1 if it is spread evenly over many. Null without any weight. An aggregate over one row per class."""
+    n = (F.col(n) if isinstance(n, str) else n).cast("double")
+    return 1 - F.try_divide(F.sum(n * n), F.sum(n) * F.sum(n))
+
+
+def retention(events: DataFrame, who: str, period: str) -> DataFrame:
+    """``(cohort, since, n, share)``: of those first seen in a period, how many are seen again later.
+
+    ``period`` numbers the periods without gaps; ``since`` counts them from the cohort's own, which has share 1.
+    Events are reduced to one row per person and period first, so a very active one is no burden."""
+    seen = events.select(F.col(who).alias("who"), F.col(period).alias("period")).distinct()
+    seen = seen.withColumn("cohort", F.min("period").over(Window.partitionBy("who")))
+    counts = seen.groupBy("cohort", (F.col("period") - F.col("cohort")).alias("since")).agg(F.count(F.lit(1)).alias("n"))
+    size = F.max("n").over(Window.partitionBy("cohort"))  # nobody is seen before their first period
+    return counts.select("cohort", "since", "n", (F.col("n") / size).alias("share"))
+
+
 def top_k(df: DataFrame, k: int, order: list[Column], rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows in a total order, numbered from 1. Spark plans ``orderBy().limit()`` as a
     per-partition top-k followed by a merge of k rows per partition, so no full sort happens."""

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.text import PHRASE_DELIMITERS, WHITESPACE_DELIMITERS, tokens
+from tessera.functions.text import PHRASE_DELIMITERS, WHITESPACE_DELIMITERS, WORD_DELIMITERS, tokens
+from tessera.sources.sinks import stored
 
 
 def tokenize(df: DataFrame, text: str, delimiters: str = WHITESPACE_DELIMITERS, out: str = "token",
@@ -37,3 +38,19 @@ def phrase_count(df: DataFrame, text: str, delimiters: str = PHRASE_DELIMITERS,
     partial counts, so a phrase seen once in each of two files still counts 2."""
     counts = lower_token_count(df, text, delimiters, out=out)
     return counts.where(F.col(out) >= min_count)
+
+
+def term_weights(df: DataFrame, document: str, text: str, delimiters: str = WORD_DELIMITERS) -> DataFrame:
+    """``(document, word, n, n_documents, weight)``: how much each word sets its document apart.
+
+    ``weight`` is the word's occurrences times ln(documents / documents with the word), so a word found in every
+    document weighs nothing. Words are lower-cased. Documents without a word count as documents. The text is read
+    once: its words are counted per document and stored, and both numbers of documents come from these counts."""
+    words = df.select(F.col(document).alias("document"), F.explode_outer(tokens(text, delimiters)).alias("word"))
+    counts = stored(words.select("document", F.lower("word").alias("word")).groupBy("document", "word")
+                    .agg(F.count(F.lit(1)).alias("n")), "word-counts")
+    documents = counts.select("document").distinct().count()
+    counts = counts.where(F.col("word").isNotNull())
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("n_documents"))
+    weight = F.col("n") * F.log(F.lit(float(documents)) / F.col("n_documents"))
+    return counts.join(spread, "word").select(F.col("document").alias(document), "word", "n", "n_documents", weight.alias("weight"))

@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import graph, records, stats
+from tessera.operators.cooccurrence import shared_pairs
 from tessera.operators.custom import chain
-from tessera.plans.common import table, write_tsv_and_read
+from tessera.plans.common import dataset_place, table, write_tsv_and_read
 from tessera.session import run_path
+from tessera.sources.snapshots import publish
 from tessera.sources.sinks import read_back_lines, write_lines, write_table
 
 CITED_COUNTS_SQL = """
@@ -69,6 +71,15 @@ r(patent, depth) AS (
 SELECT patent, CAST(min(depth) AS INTEGER) AS depth FROM r WHERE patent <> 3000100 GROUP BY patent
 """
 
+CO_CITED_SQL = """
+WITH e AS (SELECT DISTINCT citing, cited FROM citations WHERE cited IS NOT NULL AND cited <> citing),
+n AS (SELECT cited, count(*) AS n FROM e GROUP BY cited),
+pairs AS (SELECT a.cited AS patent_a, b.cited AS patent_b, count(*) AS n_shared
+          FROM e a JOIN e b ON a.citing = b.citing AND a.cited < b.cited GROUP BY 1, 2 HAVING count(*) >= 2)
+SELECT patent_a, patent_b, n_shared, n_shared / sqrt(CAST(x.n AS DOUBLE) * y.n) AS similarity
+FROM pairs JOIN n x ON x.cited = patent_a JOIN n y ON y.cited = patent_b
+"""
+
 HOP_TARGET = 3000100
 HOP_MAX_DEPTH = 4
 
@@ -148,13 +159,15 @@ def clean_edges(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def citation_edges_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate citations into a de-duplicated edge table plus a quarantine of rejected rows, both
-    written as parquet tables in the run's folder; the edge table is returned."""
+    """Validate citations into a de-duplicated edge table plus a quarantine of rejected rows. Both replace
+    those of the run before, together; the edge table is returned."""
     accepted, rejected = clean_edges(citations(spark, data_dir))
-    base = run_path(spark, "citation_edges_load")
-    write_table(rejected, f"{base}/quarantine")
-    write_table(accepted, f"{base}/edges")
-    return spark.read.parquet(f"{base}/edges")
+
+    def write(path: str) -> None:
+        write_table(rejected, f"{path}/quarantine")
+        write_table(accepted, f"{path}/edges")
+
+    return spark.read.parquet(publish(spark, dataset_place(spark, "citation_edges_load", data_dir), write) + "/edges")
 
 
 def top_cited_patents(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
@@ -218,6 +231,16 @@ def citation_hop_distance(spark: SparkSession, data_dir: str, target: int = HOP_
     return hops.select(F.col("node").alias("patent"), F.col("depth").cast("int"))
 
 
+def co_cited_patents(spark: SparkSession, data_dir: str, min_shared: int = 2) -> DataFrame:
+    """Related patents: pairs that at least ``min_shared`` later patents cite together, with the cosine
+    similarity of the two sets of citing patents."""
+    edges = graph.simple_edges(citations(spark, data_dir), "citing", "cited")
+    pairs = shared_pairs(edges, "src", "dst", min_shared)
+    similarity = F.col("n_shared") / F.sqrt(F.col("n_a").cast("double") * F.col("n_b"))
+    return pairs.select(F.col("item_a").alias("patent_a"), F.col("item_b").alias("patent_b"), "n_shared",
+                        similarity.alias("similarity"))
+
+
 # Jobs of this module that read the named tables: (spark, data_dir) -> DataFrame.
 JOBS = (
     "chained_citation_job",
@@ -229,6 +252,7 @@ JOBS = (
     "citation_inversion",
     "citation_pagerank",
     "citation_sample",
+    "co_cited_patents",
     "distinct_citing_per_cited_approx",
     "keyed_citation_sample",
     "suspicious_citations",

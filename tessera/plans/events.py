@@ -7,15 +7,12 @@ merge can be rerun or restarted freely.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.times import SECONDS_CUTOFF, epoch_to_timestamp, hour_start
 from tessera.operators import stats
-from tessera.plans.common import table
-from tessera.session import job_path
+from tessera.plans.common import files_place, table
 from tessera.sources.snapshots import merge_snapshot
 
 EVENT_SCHEMA = "event_id BIGINT, time BIGINT"
@@ -61,10 +58,10 @@ def merge_events(rows: DataFrame) -> DataFrame:
 
 def events_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the event rows into the keyed events table (a snapshot table under the job's output
-    path) and return the table; merging the same rows again leaves its content unchanged."""
-    # One keyed table per input dataset; rerunning over the same dataset merges into the same table.
-    root = job_path(spark, "events_upsert", hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16])
-    return merge_snapshot(spark, root, event_rows(spark, data_dir), EVENT_SCHEMA, merge_events)
+    path) and return the table; merging the same rows again leaves its content unchanged. Other files under
+    the same name start a table of their own."""
+    rows = event_rows(spark, data_dir)
+    return merge_snapshot(spark, files_place(spark, "events_upsert", data_dir, rows), rows, EVENT_SCHEMA, merge_events)
 
 
 def events_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:

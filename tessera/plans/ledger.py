@@ -9,19 +9,19 @@ size-bounded filter so the purchases are never regrouped.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.fields import field, is_ascii_digits, money, split_fields, strip_white_space
+from tessera.functions.fields import (after_first, before_first, empty_as_null, field, is_ascii_digits, money, split_fields,
+                                      strip_white_space)
+from tessera.operators import stats
 from tessera.operators.bloom import (BloomFilter, bloom_build, bloom_build_by, bloom_load, bloom_probe, bloom_save,
                                      merge_grouped)
 from tessera.operators.joins import inner_join, join_sources
-from tessera.plans.common import table
-from tessera.session import job_path, run_path
-from tessera.sources.snapshots import latest_snapshot, mark_complete, next_snapshot
-from tessera.sources.sinks import key_value_line, write_lines, write_table
+from tessera.plans.common import dataset_place, files_place, table
+from tessera.session import run_path
+from tessera.sources.snapshots import latest_snapshot, mark_complete, next_snapshot, publish
+from tessera.sources.sinks import key_value_line, stored, write_lines, write_table
 from tessera.sources.text import tag_lines
 
 BLOOM_BITS = 100_000_000
@@ -131,6 +131,36 @@ SELECT n_orders, count(*) AS n_accounts FROM (SELECT account_id, count(*) AS n_o
 GROUP BY n_orders
 """
 
+ACCOUNT_PROFILE_SQL = f"""
+WITH {PURCHASES_CTE}, {REFUNDS_CTE},
+digits AS (SELECT file, line_no, source, CAST(split_part(t, ',', 1) AS BIGINT) AS account_id,
+                  CASE WHEN strpos(t, ',') > 0 THEN substr(t, strpos(t, ',') + 1) ELSE '' END AS payload
+           FROM (SELECT file, line_no, {_SOURCE} AS source, {_TRIMMED} AS t FROM record_lines)
+           WHERE regexp_full_match(split_part(t, ',', 1), '[0-9]+')),
+a AS (SELECT account_id, payload AS p FROM digits WHERE source = 'accounts'
+      QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY file DESC, line_no DESC) = 1),
+d AS (SELECT account_id, string_split(payload, ',') AS f FROM digits WHERE source = 'addresses' AND len(string_split(payload, ',')) = 3
+      QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY file DESC, line_no DESC) = 1),
+o AS (SELECT account_id, count(*) AS n, coalesce(sum(price), 0) AS total, min(order_date) AS first, max(order_date) AS last
+      FROM purchases GROUP BY account_id),
+r AS (SELECT p.account_id, coalesce(sum(r.amount), 0) AS total FROM refunds r JOIN purchases p ON r.order_id = p.order_id GROUP BY 1)
+SELECT a.account_id, nullif(trim(split_part(a.p, ',', 1)), '') AS name,
+       nullif(trim(CASE WHEN strpos(a.p, ',') > 0 THEN substr(a.p, strpos(a.p, ',') + 1) ELSE '' END), '') AS phone,
+       nullif(trim(d.f[1]), '') AS street, nullif(trim(d.f[2]), '') AS town, nullif(trim(d.f[3]), '') AS postcode,
+       coalesce(o.n, 0) AS n_orders, CAST(coalesce(o.total, 0) AS DECIMAL(22,2)) AS purchase_total,
+       CAST(coalesce(r.total, 0) AS DECIMAL(22,2)) AS refund_total, o.first AS first_order, o.last AS last_order
+FROM a LEFT JOIN d USING (account_id) LEFT JOIN o USING (account_id) LEFT JOIN r USING (account_id)
+"""
+
+COHORT_RETENTION_SQL = "WITH " + PURCHASES_CTE + """,
+seen AS (SELECT DISTINCT account_id, date_trunc('month', order_date) AS month FROM purchases WHERE order_date IS NOT NULL),
+firsts AS (SELECT account_id, min(month) AS cohort FROM seen GROUP BY account_id),
+sizes AS (SELECT cohort, count(*) AS size FROM firsts GROUP BY cohort)
+SELECT CAST(cohort AS DATE) AS cohort_month, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_since,
+       count(*) AS n_accounts, count(*) / any_value(size) AS retention
+FROM seen JOIN firsts USING (account_id) JOIN sizes USING (cohort) GROUP BY 1, 2
+"""
+
 BLOOM_WORDS_SQL = f"""
 WITH {LEDGER_KEYED_CTE},
 keys AS (SELECT DISTINCT key FROM keyed WHERE source = 'accounts'),
@@ -160,9 +190,9 @@ def source_payloads(keyed: DataFrame, source: str, payload: str) -> DataFrame:
 
 
 def _write_join_lines(df: DataFrame, name: str, cols: list[str]) -> DataFrame:
-    """Write comma-separated lines of the join and return the same rows; the result is persisted
-    so writing and returning it compute the join once."""
-    kept = df.persist()
+    """Write comma-separated lines of the join and return the same rows. Payloads hold commas too, so the
+    rows are stored as a table first; the lines and the returned rows are both read from there."""
+    kept = stored(df, name)
     write_lines(kept, run_path(df.sparkSession, name), key_value_line(cols, ","))
     return kept
 
@@ -177,8 +207,10 @@ def ledger_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ledger_join_multi_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accounts, purchases and addresses joined on account id, keeping keys in at least two sources."""
-    keyed = keyed_lines(spark, data_dir)
+    """Accounts, purchases and addresses joined on account id, keeping keys in at least two sources.
+    The lines are parsed once."""
+    keyed = stored(keyed_lines(spark, data_dir).where(F.col("source").isin("accounts", "purchases", "addresses"))
+                   .select("source", "key", "payload"), "keyed-lines")
     joined = join_sources({
         "accounts": source_payloads(keyed, "accounts", "account_payload"),
         "purchases": source_payloads(keyed, "purchases", "purchase_payload"),
@@ -209,8 +241,9 @@ def bloom_filter_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     per_file = bloom_build_by(accounts, "key", "file", BLOOM_BITS, BLOOM_HASHES)
     path = run_path(spark, "bloom_filter_merge") + "/per_file"
     named = per_file.withColumn("file", F.regexp_replace("file", "[^A-Za-z0-9._-]", "_"))
-    write_table(named.withColumn("m", F.lit(BLOOM_BITS)).withColumn("k", F.lit(BLOOM_HASHES)), path, partition_by=["file"])
-    return merge_stored_filters(spark.read.parquet(path)).words
+    filters = named.withColumn("m", F.lit(BLOOM_BITS)).withColumn("k", F.lit(BLOOM_HASHES))
+    write_table(filters, path, partition_by=["file"])
+    return merge_stored_filters(spark.read.schema(filters.schema).parquet(path)).words
 
 
 def merge_stored_filters(stored: DataFrame) -> BloomFilter:
@@ -223,15 +256,8 @@ def merge_stored_filters(stored: DataFrame) -> BloomFilter:
 
 
 def account_filter_path(spark: SparkSession, data_dir: str) -> str:
-    """Where the versions of one ledger dataset's account filter are stored.
-
-    The folder follows the dataset's files, their sizes and times, so a filter of earlier files is
-    never taken for one of the files being joined."""
-    files = ledger_lines(spark, data_dir).select(
-        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
-    state = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*files.columns))).first()
-    name = f"{data_dir.rstrip('/')} {state[0]} {state[1]}"
-    return job_path(spark, "bloom_filter_build", hashlib.sha1(name.encode()).hexdigest()[:16])
+    """Where the versions of one ledger dataset's account filter are stored."""
+    return files_place(spark, "bloom_filter_build", data_dir, ledger_lines(spark, data_dir))
 
 
 def save_account_filter(spark: SparkSession, data_dir: str) -> BloomFilter:
@@ -304,12 +330,14 @@ def purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purchases_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the typed purchases table and the quarantine of invalid purchase lines."""
+    """Replace the dataset's typed purchases table and its quarantine of invalid purchase lines."""
     table_df, quarantine = parse_purchases(spark, data_dir)
-    base = run_path(spark, "purchases_load")
-    write_table(quarantine, f"{base}/quarantine")
-    write_table(table_df, f"{base}/purchases")
-    return spark.read.parquet(f"{base}/purchases")
+
+    def write(path: str) -> None:
+        write_table(quarantine, f"{path}/quarantine")
+        write_table(table_df, f"{path}/purchases")
+
+    return spark.read.parquet(publish(spark, dataset_place(spark, "purchases_load", data_dir), write) + "/purchases")
 
 
 def account_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -355,6 +383,42 @@ def refund_totals_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.coalesce("refund_total", F.lit(0).cast("decimal(22,2)")).alias("refund_total")))
 
 
+def account_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per known account: its latest name, phone and address, with orders, spending and refunds; written
+    as a table. Every side is reduced to one row per account before the sides meet."""
+    keyed = keyed_lines(spark, data_dir).where(is_ascii_digits("key"))
+
+    def latest(source: str, kept: F.Column) -> DataFrame:
+        rows = keyed.where((F.col("source") == source) & kept).withColumn("account_id", F.col("key").try_cast("bigint"))
+        return (rows.where("account_id is not null").groupBy("account_id")
+                .agg(F.max_by("payload", F.struct("file", "line_no")).alias("payload")))
+
+    def text(column: F.Column, name: str) -> F.Column:
+        return empty_as_null(strip_white_space(column)).alias(name)
+
+    parts = split_fields("payload", ",")
+    accounts = latest("accounts", F.lit(True)).select(
+        "account_id", text(before_first("payload", ","), "name"), text(after_first("payload", ","), "phone"))
+    addresses = latest("addresses", F.size(parts) == 3).select(
+        "account_id", *(text(field(parts, i), name) for i, name in enumerate(("street", "town", "postcode"))))
+    bought = stored(purchases(spark, data_dir), "purchases")
+    orders = bought.groupBy("account_id").agg(
+        F.count(F.lit(1)).alias("n_orders"), _total("price").alias("purchase_total"),
+        F.min("order_date").alias("first_order"), F.max("order_date").alias("last_order"))
+    refunded = (refunds(spark, data_dir).join(bought.select("order_id", "account_id"), "order_id")
+                .groupBy("account_id").agg(_total("amount").alias("refund_total")))
+    profile = accounts
+    for side in (addresses, orders, refunded):
+        profile = profile.join(side, "account_id", "left")
+    none = F.lit(0).cast("decimal(22,2)")
+    path = run_path(spark, "account_profile")
+    write_table(profile.select(
+        "account_id", "name", "phone", "street", "town", "postcode", F.coalesce("n_orders", F.lit(0)).alias("n_orders"),
+        F.coalesce("purchase_total", none).alias("purchase_total"), F.coalesce("refund_total", none).alias("refund_total"),
+        "first_order", "last_order"), path)
+    return spark.read.parquet(path)
+
+
 def refunds_without_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refunds whose order id is no known purchase."""
     orders = purchases(spark, data_dir).select("order_id")
@@ -375,8 +439,19 @@ def purchases_per_account_histogram(spark: SparkSession, data_dir: str) -> DataF
     return per_account.groupBy("n_orders").agg(F.count(F.lit(1)).alias("n_accounts"))
 
 
+def purchase_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For accounts grouped by the month of their first purchase, how many buy again in each later month."""
+    bought = purchases(spark, data_dir).where(F.col("order_date").isNotNull())
+    months = bought.select("account_id", (F.year("order_date") * 12 + F.month("order_date") - 1).alias("month"))
+    found = stats.retention(months, "account_id", "month")
+    return found.select(F.make_date(F.floor(F.col("cohort") / 12).cast("int"), F.col("cohort") % 12 + 1, F.lit(1)).alias("cohort_month"),
+                        F.col("since").cast("int").alias("months_since"), F.col("n").alias("n_accounts"),
+                        F.col("share").alias("retention"))
+
+
 # Jobs of this module that read the named tables: (spark, data_dir) -> DataFrame.
 JOBS = (
+    "account_profile",
     "purchases_per_account_histogram",
     "account_purchase_totals",
     "bloom_filter_build",
@@ -387,6 +462,7 @@ JOBS = (
     "ledger_join_multi_source",
     "ledger_tagged_read",
     "monthly_purchase_totals",
+    "purchase_cohort_retention",
     "purchases_load",
     "purchases_without_account",
     "refund_totals_by_account",

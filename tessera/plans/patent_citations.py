@@ -17,7 +17,27 @@ from tessera.operators import stats
 from tessera.plans.citations import citations
 from tessera.plans.patents import RECORDS_CTE, patent_records
 from tessera.session import run_path
-from tessera.sources.sinks import write_table
+from tessera.sources.sinks import stored, write_table
+
+CITATION_MEASURES_SQL = "WITH " + RECORDS_CTE + """,
+links AS (SELECT c.citing, c.cited, a.patent IS NOT NULL AND b.patent IS NOT NULL AS linked, a.nclass AS citing_class,
+                 b.nclass AS cited_class, a.appyear AS citing_year, b.gyear AS cited_year
+          FROM citations c LEFT JOIN records a ON c.citing = a.patent LEFT JOIN records b ON c.cited = b.patent
+          WHERE c.cited IS NOT NULL),
+made AS (SELECT citing AS patent, avg(CAST(linked AS INTEGER)) AS ratiocit, avg(CASE WHEN linked THEN cited_year END) AS year
+         FROM links GROUP BY citing),
+got AS (SELECT cited AS patent, avg(citing_year) AS year FROM links WHERE linked GROUP BY cited),
+spread_made AS (SELECT patent, 1 - sum(n * n) / (sum(n) * sum(n)) AS v
+  FROM (SELECT citing AS patent, CAST(count(*) AS DOUBLE) AS n FROM links WHERE linked AND cited_class IS NOT NULL
+        GROUP BY citing, cited_class) GROUP BY patent),
+spread_got AS (SELECT patent, 1 - sum(n * n) / (sum(n) * sum(n)) AS v
+  FROM (SELECT cited AS patent, CAST(count(*) AS DOUBLE) AS n FROM links WHERE linked AND citing_class IS NOT NULL
+        GROUP BY cited, citing_class) GROUP BY patent)
+SELECT r.patent, made.ratiocit, spread_made.v AS original, spread_got.v AS general,
+       r.gyear - made.year AS bckgtlag, got.year - r.appyear AS fwdaplag
+FROM records r LEFT JOIN made ON made.patent = r.patent LEFT JOIN got ON got.patent = r.patent
+LEFT JOIN spread_made ON spread_made.patent = r.patent LEFT JOIN spread_got ON spread_got.patent = r.patent
+"""
 
 CITATION_LAG_SQL = "WITH " + RECORDS_CTE + """
 SELECT CAST(a.gyear - b.gyear AS INTEGER) AS lag_years, count(*) AS n_citations
@@ -223,6 +243,42 @@ def patent_citation_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def citation_measures(edges: DataFrame, grants: DataFrame) -> DataFrame:
+    """The standard citation measures of every grant, from its citations made and received.
+
+    ``ratiocit`` is the share of citations made that go to a grant with a record. ``original`` and ``general`` are
+    1 minus the concentration of linked citations made and received over technology classes. ``bckgtlag`` and
+    ``fwdaplag`` are the mean years back to cited and forward to citing grants. A measure without a citation to
+    use is null.
+
+    Citations are added up per grant and class of the other side. The most cited grant is joined with its own
+    record as one row that way, and its concentration comes from a few hundred classes."""
+    edges = edges.where(F.col("cited").isNotNull())
+
+    def per_class(side: str, other: str, year: str, how: str) -> DataFrame:
+        far = grants.select(F.col("patent").alias(other), F.lit(1).alias("linked"), "nclass", F.col(year).alias("year"))
+        return edges.join(far, other, how).groupBy(F.col(side).alias("patent"), "nclass").agg(
+            F.count(F.lit(1)).alias("n"), F.count("linked").alias("linked"), F.sum("year").alias("years"), F.count("year").alias("dated"))
+
+    classed = F.when(F.col("nclass").isNotNull(), F.col("n"))
+    mean_year = F.try_divide(F.sum("years"), F.sum("dated"))
+    made = per_class("citing", "cited", "gyear", "left").groupBy("patent").agg(
+        (F.sum("linked") / F.sum("n")).alias("ratiocit"), stats.diversity(classed).alias("original"), mean_year.alias("cited_year"))
+    received = per_class("cited", "citing", "appyear", "inner").groupBy("patent").agg(
+        stats.diversity(classed).alias("general"), mean_year.alias("citing_year"))
+    return (grants.select("patent", "gyear", "appyear").join(made, "patent", "left").join(received, "patent", "left")
+            .select("patent", "ratiocit", "original", "general", (F.col("gyear") - F.col("cited_year")).alias("bckgtlag"),
+                    (F.col("citing_year") - F.col("appyear")).alias("fwdaplag")))
+
+
+def patent_citation_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recompute originality, generality, citation lags and coverage of every grant, written as a table."""
+    grants = stored(patent_records(spark, data_dir).select("patent", "gyear", "appyear", "nclass"), "grants")
+    path = run_path(spark, "patent_citation_measures")
+    write_table(citation_measures(citations(spark, data_dir), grants), path)
+    return spark.read.parquet(path)
+
+
 def top_assignees_by_citations(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The ``k`` assignees whose grants are cited most, ties by the smaller assignee."""
     rec = patent_records(spark, data_dir).where(F.col("assignee").isNotNull()).select("patent", "assignee")
@@ -310,6 +366,7 @@ JOBS = (
     "citations_received_vs_reported",
     "cross_country_citation_matrix",
     "dangling_citations",
+    "patent_citation_measures",
     "patent_citation_profile",
     "top_assignees_by_citations",
 )

@@ -20,8 +20,9 @@ from tessera.operators import stats
 from tessera.operators.custom import reduce_groups
 from tessera.operators.records import field_class
 from tessera.operators.sketches import approx_quantiles_by
-from tessera.plans.common import table, write_tsv_and_read
+from tessera.plans.common import dataset_place, table, write_tsv_and_read
 from tessera.session import run_path
+from tessera.sources.snapshots import publish
 from tessera.sources.sinks import read_back_lines, write_named_outputs, write_partitioned, write_table
 
 HEADER_FIELD0 = '"PATENT"'
@@ -254,12 +255,14 @@ def patent_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def patent_records_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the grant lines into the typed grant table and a quarantine of invalid lines
-    (file, line_no, value, reason), both written as parquet in the run's folder; the grants are returned."""
+    (file, line_no, value, reason). Both replace those of the run before, together; the grants are returned."""
     records, quarantine = parse_records(grant_lines(spark, data_dir))
-    base = run_path(spark, "patent_records_load")
-    write_table(quarantine, f"{base}/quarantine")
-    write_table(records, f"{base}/grants")
-    return spark.read.parquet(f"{base}/grants")
+
+    def write(path: str) -> None:
+        write_table(quarantine, f"{path}/quarantine")
+        write_table(records, f"{path}/grants")
+
+    return spark.read.parquet(publish(spark, dataset_place(spark, "patent_records_load", data_dir), write) + "/grants")
 
 
 # ---------------------------------------------------------------------------------------------
@@ -303,7 +306,7 @@ def average_claims_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     written as ``country<TAB>mean`` lines and read back."""
     means = stats.average_by(_claims_pairs(spark, data_dir, 4, "country"), "country", "claims", "mean_claims")
     return write_tsv_and_read(means, "average_claims_by_country", ["country", "mean_claims"], ["string", "double"],
-                              line=F.concat_ws("\t", F.coalesce(F.col("country"), F.lit("")),
+                              free_key=True, line=F.concat_ws("\t", F.coalesce(F.col("country"), F.lit("")),
                                                F.col("mean_claims").cast("string")))
 
 
@@ -322,8 +325,9 @@ def average_claims_by_country_partials(spark: SparkSession, data_dir: str) -> Da
                 .agg(F.sum("claims").alias("sum"), F.count(F.lit(1)).alias("n")))
     path = run_path(spark, "average_claims_by_country_partials") + "/partials"
     batch_id = F.regexp_replace(F.col("batch"), "[^A-Za-z0-9._-]", "_")
-    write_table(partials.withColumn("batch", batch_id), path, partition_by=["batch"])
-    stored = spark.read.parquet(path)
+    partials = partials.withColumn("batch", batch_id)
+    write_table(partials, path, partition_by=["batch"])
+    stored = spark.read.schema(partials.schema).parquet(path)
     merged = stats.merge_averages(stored.select("country", "sum", "n"), key="country")
     return merged.select("country", F.col("sum").alias("claims_sum"), F.col("n").alias("n_lines"),
                          F.col("mean").alias("mean_claims"))
@@ -376,12 +380,12 @@ def claims_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def patents_by_country_folders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Route every grant line unchanged into ``country=CODE`` folders (a map-only write), then read
-    the folders back as ``(country_code, value)``; the empty code reads back as null."""
+    """Route every grant line unchanged into ``country=CODE`` folders (a map-only write), which replace those of
+    the run before, then read them back as ``(country_code, value)``; the empty code reads back as null."""
     lines = with_fields(grant_lines(spark, data_dir))
     coded = lines.select("value", F.coalesce(unquote_pair(f(4)), F.lit("")).alias("country"))
-    path = run_path(spark, "patents_by_country_folders")
-    write_partitioned(coded, path, "country")
+    path = publish(spark, dataset_place(spark, "patents_by_country_folders", data_dir),
+                   lambda version: write_partitioned(coded, version, "country"))
     back = read_back_lines(spark, path, ["country"])
     return back.select(F.col("country").alias("country_code"), "value")
 

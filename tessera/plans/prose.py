@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 from tessera.functions.text import PHRASE_DELIMITERS, WHITESPACE_DELIMITERS
 from tessera.operators.custom import RecordFunction, map_records
 from tessera.operators.text import phrase_count as count_phrases
+from tessera.operators.text import term_weights
 from tessera.operators.text import word_count as count_words
 from tessera.plans.common import table, write_tsv_and_read
 from tessera.session import run_path
@@ -46,6 +47,11 @@ def phrase_count(spark: SparkSession, data_dir: str, min_count: int = 2) -> Data
     return count_phrases(prose_lines(spark, data_dir), "value", PHRASE_DELIMITERS, min_count)
 
 
+def speech_term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which words set each speech apart: the TF-IDF weight of every word in every prose file."""
+    return term_weights(prose_lines(spark, data_dir), "file", "value").withColumnRenamed("n_documents", "n_files")
+
+
 class WhitespaceTokens(RecordFunction):
     """Example record function: emits ``(file, line_no, position, token)`` for each token of a line.
     Its per-task setup compiles the token pattern once; teardown releases it."""
@@ -86,6 +92,7 @@ def compact_prose_files(spark: SparkSession, data_dir: str, num_files: int = COM
 JOBS = (
     "compact_prose_files",
     "phrase_count",
+    "speech_term_weights",
     "user_mapped_tokens",
     "word_count",
 )

@@ -35,9 +35,8 @@ def route_edges_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     edges = route_edges(spark, data_dir)
     placed = positions(edges, [F.col("departure").asc_nulls_first(), F.col("arrival").asc_nulls_first()])
     path = run_path(spark, "route_edges_sorted")
-    # The positioned rows come out of a range-partitioned sort: partition i holds the positions before
-    # partition i + 1, in order, so the files are written in order without a second sort.
-    write_table(placed.select("position", "departure", "arrival"), path)
+    # Numbering reads stored files, which Spark packs into tasks by size, so the order is made anew on writing.
+    write_table(placed.select("position", "departure", "arrival").orderBy("position"), path)
     return spark.read.parquet(path)
 
 

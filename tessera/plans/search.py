@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.functions.text import QUERY_DELIMITERS
+from tessera.functions.text import QUERY_DELIMITERS, tokens
 from tessera.functions.times import hour_start, parse_compact_utc, utc_date
 from tessera.operators import graph, stats
 from tessera.operators.custom import map_column
+from tessera.operators.sequences import next_steps
 from tessera.operators.sketches import approx_distinct_by, misra_gries
 from tessera.operators.text import tokenize
 from tessera.plans.common import table, write_tsv_and_read
@@ -46,6 +47,15 @@ gaps AS (SELECT "user", ts - lag(ts) OVER (PARTITION BY "user" ORDER BY ts) AS g
 SELECT "user", count(*) FILTER (gap IS NULL OR gap >= INTERVAL 30 MINUTE) AS n_sessions FROM gaps GROUP BY "user"
 """
 
+NEXT_QUERIES_SQL = f"""
+WITH rows AS (SELECT DISTINCT "user", {_TS} AS ts,
+                array_to_string(regexp_extract_all(lower(query), '[^ \\t\\n\\r\\f\\v]+'), ' ') AS text FROM search_log),
+steps AS (SELECT "user", text AS query, ts, lead(text) OVER w AS next_query, lead(ts) OVER w AS next_ts
+          FROM rows WHERE ts IS NOT NULL AND text <> '' WINDOW w AS (PARTITION BY "user" ORDER BY ts, text COLLATE "binary"))
+SELECT query, next_query, count(*) AS n_steps, count(DISTINCT "user") AS n_users
+FROM steps WHERE next_ts - ts < INTERVAL 30 MINUTE AND next_query <> query GROUP BY query, next_query
+"""
+
 SESSION_PAUSE_SECONDS = 30 * 60
 SEARCH_PREVIEW_SIZE = 4
 
@@ -107,6 +117,18 @@ def search_sessions_per_user(spark: SparkSession, data_dir: str, pause: int = SE
     return starts.groupBy("user").agg(F.count_if("starts").alias("n_sessions"))
 
 
+def next_search_queries(spark: SparkSession, data_dir: str, pause: int = SESSION_PAUSE_SECONDS) -> DataFrame:
+    """What users search for next: how often one query directly follows another within ``pause`` seconds,
+    and how many users did so. Queries are compared by their lower-cased terms; repeating a query is no step."""
+    log = search_log(spark, data_dir).select(
+        "user", parse_compact_utc("time").cast("bigint").alias("t"),
+        F.array_join(tokens(F.lower("query"), QUERY_DELIMITERS), " ").alias("query"))
+    steps = next_steps(log.where("t is not null and query != ''"), "user", "t", "query", pause).where("query != next_query")
+    # First per user, so that neither a frequent step nor a very active user meets one task as single rows.
+    per_user = steps.groupBy("query", "next_query", "user").agg(F.count(F.lit(1)).alias("n"))
+    return per_user.groupBy("query", "next_query").agg(F.sum("n").alias("n_steps"), F.count(F.lit(1)).alias("n_users"))
+
+
 def search_terms(log: DataFrame) -> DataFrame:
     """One row per term occurrence: lower-cased (full Unicode rules) runs of non-white-space."""
     lowered = log.select("user", F.lower(F.col("query")).alias("q"))
@@ -162,6 +184,7 @@ def upper_case_queries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Jobs of this module that read the named tables: (spark, data_dir) -> DataFrame.
 JOBS = (
+    "next_search_queries",
     "distinct_users_per_day_approx",
     "search_log_load",
     "search_log_preview",

@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.session import fresh_path
+
 
 def _as_text(c: str | Column) -> Column:
     col = F.col(c) if isinstance(c, str) else c
@@ -52,9 +54,12 @@ def write_key_value(df: DataFrame, path: str, cols: list[str], sep: str = "\t",
 
 
 def read_back_lines(spark: SparkSession, path: str, partition_cols: list[str] | None = None) -> DataFrame:
-    """Read text lines written by these writers, with partition folders as string columns."""
+    """Read text lines written by these writers, with partition folders as string columns. A write of no
+    rows leaves no such folders and reads back as no rows."""
     fields = [T.StructField("value", T.StringType())]
     fields += [T.StructField(c, T.StringType()) for c in (partition_cols or [])]
+    if partition_cols and not set(partition_cols) <= set(spark.read.text(path).columns):
+        return spark.createDataFrame([], T.StructType(fields))
     return spark.read.schema(T.StructType(fields)).option("lineSep", "\n").text(path)
 
 
@@ -101,6 +106,14 @@ def compact_lines(lines: DataFrame, dst: str, num_files: int = 1, value_col: str
             spark.conf.set(k, v)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table into the shared work folder and read it back, so that it is computed
+    once however often it is read, and a lost executor costs none of the steps before."""
+    path = fresh_path(df.sparkSession, name)
+    write_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "errorifexists") -> None:
     """Write a parquet table."""
     writer = df.write.mode(mode)

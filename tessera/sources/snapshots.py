@@ -55,6 +55,16 @@ def mark_complete(spark: SparkSession, path: str) -> None:
     marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(marker, False).close()
 
 
+def publish(spark: SparkSession, root: str, write: Callable[[str], None]) -> str:
+    """Replace what stands at ``root``: ``write(path)`` fills a new version, which becomes the current one when
+    it returns. Until then, and for good if the run stops, ``latest_snapshot`` finds the version before."""
+    target = next_snapshot(spark, root)
+    write(target)
+    if latest_snapshot(spark, root) != target:  # a version of one part has been marked by Spark's own writer
+        mark_complete(spark, target)
+    return target
+
+
 def read_snapshot(spark: SparkSession, root: str, schema: str) -> DataFrame:
     latest = latest_snapshot(spark, root)
     if latest is None:

@@ -33,8 +33,9 @@ def read_key_value(spark: SparkSession, paths: str | list[str], sep: str = "\t")
 
 def read_delimited(spark: SparkSession, path: str | list[str], columns: list[str], sep: str = "\t") -> DataFrame:
     """Load delimited text into named, untyped fields. Quotes are data, absent fields are null, present
-    but empty ones are empty strings; fields beyond ``columns`` and empty lines are left out."""
-    lines = spark.read.text(path).where(F.col("value") != "")
+    but empty ones are empty strings; fields beyond ``columns`` and empty lines are left out. Only a line
+    feed ends a row: a carriage return is data."""
+    lines = spark.read.option("lineSep", "\n").text(path).where(F.col("value") != "")
     fields = lines.select(F.split("value", re.escape(sep), -1).alias("fields"))
     return fields.select(*(F.get("fields", F.lit(i)).alias(c) for i, c in enumerate(columns)))
 

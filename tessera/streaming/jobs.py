@@ -105,9 +105,16 @@ def citation_counts_stream(stream: DataFrame, sink: str, checkpoint: str) -> Dat
 
 
 def events_dedup_stream(stream: DataFrame, sink: str, checkpoint: str) -> DataFrame:
-    """One row per event id over a stream of event rows, with the largest non-null time seen."""
-    merged = stream.groupBy("event_id").agg(F.max("time").alias("time"))
-    run_available(merged, sink, checkpoint)
+    """One row per event id over a stream of event rows, with the largest non-null time seen.
+
+    An id is emitted when it is new and again only when its time rises. The state keeps, beside the largest
+    time, the start of the batch that first brought it; rows whose largest time came with an earlier batch are
+    dropped. A batch that is replayed after a stop has the same start, so it emits the same rows."""
+    batch = F.unix_millis(F.current_timestamp())
+    timed = stream.select("event_id", "time", (-batch).alias("since"))
+    merged = timed.groupBy("event_id").agg(F.max(F.struct("time", "since")).alias("latest"))
+    risen = merged.where(F.col("latest.since") == -batch).select("event_id", "latest.time")
+    run_available(risen, sink, checkpoint)
     return latest_by_key(stream.sparkSession, sink, ["event_id"], ["time"], "event_id BIGINT, time BIGINT")
 
 

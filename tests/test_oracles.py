@@ -18,6 +18,10 @@ CASES = {
     "suspicious_citations": (citations.suspicious_citations, citations.CITATION_ISSUES_SQL),
     "distinct_citing_per_cited": (citations.distinct_citing_per_cited_approx, citations.DISTINCT_CITING_SQL),
     "citation_hop_distance": (citations.citation_hop_distance, citations.HOP_DISTANCE_SQL),
+    "patent_citation_measures": (patent_citations.patent_citation_measures, patent_citations.CITATION_MEASURES_SQL),
+    "co_cited_patents": (citations.co_cited_patents, citations.CO_CITED_SQL),
+    "next_search_queries": (search.next_search_queries, search.NEXT_QUERIES_SQL),
+    "purchase_cohort_retention": (ledger.purchase_cohort_retention, ledger.COHORT_RETENTION_SQL),
     "patent_citation_profile": (patent_citations.patent_citation_profile, patent_citations.PROFILE_SQL),
     "top_assignees_by_citations": (patent_citations.top_assignees_by_citations, patent_citations.TOP_ASSIGNEES_SQL),
     "category_citation_flows": (patent_citations.category_citation_flows, patent_citations.CATEGORY_FLOWS_SQL),
@@ -50,6 +54,7 @@ CASES = {
     "bloom_filter_merge": (ledger.bloom_filter_merge, ledger.BLOOM_WORDS_SQL),
     "bloom_filtered_ledger_join": (ledger.bloom_filtered_ledger_join, ledger.LEDGER_JOIN_SQL),
     "purchases_load": (ledger.purchases_load, ledger.PURCHASES_SQL),
+    "account_profile": (ledger.account_profile, ledger.ACCOUNT_PROFILE_SQL),
     "account_purchase_totals": (ledger.account_purchase_totals, ledger.ACCOUNT_TOTALS_SQL),
     "purchases_without_account": (ledger.purchases_without_account, ledger.PURCHASES_WITHOUT_ACCOUNT_SQL),
     "refund_totals_by_account": (ledger.refund_totals_by_account, ledger.REFUND_TOTALS_SQL),

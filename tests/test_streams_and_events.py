@@ -43,6 +43,23 @@ def test_event_dedup_stream_keeps_largest_time(spark):
     assert sorted(map(tuple, got)) == [(1, 300), (2, None), (3, 7)]
 
 
+def test_event_is_emitted_again_only_when_its_time_rises(spark):
+    run = tempfile.mkdtemp(prefix="tessera-stream-")
+    landing, sink = f"{run}/landing", f"{run}/sink"
+    batches = [[(1, 10), (2, None), (3, 7)], [(1, 5), (1, 10), (2, None), (4, 1)], [(1, 11), (2, 3), (3, 6)]]
+    emitted = [[(1, 10), (2, None), (3, 7)], [(4, 1)], [(1, 11), (2, 3)]]
+    seen = 0
+    for i, rows in enumerate(batches):  # each run starts again from the saved progress
+        _land(spark, landing, "event_rows", rows, str(i))
+        result = jobs.events_dedup_stream(_stream(spark, landing, "event_rows"), sink, f"{run}/ckpt")
+        out = jobs._sink_or_empty(spark, sink, "event_id BIGINT, time BIGINT").collect()
+        new = [tuple(r)[:2] for r in out if r["batch_id"] >= seen]
+        seen = 1 + max(r["batch_id"] for r in out)
+        assert sorted(new) == emitted[i]
+        assert result.count() == result.select("event_id").distinct().count()
+    assert sorted(map(tuple, result.collect())) == [(1, 11), (2, 3), (3, 7), (4, 1)]
+
+
 def test_hourly_user_counts_take_late_rows(spark):
     run = tempfile.mkdtemp(prefix="tessera-stream-")
     landing = f"{run}/landing"
