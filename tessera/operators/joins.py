@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from functools import reduce
-from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def inner_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
@@ -15,7 +15,7 @@ def inner_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     return left.join(right, key, "inner")
 
 
-def join_sources(sources: dict[str, DataFrame], key: str, min_sources: int = 2, split: int = 100_000) -> DataFrame:
+def join_sources(sources: dict[str, DataFrame], key: str, min_sources: int = 2, split: int = 10_000) -> DataFrame:
     """Keep keys found in at least ``min_sources`` of the sources.
 
     ``sources`` maps a name to a frame of ``(key, payload columns...)``. For a kept key every
@@ -24,35 +24,26 @@ def join_sources(sources: dict[str, DataFrame], key: str, min_sources: int = 2,
 
     A small aggregation records, per key, which sources hold it (a bitmask) and how often. A key with more
     than ``split`` rows in a source is cut into slices of about that size: the rows of its largest source are
-    dealt out over the slices, those of the others stand in every slice, and so each combination is made once,
-    by one of many tasks. Then every pattern of present sources is an inner join of those sources restricted to
-    keys with exactly that pattern, and the patterns are unioned. The sources are read several times, so store
-    them first where computing them is dear; a row's slice follows from its place in its source."""
+    dealt out over the slices, those of the others stand in every slice. All sources then meet in one grouping
+    by key and slice, where each combination is made once, and a hot key is shared by many tasks. A row's slice
+    follows from its place in its source, so a source must give its rows in the same order when read again."""
     names = list(sources)
     bit = {n: 1 << i for i, n in enumerate(names)}
-    counts = reduce(lambda a, b: a.unionByName(b),
-                    [df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).withColumn("_m", F.lit(bit[n])) for n, df in sources.items()])
-    keys = counts.groupBy(key).agg(F.bit_or("_m").alias("_mask"), F.max_by("_m", F.struct("_n", "_m")).alias("_largest"),
+    kinds = {n: T.StructType([f for f in df.schema.fields if f.name != key]) for n, df in sources.items()}
+    rows = reduce(lambda a, b: a.unionByName(b), [
+        df.select(key, F.lit(bit[n]).alias("_source"), *[
+            (F.struct(*kinds[m].names) if m == n else F.lit(None).cast(kinds[m])).alias(f"_{m}") for m in names])
+        for n, df in sources.items()])
+    counts = rows.groupBy(key, "_source").agg(F.count(F.lit(1)).alias("_n"))
+    keys = counts.groupBy(key).agg(F.bit_or("_source").alias("_mask"), F.max_by("_source", F.struct("_n", "_source")).alias("_largest"),
                                    F.ceil(F.max("_n") / split).cast("int").alias("_slices"))
-    kept = keys.where(F.bit_count("_mask") >= min_sources)
-
-    def sliced(name: str) -> DataFrame:
-        rows = sources[name].withColumn("_row", F.monotonically_increasing_id()).join(kept, key)
-        own = F.array(F.pmod(F.xxhash64("_row"), F.col("_slices")).cast("int"))
-        slices = F.when(F.col("_largest") == bit[name], own).otherwise(F.sequence(F.lit(0), F.col("_slices") - 1))
-        return rows.withColumn("_slice", F.explode(slices)).drop("_row", "_largest", "_slices")
-
-    tagged = {n: sliced(n) for n in names}
-    payload = {n: [f for f in df.schema.fields if f.name != key] for n, df in sources.items()}
-    out_cols = [key] + [f.name for n in names for f in payload[n]]
-    parts = []
-    for size in range(max(min_sources, 1), len(names) + 1):
-        for combo in combinations(names, size):
-            mask = sum(bit[n] for n in combo)
-            sides = [tagged[n].where(F.col("_mask") == mask).drop("_mask") for n in combo]
-            joined = reduce(lambda a, b: a.join(b, [key, "_slice"], "inner"), sides)
-            for n in names:
-                if n not in combo:
-                    joined = joined.withColumns({f.name: F.lit(None).cast(f.dataType) for f in payload[n]})
-            parts.append(joined.select(*out_cols))
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    placed = rows.withColumn("_row", F.monotonically_increasing_id()).join(keys.where(F.bit_count("_mask") >= min_sources), key)
+    own = F.array(F.pmod(F.xxhash64("_row"), F.col("_slices")).cast("int"))
+    slices = F.when(F.col("_largest") == F.col("_source"), own).otherwise(F.sequence(F.lit(0), F.col("_slices") - 1))
+    met = (placed.withColumn("_slice", F.explode(slices)).groupBy(key, "_slice", "_mask")
+           .agg(*[F.collect_list(f"_{n}").alias(f"_{n}") for n in names]))
+    for n in names:  # the largest source may have dealt no row to a slice
+        met = met.where((F.col("_mask").bitwiseAND(bit[n]) == 0) | (F.size(f"_{n}") > 0))
+    for n in names:
+        met = met.withColumn(f"_{n}", F.explode_outer(f"_{n}"))
+    return met.select(key, *[F.col(f"_{n}.{c}") for n in names for c in kinds[n].names])
