@@ -69,6 +69,7 @@ class _Rounds:
         self.base = checkpoint_dir(spark).rstrip("/") + "/tessera-rounds/" + uuid.uuid4().hex
         self.round = 0
         self.paths: list[str] = []
+        self.names: list[str] = []
 
     def keep(self, df: DataFrame, metric=None):
         """Write one round; with ``metric`` (a named aggregate column) also return its value,
@@ -95,6 +96,21 @@ class _Rounds:
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
+    def bucketed(self, df: DataFrame, key: str) -> DataFrame:
+        """Write a table every round joins on ``key`` in buckets of that key, so that a join moves only the
+        other side. :meth:`forget` takes the table's name out of the catalog again."""
+        name = f"tessera_rounds_{uuid.uuid4().hex}"
+        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        (df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+         .option("path", f"{self.base}/{name}").format("parquet").saveAsTable(name))
+        self.names.append(name)
+        return self.spark.table(name)
+
+    def forget(self) -> None:
+        """Drop this run's catalog entries. Their files stay with the other tables of the run."""
+        while self.names:
+            self.spark.sql(f"DROP TABLE {self.names.pop()}")
+
     def _delete(self, path: str) -> None:
         jvm = self.spark.sparkContext._jvm
         hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -115,7 +131,7 @@ def pagerank(edges: DataFrame, src: str, dst: str, damping: float = 0.85, tol: f
     e = simple_edges(edges, src, dst)
     out_deg = e.groupBy("src").agg(F.count(F.lit(1)).alias("out_deg"))
     rounds = _Rounds(edges.sparkSession)
-    weighted = rounds.table(e.join(out_deg, "src").select("src", "dst", (F.lit(1.0) / F.col("out_deg")).alias("w")))
+    weighted = rounds.bucketed(e.join(out_deg, "src").select("src", "dst", (F.lit(1.0) / F.col("out_deg")).alias("w")), "src")
     nodes = rounds.table(graph_nodes(edges, src, dst))
     x = rounds.keep(nodes.select("node", F.lit(1.0).alias("x")))
 
@@ -146,6 +162,7 @@ def pagerank(edges: DataFrame, src: str, dst: str, damping: float = 0.85, tol: f
             break
     else:
         raise RuntimeError(f"ranks still changed after {max_iter} steps")
+    rounds.forget()
     total = x.agg(F.sum("x").alias("t")).first()["t"]
     return x.select("node", (F.col("x") / F.lit(total)).alias("rank"))
 
@@ -160,7 +177,7 @@ def component_labels(edges: DataFrame, src: str, dst: str, max_iter: int = 500)
     ``max_iter`` rounds, the job fails rather than return unfinished labels."""
     rounds = _Rounds(edges.sparkSession, keep_last=3)
     e = simple_edges(edges, src, dst)
-    both = rounds.table(e.unionByName(reverse_edges(e, "src", "dst")).distinct())
+    both = rounds.bucketed(e.unionByName(reverse_edges(e, "src", "dst")).distinct(), "src")
     # Start from the smallest of each node and its neighbours.
     labels = rounds.keep(both.groupBy("src").agg(F.min("dst").alias("m"))
                          .select(F.col("src").alias("node"), F.least("src", "m").alias("label")))
@@ -175,6 +192,7 @@ def component_labels(edges: DataFrame, src: str, dst: str, max_iter: int = 500)
         jumped, changed = rounds.keep(jumped, F.sum(F.when(F.col("label") != F.col("old"), 1).otherwise(0)))
         labels = jumped.select("node", F.col("label"))
         if not changed:
+            rounds.forget()
             return labels.withColumnRenamed("label", "component")
     raise RuntimeError(f"labels still changed after {max_iter} rounds")
 

@@ -20,6 +20,17 @@ def graph_dir(spark):
     return make_tables(spark, {"citations": EDGES})
 
 
+def test_rounds_do_not_move_the_edges(spark):
+    from tessera.operators.graph import _Rounds
+    rounds = _Rounds(spark)
+    edges = rounds.bucketed(spark.range(1000).selectExpr("id % 50 AS src", "id AS dst"), "src")
+    ranks = rounds.keep(spark.range(50).selectExpr("id AS src", "1.0 AS x"))
+    plan = edges.hint("merge").join(ranks, "src")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Join" in plan
+    rounds.forget()
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("tessera_rounds")]
+
+
 def _simple(edges):
     return sorted({(a, b) for a, b in edges if b is not None and a != b})
 
