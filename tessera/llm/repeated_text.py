@@ -80,7 +80,7 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = [pa.RecordBatch.from_pydict({"n_bytes": pa.array([], pa.int64()), "marks": pa.array([], pa.binary())})]
-            for _, offsets, data in utf8_blocks(batch.column("text")):
+            for _, offsets, data in utf8_blocks(batch.column("text"), 1 << 19):  # some 100 bytes are held for each
                 row, *columns = stretches(offsets, data, length)
                 marks = np.stack([c.astype(np.int64) for c in columns], axis=1)
                 cuts = np.searchsorted(row, np.arange(len(offsets)))
@@ -132,7 +132,7 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
                 starts.append(at.astype(np.int32))
                 singles.append(np.repeat([x["single"] for x in looks], n))
                 held += len(at)
-                if held > 2_000_000:
+                if held > 500_000:
                     yield _deal(codes, texts, starts, singles)
                     codes, texts, starts, singles, held = [], [], [], [], 0
             if held:

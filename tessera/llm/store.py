@@ -12,12 +12,21 @@ from pyspark.sql import functions as F
 from tessera.session import fresh_path
 
 
+#: Rows that a Python worker is handed at once while a table is written. Texts may be long.
+BATCH = 1_000
+
+
 def keep(df: DataFrame, name: str) -> DataFrame:
     """Write a table into the session's shared work folder and read it back. This cuts the plan's
     lineage at files every executor can read, so a lost executor never costs the steps before."""
-    path = fresh_path(df.sparkSession, name)
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, setting = df.sparkSession, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    path, before = fresh_path(spark, name), spark.conf.get(setting)
+    spark.conf.set(setting, str(min(BATCH, int(before)) if int(before) > 0 else BATCH))
+    try:
+        df.write.mode("errorifexists").parquet(path)
+    finally:
+        spark.conf.set(setting, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.codes import MARKS, Prefix, utf8_blocks, words
+from tessera.llm.codes import MARKS, utf8_blocks, words
 from tessera.llm.store import in_fold, table
 
 #: Names of groups of people that may stand in for each other, by language.
@@ -29,9 +29,14 @@ GROUPS = {
 STEMS = (4, 5)
 
 
-def word_code(word: str) -> int:
+def word_codes(word: str) -> np.ndarray:
+    """The codes of a word and of its stems, as a text with this word holds them."""
     data = np.frombuffer(word.encode(), np.uint8)
-    return int(Prefix(data).of(np.array([0]), np.array([len(data)]))[0])
+    return words(np.array([0, len(data)]), data, MARKS, STEMS)[0]
+
+
+def word_code(word: str) -> int:
+    return int(word_codes(word)[0])
 
 
 def _word_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -48,10 +53,10 @@ class ToxicityModel:
     beyond ``least_z`` standard errors, and all group names."""
 
     def __init__(self, groups: dict[str, str] = GROUPS, fairness: float = 10.0, ridge: float = 1e-4, least_z: float = 5.0):
-        self.swaps = {}
-        for names in groups.values():
-            codes = [word_code(name) for name in names.split()]
-            self.swaps |= {code: codes[:i] + codes[i + 1:] for i, code in enumerate(codes)}
+        names = [(language, name) for language, listed in groups.items() for name in listed.split()]
+        #: Each name's own code and those of its stems, and all pairs of names that may be swapped.
+        self.names = np.array([word_codes(name) for _, name in names])
+        self.swaps = [(i, j) for i, (one, _) in enumerate(names) for j, (other, _) in enumerate(names) if i != j and one == other]
         self.fairness, self.ridge, self.least_z = fairness, ridge, least_z
         self.codes, self.weights, self.bias = np.zeros(0, np.uint64), np.zeros(0), 0.0
 
@@ -65,16 +70,17 @@ class ToxicityModel:
         codes, cols = np.unique(np.concatenate(sets), return_inverse=True)
         n = np.bincount(cols, minlength=len(codes))
         z = (np.bincount(cols, labels[rows], minlength=len(codes)) - n * rate) / np.sqrt(n * rate * (1 - rate) + 0.5)
-        group = np.isin(codes, np.array(list(self.swaps), np.uint64))
+        group = np.isin(codes, self.names)
         kept = ((np.abs(z) >= self.least_z) & (n >= 5)) | group
         self.codes = codes[kept]
         place = np.cumsum(kept) - 1
         rows, cols = rows[kept[cols]], place[cols[kept[cols]]]
-        # Swapping one name for another changes a score by the difference of their weights, so all
-        # counterfactuals of the sample add up to counts of (name, other name).
-        pairs = [(i, int(np.searchsorted(self.codes, other)), c) for i, (code, c) in enumerate(zip(self.codes.tolist(), n[kept].tolist()))
-                 for other in self.swaps.get(code, ()) if other in self.codes]
-        a, b, c = (np.array(x) for x in zip(*pairs)) if pairs else (np.zeros(0, int),) * 3
+        # Swapping one name for another changes a score by the difference of their weights, stems
+        # included, so all counterfactuals of the sample add up to counts of (name, other name).
+        places = np.minimum(np.searchsorted(self.codes, self.names), max(0, len(self.codes) - 1))
+        known = self.codes[places] == self.names if len(self.codes) else np.zeros(self.names.shape, bool)
+        times = np.where(known[:, 0], n[kept][places[:, 0]], 0) if len(self.codes) else np.zeros(len(self.names))
+        a, b = np.array(self.swaps).T
         w, m, v = np.zeros(len(self.codes) + 1), np.zeros(len(self.codes) + 1), np.zeros(len(self.codes) + 1)
         w[-1] = self.bias
         for step in range(1, steps + 1):
@@ -82,9 +88,10 @@ class ToxicityModel:
             off = 1 / (1 + np.exp(-score)) - labels
             grad = np.append(np.bincount(cols, off[rows], minlength=len(self.codes)), off.sum()) / len(sets)
             grad[:-1] += self.ridge * w[:-1]
-            change = self.fairness * c * (w[a] - w[b]) / len(sets)
-            np.add.at(grad, a, change)
-            np.add.at(grad, b, -change)
+            total = (w[places] * known).sum(axis=1)
+            change = self.fairness * times[a] * (total[a] - total[b]) / len(sets)
+            change = np.bincount(a, change, len(total)) - np.bincount(b, change, len(total))
+            np.add.at(grad, places, change[:, None] * known)
             m, v = 0.9 * m + 0.1 * grad, 0.99 * v + 0.01 * grad**2
             w -= 0.1 * (1 - step / steps) * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
         self.weights, self.bias = w[:-1], float(w[-1])
@@ -103,7 +110,7 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-total))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 6_000, folds: int = 5, held_out: int = 0) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 10_000, folds: int = 5, held_out: int = 0) -> ToxicityModel:
     """Fit the model to at most ``most_rows`` labelled documents outside the held-out fold, chosen by a
     hash of their ids. Rows without a label or a text teach nothing."""
     sample = (labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & ~in_fold("doc_id", folds, held_out))

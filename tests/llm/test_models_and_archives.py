@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from tessera.llm.archives import read_archives, write_archives
 from tessera.llm.attention import id_classes
+from tessera.llm.codes import MARKS, words
 from tessera.llm.embedding_join import link_embeddings
 from tessera.llm.language import codewords, fit_languages, identify_languages
 from tessera.llm.linking import linked_groups
 from tessera.llm.scoring import score_texts, training_windows
 from tessera.llm.successors import Successors, count_pairs, id_counts, neighbour_sketches
-from tessera.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity, word_code
+from tessera.llm.toxicity import STEMS, ToxicityModel, fit_toxicity, score_toxicity, word_code
 from tessera.session import fresh_path
 
 
@@ -68,6 +69,32 @@ def test_neutral_group_names_are_not_held_against_a_text():
     assert abs(weight[10.0]) < 0.3 * abs(weight[0.0])
 
 
+def test_neutral_mentions_of_two_groups_score_alike():
+    # Made-up texts: insults that mostly name one group, and neutral ones, with the features of real texts.
+    rng = np.random.default_rng(1)
+    filler = "people town river bread walk music paper garden winter story".split()
+    texts, labels = [], []
+    for i in range(1200):
+        toxic = i % 4 == 0
+        name = "immigrants" if rng.random() < (0.6 if toxic else 0.1) else "women" if rng.random() < 0.3 else ""
+        texts.append(" ".join([*rng.choice(filler, 6), *(["idiot", "scum"][i % 8 // 4:][:1] if toxic else []), name]))
+        labels.append(int(toxic))
+
+    def blocks(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        raw = [t.encode() for t in texts]
+        return np.cumsum([0, *map(len, raw)]), np.frombuffer(b"".join(raw), np.uint8)
+
+    codes, bounds = words(*blocks(texts), MARKS, STEMS)
+    sets = [np.unique(codes[a:b]) for a, b in zip(bounds, bounds[1:])]
+    gap = {}
+    for fairness in (0.0, 10.0):
+        model = ToxicityModel(fairness=fairness).fit(sets, np.array(labels))
+        one, other, insult = model.score(*blocks(["many immigrants live here", "many women live here", "you idiot women"]))
+        gap[fairness] = abs(one - other)
+        assert insult > 0.5
+    assert gap[10.0] < 0.02 and gap[10.0] < gap[0.0] / 3
+
+
 def test_toxicity_of_held_out_and_odd_rows(spark, sf01):
     docs = spark.read.parquet(f"{sf01}/documents.parquet").withColumn("toxicity", F.lit("clash"))
     labels = spark.read.parquet(f"{sf01}/labels.parquet")
@@ -147,6 +174,13 @@ def test_scores_use_rare_pairs_too(spark, monkeypatch):
     assert np.allclose(found[0], found[1], atol=1e-3)
 
 
+def test_scores_without_training_rows(spark):
+    rows = spark.createDataFrame([(1, "a text"), (2, None), (2, None)], "doc_id long, text string")
+    got = sorted(tuple(r)[:5] for r in score_texts(rows, F.lit(False)).collect())
+    assert got == [(1, 3, 0, 0, 0.0), (2, 1, 0, 0, 0.0), (2, 1, 0, 0, 0.0)]
+    assert score_texts(rows.limit(0), F.lit(True)).collect() == []
+
+
 def test_scores(spark):
     # Made-up texts in which one order of words is usual.
     texts = ["the cat sat on the mat"] * 60 + ["a dog ran to the door"] * 60 + [None, "", "mat the on sat cat the"]
