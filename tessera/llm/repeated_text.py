@@ -17,12 +17,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.codes import Prefix, utf8_blocks
+from tessera.llm.codes import Prefix, mix, utf8_blocks
 from tessera.llm.store import keep, sieve, table
 
 #: Bytes of the fragments whose hashes choose the anchors.
 FRAGMENT = 128
 
+#: Strings that one task compares at a time, about.
+GROUP = 250_000
+
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     """The smallest of every ``width`` neighbours, from minima towards both ends of fixed blocks."""
@@ -112,35 +115,37 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     whole = (places.join(classes.where("n > 1").select("anchor", "stretch"), ["anchor", "stretch"])
              .select("digest", "first", (F.col("first") + F.col("count") - 1 + length).alias("end")))
 
-    # One stretch of each kind shows its strings to the others; single ones look for theirs.
-    wanted = (classes.where("open").select("one.*", (F.col("n") == 1).alias("single"))
-              .groupBy("digest").agg(F.collect_list(F.struct("first", "count", "single")).alias("looks")))
+    # One stretch of each kind shows its strings to the others; single ones look for theirs. Equal strings have
+    # equal anchors, so strings meet by anchor, and a text is in few groups. A very common anchor is cut by code.
+    still_open = classes.where("open")
+    sizes = still_open.groupBy("anchor").agg(F.ceil(F.sum("one.count") / GROUP).alias("slices"))
+    wanted = (still_open.join(sizes, "anchor").select("one.*", (F.col("n") == 1).alias("single"), "anchor", "slices")
+              .groupBy("digest").agg(F.collect_list(F.struct("first", "count", "single", "anchor", "slices")).alias("looks")))
     wanted = keep(wanted.join(copies.select("digest", "doc_id"), "digest").withColumn("text_code", F.xxhash64("digest")), "open-stretches")
     total = wanted.agg(F.sum(F.aggregate("looks", F.lit(0).cast("long"), lambda s, x: s + x["count"]))).first()[0] or 0
-    parts = max(1, -(-total // 250_000))
+    parts = max(1, -(-total // GROUP))
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            codes, texts, starts, singles = [], [], [], []
+            found: list[tuple] = []
             held = 0
             for text, looks, code in zip(batch.column("text"), batch.column("looks").to_pylist(), batch.column("text_code").to_pylist()):
                 sums = Prefix(np.frombuffer(text.as_py().encode(), np.uint8))
                 n = np.array([x["count"] for x in looks])
                 at = np.repeat(np.array([x["first"] for x in looks]) - np.cumsum(n) + n, n) + np.arange(n.sum())
-                codes.append(sums.of(at, at + length))
-                texts.append(np.full(len(at), code, np.int64))
-                starts.append(at.astype(np.int32))
-                singles.append(np.repeat([x["single"] for x in looks], n))
+                codes = sums.of(at, at + length)
+                anchor, slices = (np.repeat(np.array([x[name] for x in looks], np.int64).view(np.uint64), n) for name in ("anchor", "slices"))
+                part = mix(anchor + (codes >> np.uint64(8)) % slices) % np.uint64(parts)
+                found.append((part, codes, np.full(len(at), code, np.int64), at.astype(np.int32), np.repeat([x["single"] for x in looks], n)))
                 held += len(at)
                 if held > 500_000:
-                    yield _deal(codes, texts, starts, singles)
-                    codes, texts, starts, singles, held = [], [], [], [], 0
+                    yield _deal(found)
+                    found, held = [], 0
             if held:
-                yield _deal(codes, texts, starts, singles)
+                yield _deal(found)
 
-    def _deal(codes, texts, starts, singles) -> pa.RecordBatch:
-        codes, texts, starts, singles = (np.concatenate(x) for x in (codes, texts, starts, singles))
-        part = (codes >> np.uint64(8)) % np.uint64(parts)
+    def _deal(found: list[tuple]) -> pa.RecordBatch:
+        part, codes, texts, starts, singles = map(np.concatenate, zip(*found))
         order = np.argsort(part, kind="stable")
         cuts = np.searchsorted(part[order], np.arange(parts + 1))
         full = np.flatnonzero(np.diff(cuts))

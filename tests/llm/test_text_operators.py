@@ -74,6 +74,11 @@ def test_repeated_strings_are_removed_to_the_byte(spark, rows):
     assert sorted(got, key=str) == sorted(want, key=str)
 
 
+def test_repeats_behind_a_common_anchor(spark, rows, monkeypatch):
+    monkeypatch.setattr("tessera.llm.repeated_text.GROUP", 20)  # so that single anchors are cut
+    test_repeated_strings_are_removed_to_the_byte(spark, rows)
+
+
 def test_repeats_in_a_text_without_an_id(spark):
     # Made-up texts that share a passage between different words.
     rng = random.Random(5)
