@@ -7,6 +7,7 @@ between the two. So a neutral mention of a group that toxic texts name often isn
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,6 +29,9 @@ GROUPS = {
 #: Bytes of a word's start that are also learned, so that inflected words count as one.
 STEMS = (4, 5)
 
+#: Labelled texts that must hold a word before it counts.
+LEAST = 5
+
 
 def word_codes(word: str) -> np.ndarray:
     """The codes of a word and of its stems, as a text with this word holds them."""
@@ -66,12 +70,18 @@ class ToxicityModel:
             return self
         rate = (labels.sum() + 1) / (len(labels) + 2)
         self.bias = float(np.log(rate / (1 - rate)))
+        # Most words are too rare to count. They go by a rough count first, which spares the driver their copies.
+        bucket, rough = np.uint64((1 << 22) - 1), np.zeros(1 << 22, np.int32)
+        for s in sets:
+            np.add.at(rough, s & bucket, 1)
+        rough[self.names & bucket] = LEAST
+        sets = [s[rough[s & bucket] >= LEAST] for s in sets]
         rows = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
         codes, cols = np.unique(np.concatenate(sets), return_inverse=True)
         n = np.bincount(cols, minlength=len(codes))
         z = (np.bincount(cols, labels[rows], minlength=len(codes)) - n * rate) / np.sqrt(n * rate * (1 - rate) + 0.5)
         group = np.isin(codes, self.names)
-        kept = ((np.abs(z) >= self.least_z) & (n >= 5)) | group
+        kept = ((np.abs(z) >= self.least_z) & (n >= LEAST)) | group
         self.codes = codes[kept]
         place = np.cumsum(kept) - 1
         rows, cols = rows[kept[cols]], place[cols[kept[cols]]]
@@ -117,10 +127,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 10_000, fo
               .select("doc_id", F.col("toxic").cast("int").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(most_rows))
     rows = (docs.where(F.col("text").isNotNull()).select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-            .select("toxic", "text").mapInArrow(_word_sets, "toxic int, words binary").collect())
+            .select("toxic", "text").mapInArrow(_word_sets, "toxic int, words binary").toArrow())
     # In a fixed order, so that the same sample gives the same model.
-    rows.sort(key=lambda r: (r["toxic"], r["words"]))
-    return ToxicityModel().fit([np.frombuffer(r["words"], np.uint64) for r in rows], np.array([r["toxic"] for r in rows]))
+    toxic, held = rows["toxic"].to_pylist(), [memoryview(x.as_buffer()) for x in rows["words"]]
+    order = sorted(range(len(held)), key=lambda i: (toxic[i], hashlib.md5(held[i]).digest()))
+    return ToxicityModel().fit([np.frombuffer(held[i], np.uint64) for i in order], np.array([toxic[i] for i in order]))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
