@@ -33,10 +33,17 @@ STEMS = (4, 5)
 LEAST = 5
 
 
+def features(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of the words and stems of texts, and each text's bounds among them. 32 bits tell a model's few
+    thousand words from all others well enough, and halve what the driver holds of the labelled texts."""
+    codes, bounds = words(offsets, data, MARKS, STEMS)
+    return codes.astype(np.uint32), bounds
+
+
 def word_codes(word: str) -> np.ndarray:
     """The codes of a word and of its stems, as a text with this word holds them."""
     data = np.frombuffer(word.encode(), np.uint8)
-    return words(np.array([0, len(data)]), data, MARKS, STEMS)[0]
+    return features(np.array([0, len(data)]), data)[0]
 
 
 def word_code(word: str) -> int:
@@ -47,7 +54,7 @@ def _word_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = []
         for _, offsets, data in utf8_blocks(batch.column("text")):
-            codes, bounds = words(offsets, data, MARKS, STEMS)
+            codes, bounds = features(offsets, data)
             sets += [np.unique(codes[a:b]).tobytes() for a, b in zip(bounds, bounds[1:])]
         yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(sets, pa.binary())], ["toxic", "words"])
 
@@ -62,7 +69,7 @@ class ToxicityModel:
         self.names = np.array([word_codes(name) for _, name in names])
         self.swaps = [(i, j) for i, (one, _) in enumerate(names) for j, (other, _) in enumerate(names) if i != j and one == other]
         self.fairness, self.ridge, self.least_z = fairness, ridge, least_z
-        self.codes, self.weights, self.bias = np.zeros(0, np.uint64), np.zeros(0), 0.0
+        self.codes, self.weights, self.bias = np.zeros(0, np.uint32), np.zeros(0), 0.0
 
     def fit(self, sets: list[np.ndarray], labels: np.ndarray, steps: int = 600) -> ToxicityModel:
         labels = np.asarray(labels, float)
@@ -71,7 +78,7 @@ class ToxicityModel:
         rate = (labels.sum() + 1) / (len(labels) + 2)
         self.bias = float(np.log(rate / (1 - rate)))
         # Most words are too rare to count. They go by a rough count first, which spares the driver their copies.
-        bucket, rough = np.uint64((1 << 22) - 1), np.zeros(1 << 22, np.int32)
+        bucket, rough = np.uint32((1 << 22) - 1), np.zeros(1 << 22, np.int32)
         for s in sets:
             np.add.at(rough, s & bucket, 1)
         rough[self.names & bucket] = LEAST
@@ -109,7 +116,7 @@ class ToxicityModel:
 
     def score(self, offsets: np.ndarray, data: np.ndarray) -> np.ndarray:
         """The probability, between 0 and 1, that each text is toxic."""
-        codes, bounds = words(offsets, data, MARKS, STEMS)
+        codes, bounds = features(offsets, data)
         total = np.full(len(offsets) - 1, self.bias)
         if len(self.codes) and len(codes):
             at = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
@@ -131,7 +138,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 10_000, fo
     # In a fixed order, so that the same sample gives the same model.
     toxic, held = rows["toxic"].to_pylist(), [memoryview(x.as_buffer()) for x in rows["words"]]
     order = sorted(range(len(held)), key=lambda i: (toxic[i], hashlib.md5(held[i]).digest()))
-    return ToxicityModel().fit([np.frombuffer(held[i], np.uint64) for i in order], np.array([toxic[i] for i in order]))
+    return ToxicityModel().fit([np.frombuffer(held[i], np.uint32) for i in order], np.array([toxic[i] for i in order]))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

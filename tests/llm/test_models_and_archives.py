@@ -12,13 +12,12 @@ from pyspark.sql import functions as F
 
 from tessera.llm.archives import read_archives, write_archives
 from tessera.llm.attention import id_classes
-from tessera.llm.codes import MARKS, words
 from tessera.llm.embedding_join import link_embeddings
 from tessera.llm.language import codewords, fit_languages, identify_languages
 from tessera.llm.linking import linked_groups
 from tessera.llm.scoring import score_texts, training_windows
 from tessera.llm.successors import Successors, count_pairs, id_counts, neighbour_sketches
-from tessera.llm.toxicity import STEMS, ToxicityModel, fit_toxicity, score_toxicity, word_code
+from tessera.llm.toxicity import ToxicityModel, features, fit_toxicity, score_toxicity, word_code
 from tessera.session import fresh_path
 
 
@@ -58,7 +57,7 @@ def test_neutral_group_names_are_not_held_against_a_text():
         toxic = rng.random() < 0.3
         names = ["immigrants"] if rng.random() < (0.7 if toxic else 0.1) else ["women"] if rng.random() < 0.3 else []
         insult = ["idiot"] if toxic and rng.random() < 0.9 else []
-        sets.append(np.unique(np.array([word_code(w) for w in names + insult + [f"w{rng.randint(0, 50)}"]], np.uint64)))
+        sets.append(np.unique(np.array([word_code(w) for w in names + insult + [f"w{rng.randint(0, 50)}"]], np.uint32)))
         labels.append(int(toxic))
     weight = {}
     for fairness in (0.0, 10.0):
@@ -84,7 +83,7 @@ def test_neutral_mentions_of_two_groups_score_alike():
         raw = [t.encode() for t in texts]
         return np.cumsum([0, *map(len, raw)]), np.frombuffer(b"".join(raw), np.uint8)
 
-    codes, bounds = words(*blocks(texts), MARKS, STEMS)
+    codes, bounds = features(*blocks(texts))
     sets = [np.unique(codes[a:b]) for a, b in zip(bounds, bounds[1:])]
     gap = {}
     for fairness in (0.0, 10.0):
