@@ -77,7 +77,7 @@ def _windows(df: DataFrame, keys: list[str], spans: list[int], wanted: Callable[
 def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 5) -> DataFrame:
     """Per row of ``docs``: which benchmark items occur in it and how many of its words they cover.
 
-    Returns doc_id, n_words, n_hit (words inside any occurrence of an item's window), n_items,
+    Returns doc_id, digest (the text's MD5), n_words, n_hit (words inside any occurrence of an item's window), n_items,
     item_ids (sorted as strings) and contaminated. Null and empty texts have no words; repeated rows
     and ids are judged each by its own text; an empty benchmark hits nothing; an item without an id
     covers words but isn't counted; other columns are ignored."""
@@ -113,7 +113,7 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram
     found = (hits.select("digest", F.explode("items").alias("item")).groupBy("digest")
              .agg(F.sort_array(F.collect_set("item")).alias("item_ids")))
     return (marked.select("doc_id", "digest", "n_words").join(lengths.join(found, "digest", "left"), "digest", "left")
-            .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
+            .select("doc_id", "digest", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
                     F.coalesce(F.size("item_ids"), F.lit(0)).cast("long").alias("n_items"),
                     F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
                     (F.coalesce("n_hit", F.lit(0)) > 0).alias("contaminated")))

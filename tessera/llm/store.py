@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.session import fresh_path
@@ -57,3 +57,14 @@ def sieve(keys: DataFrame, key: str, buckets: int = 1 << 20) -> Callable[[DataFr
         return df.mapInArrow(pick, df.schema)
 
     return apply
+
+
+def split_near(df: DataFrame, code: Column, keys: DataFrame, key: str, buckets: int = 1 << 22) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``code`` may be among the integers ``keys[key]``, and those where it is not.
+
+    A join then moves only the first part, while the others' texts stay where they are. What is
+    broadcast are the keys' hash buckets, so at most ``buckets`` integers; the more keys there are, the
+    more rows the first part gets."""
+    found = F.broadcast(keys.select(F.pmod(F.xxhash64(key), F.lit(buckets)).alias("_bucket")).distinct())
+    near = F.pmod(F.xxhash64(code), F.lit(buckets)) == found["_bucket"]
+    return df.join(found, near, "left_semi"), df.join(found, near, "left_anti")

@@ -56,6 +56,24 @@ def test_similar_texts_without_ids_and_small_sets(spark):
     assert sorted((r[0] or 0, r[1], r[2]) for r in got) == [(0, 199, 7), (0, 200, 7), (1, 3, 1), (2, 4, 1), (3, 3, 3), (7, 199, 7)]
 
 
+def test_one_row_of_each_similar_group_is_kept(spark):
+    # Made-up texts: two under one id, one of them a near copy of another document's.
+    words = [f"w{i}" for i in range(200)]
+    rows = [(1, " ".join(words)), (2, " ".join(words[1:])), (2, "a text of its own"), (None, " ".join(words[2:])), (3, None), (3, None)]
+    got = join_similar(spark.createDataFrame(rows, "doc_id long, text string"), 5, 80).where("kept").collect()
+    assert sorted((r["doc_id"], r["n_shingles"]) for r in got) == [(1, 196), (2, 1), (3, 0), (3, 0)]
+
+
+def test_members_of_one_prefix_group_are_compared(spark):
+    # Made-up texts: rare words come first in all, so that sets of one size have the same prefix.
+    common = [f"c{i}" for i in range(60)]
+    rare = [f"r{i}" for i in range(40)]
+    rows = [(i, " ".join(rare + common[:i] + common[i + 1:])) for i in range(20)]
+    rows += [(100 + i, " ".join(common)) for i in range(50)]
+    got = join_similar(spark.createDataFrame(rows, "doc_id long, text string"), 1, 90).collect()
+    assert {(r["doc_id"], r["component_id"]) for r in got} == {(i, 0) for i in range(20)} | {(100 + i, 100) for i in range(50)}
+
+
 def test_repeated_strings_are_removed_to_the_byte(spark, rows):
     size = 60
     raw = [(i, (t or "").encode()) for i, t, *_ in rows]
