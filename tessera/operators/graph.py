@@ -7,6 +7,7 @@ one round and the plan of each round stays small.
 
 from __future__ import annotations
 
+import itertools
 import uuid
 
 from pyspark.sql import DataFrame, Observation
@@ -230,3 +231,22 @@ def hop_distance(edges: DataFrame, src: str, dst: str, target, max_depth: int) -
     for part in found[1:]:
         result = result.unionByName(part)
     return result
+
+
+def fewest_steps(edges: DataFrame, src: str, dst: str) -> DataFrame:
+    """``(src, dst, steps)``: the length of the shortest path between every ordered pair of different nodes that has
+    one, however long. Each round extends the paths found last by one edge and keeps only pairs not seen before."""
+    spark = edges.sparkSession
+    rounds = _Rounds(spark)
+    e = rounds.table(simple_edges(edges, src, dst))
+    path = f"{rounds.base}/paths"
+    node = e.schema["src"].dataType.simpleString()
+    found = e
+    for steps in itertools.count(1):
+        found.write.mode("errorifexists").parquet(f"{path}/steps={steps}")
+        last = spark.read.schema(f"src {node}, dst {node}").parquet(f"{path}/steps={steps}")
+        seen = spark.read.schema(f"src {node}, dst {node}, steps int").parquet(path)
+        if last.isEmpty():
+            return seen
+        found = (last.withColumnRenamed("dst", "via").join(e.withColumnRenamed("src", "via"), "via")
+                 .where("src <> dst").select("src", "dst").distinct().join(seen, ["src", "dst"], "left_anti"))

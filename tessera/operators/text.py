@@ -54,3 +54,42 @@ def term_weights(df: DataFrame, document: str, text: str, delimiters: str = WORD
     spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("n_documents"))
     weight = F.col("n") * F.log(F.lit(float(documents)) / F.col("n_documents"))
     return counts.join(spread, "word").select(F.col("document").alias(document), "word", "n", "n_documents", weight.alias("weight"))
+
+
+def collocations(df: DataFrame, text: str, min_count: int = 2, delimiters: str = PHRASE_DELIMITERS) -> DataFrame:
+    """``(first, second, n, lift)``: lower-cased words that follow each other with only spaces between them.
+
+    ``lift`` is how much more often the pair occurs than if its first words and second words met by chance. Pairs
+    seen less than ``min_count`` times are left out, but count towards the chance of the others."""
+    phrases = df.select(F.explode(tokens(text, delimiters)).alias("phrase"))
+    words = phrases.select(F.transform(tokens("phrase", " "), F.lower).alias("words")).where(F.size("words") > 1)
+    after = F.size("words") - 1
+    pairs = words.select(F.explode(F.arrays_zip(F.slice("words", F.lit(1), after).alias("first"),
+                                                F.slice("words", F.lit(2), after).alias("second"))).alias("pair"))
+    counts = stored(pairs.groupBy(F.col("pair.first").alias("first"), F.col("pair.second").alias("second"))
+                    .agg(F.count(F.lit(1)).alias("n")), "word-pairs")
+    total = float(counts.agg(F.sum("n")).first()[0] or 0)
+    firsts = counts.groupBy("first").agg(F.sum("n").cast("double").alias("n_first"))
+    seconds = counts.groupBy("second").agg(F.sum("n").cast("double").alias("n_second"))
+    lift = F.col("n") * F.lit(total) / (F.col("n_first") * F.col("n_second"))
+    return (counts.where(F.col("n") >= min_count).join(firsts, "first").join(seconds, "second")
+            .select("first", "second", "n", lift.alias("lift")))
+
+
+def rows_with_all_words(df: DataFrame, document: str, text: str, sets: DataFrame, delimiters: str = WORD_DELIMITERS) -> DataFrame:
+    """For each distinct array ``words`` of ``sets``: ``(words, n_rows, n_documents)``, how many rows of ``df`` hold
+    all of these lower-cased words, and in how many documents. Sets that no row holds are absent.
+
+    Rows of a document with the same words are counted once and weighted. A set only meets the rows that hold its
+    rarest word, so frequent words cost nothing unless a set has no other."""
+    held = F.array_sort(F.array_distinct(F.transform(tokens(text, delimiters), F.lower)))
+    rows = stored(df.select(F.col(document).alias("document"), held.alias("held")).where(F.size("held") > 0)
+                  .groupBy("document", "held").agg(F.count(F.lit(1)).alias("n")), "row-words")
+    spread = rows.select(F.explode("held").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n_rows"))
+    sets = sets.select("words").distinct()
+    rarest = (sets.select("words", F.explode("words").alias("word")).join(spread, "word", "left")
+              .groupBy("words").agg(F.min_by("word", F.struct(F.coalesce("n_rows", F.lit(0)), "word")).alias("word")))
+    found = (rows.select("document", "held", "n", F.explode("held").alias("word")).join(rarest, "word")
+             .where(F.size(F.array_except("words", "held")) == 0))
+    return (found.groupBy("words", "document").agg(F.sum("n").alias("n"))
+            .groupBy("words").agg(F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_documents")))

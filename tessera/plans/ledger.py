@@ -9,7 +9,7 @@ size-bounded filter so the purchases are never regrouped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.fields import (after_first, before_first, empty_as_null, field, is_ascii_digits, money, split_fields,
@@ -94,7 +94,8 @@ rvalid AS (
   FROM rlines WHERE len(f) = 4),
 refunds AS (
   SELECT f[2] AS refund_id, f[1] AS order_id,
-         CASE WHEN regexp_full_match(f[3], '[0-9]+(\\.[0-9]{{0,2}})?') THEN CAST(f[3] AS DECIMAL(12,2)) END AS amount
+         CASE WHEN regexp_full_match(f[3], '[0-9]+(\\.[0-9]{{0,2}})?') THEN CAST(f[3] AS DECIMAL(12,2)) END AS amount,
+         CAST(try_strptime(f[4], '%d-%b-%Y') AS DATE) AS refund_date
   FROM rvalid WHERE rn = 1)
 """
 
@@ -116,6 +117,15 @@ SELECT pt.account_id, CAST(pt.purchase_total AS DECIMAL(22,2)) AS purchase_total
 FROM pt LEFT JOIN rt ON pt.account_id = rt.account_id
 """
 
+ACCOUNT_STATEMENTS_SQL = "WITH " + PURCHASES_CTE + "," + REFUNDS_CTE + """,
+entries AS (
+  SELECT account_id, 'purchase' AS kind, order_id AS entry_id, order_date AS entry_date, price AS amount FROM purchases
+  UNION ALL
+  SELECT account_id, 'refund', refund_id, refund_date, -amount FROM refunds JOIN purchases USING (order_id))
+SELECT *, CAST(sum(amount) OVER (PARTITION BY account_id ORDER BY entry_date NULLS FIRST, kind, entry_id) AS DECIMAL(22,2)) AS balance
+FROM entries WHERE amount IS NOT NULL
+"""
+
 REFUNDS_WITHOUT_ORDER_SQL = "WITH " + PURCHASES_CTE + "," + REFUNDS_CTE + """
 SELECT refund_id, order_id FROM refunds WHERE order_id NOT IN (SELECT order_id FROM purchases)
 """
@@ -305,6 +315,11 @@ def _fields_of(lines: DataFrame) -> DataFrame:
     return lines.withColumn("f", split_fields(t, ","))
 
 
+def day(text: F.Column) -> F.Column:
+    """The date of a text such as 05-Mar-2024, null when unreadable."""
+    return F.call_function("try_to_date", text, F.lit("dd-MMM-yyyy"))
+
+
 def parse_purchases(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Typed purchases, one per order id (greatest (file, line_no) wins), and quarantined lines."""
     lines = tag_lines(ledger_lines(spark, data_dir)).where(F.col("source") == "purchases")
@@ -320,7 +335,7 @@ def parse_purchases(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
         "order_id",
         field("f", 0).cast("bigint").alias("account_id"),
         money(field("f", 2)).alias("price"),
-        F.call_function("try_to_date", field("f", 3), F.lit("dd-MMM-yyyy")).alias("order_date"),
+        day(field("f", 3)).alias("order_date"),
     )
     return purchases, quarantine
 
@@ -351,7 +366,7 @@ def refunds(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = tag_lines(ledger_lines(spark, data_dir)).where(F.col("source") == "refunds")
     fl = _fields_of(lines).where(F.size("f") == 4).withColumn("refund_id", field("f", 1))
     latest = fl.groupBy("refund_id").agg(F.max_by("f", F.struct("file", "line_no")).alias("f"))
-    return latest.select("refund_id", field("f", 0).alias("order_id"), money(field("f", 2)).alias("amount"))
+    return latest.select("refund_id", field("f", 0).alias("order_id"), money(field("f", 2)).alias("amount"), day(field("f", 3)).alias("refund_date"))
 
 
 def _total(c: str) -> F.Column:
@@ -383,6 +398,29 @@ def refund_totals_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.coalesce("refund_total", F.lit(0).cast("decimal(22,2)")).alias("refund_total")))
 
 
+def account_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every account's purchases and refunds in order of date, with the balance after each.
+
+    Each day of an account is totalled first. A balance is what the days before come to, plus the entries of its
+    own day up to it. So an account with very many entries is spread over as many tasks as it has days."""
+    bought = stored(purchases(spark, data_dir), "purchases")
+    returned = refunds(spark, data_dir).join(bought.select("order_id", "account_id"), "order_id")
+    entries = stored(
+        bought.select("account_id", F.lit("purchase").alias("kind"), F.col("order_id").alias("entry_id"),
+                      F.col("order_date").alias("entry_date"), F.col("price").alias("amount"))
+        .unionByName(returned.select("account_id", F.lit("refund").alias("kind"), F.col("refund_id").alias("entry_id"),
+                                     F.col("refund_date").alias("entry_date"), (-F.col("amount")).cast("decimal(12,2)").alias("amount")))
+        .where("amount is not null")
+        .withColumn("day", F.coalesce(F.unix_date("entry_date"), F.lit(-2**31))), "account-entries")  # unreadable dates first
+    days = Window.partitionBy("account_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    before = (entries.groupBy("account_id", "day").agg(_total("amount").alias("total"))
+              .select("account_id", "day", F.coalesce(F.sum("total").over(days), F.lit(0)).alias("before")))
+    so_far = Window.partitionBy("account_id", "day").orderBy("kind", "entry_id").rowsBetween(Window.unboundedPreceding, 0)
+    return (entries.withColumn("today", F.sum("amount").over(so_far)).join(before, ["account_id", "day"])
+            .select("account_id", "kind", "entry_id", "entry_date", "amount",
+                    (F.col("before") + F.col("today")).cast("decimal(22,2)").alias("balance")))
+
+
 def account_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per known account: its latest name, phone and address, with orders, spending and refunds; written
     as a table. Every side is reduced to one row per account before the sides meet."""
@@ -451,6 +489,7 @@ def purchase_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Jobs of this module that read the named tables: (spark, data_dir) -> DataFrame.
 JOBS = (
+    "account_statements",
     "account_profile",
     "purchases_per_account_histogram",
     "account_purchase_totals",

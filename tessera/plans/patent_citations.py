@@ -39,6 +39,15 @@ FROM records r LEFT JOIN made ON made.patent = r.patent LEFT JOIN got ON got.pat
 LEFT JOIN spread_made ON spread_made.patent = r.patent LEFT JOIN spread_got ON spread_got.patent = r.patent
 """
 
+RELATIVE_IMPACT_SQL = "WITH " + RECORDS_CTE + """,
+got AS (SELECT cited, count(*) AS n FROM citations GROUP BY cited),
+r AS (SELECT patent, gyear, cat, coalesce(n, 0) AS n_cited_by FROM records LEFT JOIN got ON cited = patent
+      WHERE gyear IS NOT NULL AND cat IS NOT NULL)
+SELECT patent, gyear, cat, n_cited_by, n_cited_by / nullif(avg(n_cited_by) OVER (PARTITION BY gyear, cat), 0) AS impact,
+       (rank() OVER (PARTITION BY gyear, cat ORDER BY n_cited_by) - 1) / count(*) OVER (PARTITION BY gyear, cat) AS percentile
+FROM r
+"""
+
 CITATION_LAG_SQL = "WITH " + RECORDS_CTE + """
 SELECT CAST(a.gyear - b.gyear AS INTEGER) AS lag_years, count(*) AS n_citations
 FROM citations c JOIN records a ON c.citing = a.patent JOIN records b ON c.cited = b.patent
@@ -279,6 +288,23 @@ def patent_citation_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def relative_citation_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each patent is cited compared with those of its grant year and technology category: its
+    citations over their mean, and the share of them that is cited less. Both are worked out once for every
+    number of citations in a cohort, so a cohort is ranked by a few rows however many patents it has."""
+    cohort = ["gyear", "cat"]
+    grants = patent_records(spark, data_dir).where("gyear is not null and cat is not null").select("patent", *cohort)
+    counted = stored(grants.join(cited_counts(citations(spark, data_dir)), "patent", "left")
+                     .select("patent", *cohort, F.coalesce("n", F.lit(0)).alias("n_cited_by")), "cited-grants")
+    levels = counted.groupBy(*cohort, "n_cited_by").agg(F.count(F.lit(1)).alias("n"))
+    whole = Window.partitionBy(*cohort)
+    below = whole.orderBy("n_cited_by").rowsBetween(Window.unboundedPreceding, -1)
+    size, total = F.sum("n").over(whole), F.sum(F.col("n") * F.col("n_cited_by")).over(whole)
+    levels = levels.select(*cohort, "n_cited_by", F.when(total > 0, F.col("n_cited_by") * size / total).alias("impact"),
+                           (F.coalesce(F.sum("n").over(below), F.lit(0)) / size).alias("percentile"))
+    return counted.join(levels, [*cohort, "n_cited_by"]).select("patent", *cohort, "n_cited_by", "impact", "percentile")
+
+
 def top_assignees_by_citations(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The ``k`` assignees whose grants are cited most, ties by the smaller assignee."""
     rec = patent_records(spark, data_dir).where(F.col("assignee").isNotNull()).select("patent", "assignee")
@@ -354,6 +380,7 @@ def country_self_citation_share(spark: SparkSession, data_dir: str) -> DataFrame
 
 # Jobs of this module that read the named tables: (spark, data_dir) -> DataFrame.
 JOBS = (
+    "relative_citation_impact",
     "country_self_citation_share",
     "citation_half_life_by_grant_year",
     "assignee_self_citation_share",

@@ -7,6 +7,7 @@ from pyspark.sql import types as T
 
 from tessera.functions.text import PHRASE_DELIMITERS, WHITESPACE_DELIMITERS
 from tessera.operators.custom import RecordFunction, map_records
+from tessera.operators.text import collocations
 from tessera.operators.text import phrase_count as count_phrases
 from tessera.operators.text import term_weights
 from tessera.operators.text import word_count as count_words
@@ -52,6 +53,12 @@ def speech_term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return term_weights(prose_lines(spark, data_dir), "file", "value").withColumnRenamed("n_documents", "n_files")
 
 
+def speech_collocations(spark: SparkSession, data_dir: str, min_count: int = 2) -> DataFrame:
+    """Words that belong together in the speeches: adjacent pairs seen at least ``min_count`` times, and how
+    much more often they meet than by chance."""
+    return collocations(prose_lines(spark, data_dir), "value", min_count)
+
+
 class WhitespaceTokens(RecordFunction):
     """Example record function: emits ``(file, line_no, position, token)`` for each token of a line.
     Its per-task setup compiles the token pattern once; teardown releases it."""
@@ -92,6 +99,7 @@ def compact_prose_files(spark: SparkSession, data_dir: str, num_files: int = COM
 JOBS = (
     "compact_prose_files",
     "phrase_count",
+    "speech_collocations",
     "speech_term_weights",
     "user_mapped_tokens",
     "word_count",

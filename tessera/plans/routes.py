@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,9 +57,18 @@ def route_degree_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.degree_histogram(arrival_counts(route_edges(spark, data_dir)), "n_legs", "n_codes")
 
 
+def route_fewest_legs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fewest legs from any stop to any other that it reaches. Codes are compared without the spaces at their
+    ends and with A-Z for a-z; legs without a code at one end are ignored."""
+    code = lambda c: F.translate(F.trim(c), string.ascii_lowercase, string.ascii_uppercase).alias(c)
+    legs = route_edges(spark, data_dir).select(code("departure"), code("arrival")).where("departure <> '' and arrival <> ''")
+    return graph.fewest_steps(legs, "departure", "arrival").toDF("departure", "arrival", "n_legs")
+
+
 # Jobs of this module that read the named tables: (spark, data_dir) -> DataFrame.
 JOBS = (
     "route_arrival_counts",
     "route_degree_histogram",
     "route_edges_sorted",
+    "route_fewest_legs",
 )

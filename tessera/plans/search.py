@@ -11,16 +11,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.functions.text import QUERY_DELIMITERS, tokens
+from tessera.functions.text import QUERY_DELIMITERS, WORD_DELIMITERS, tokens
 from tessera.functions.times import hour_start, parse_compact_utc, utc_date
 from tessera.operators import graph, stats
 from tessera.operators.custom import map_column
 from tessera.operators.sequences import next_steps
 from tessera.operators.sketches import approx_distinct_by, misra_gries
-from tessera.operators.text import tokenize
+from tessera.operators.text import rows_with_all_words, tokenize
 from tessera.plans.common import table, write_tsv_and_read
 from tessera.session import run_path
-from tessera.sources.sinks import write_table
+from tessera.sources.sinks import stored, write_table
 from tessera.sources.text import read_delimited
 
 _TS = ("CASE WHEN regexp_full_match(time, '[0-9]{12}') THEN "
@@ -129,6 +129,18 @@ def next_search_queries(spark: SparkSession, data_dir: str, pause: int = SESSION
     return per_user.groupBy("query", "next_query").agg(F.sum("n").alias("n_steps"), F.count(F.lit(1)).alias("n_users"))
 
 
+def searches_answered_by_speeches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each query is asked, and how many speech lines, in how many files, hold all its words.
+    Queries are compared by their lower-cased words; those that no line answers stay, with zeros."""
+    text = F.array_join(F.transform(tokens("query", WORD_DELIMITERS), F.lower), " ")
+    asked = stored(search_log(spark, data_dir).select(text.alias("query")).where("query <> ''")
+                   .groupBy("query").agg(F.count(F.lit(1)).alias("n_searches"))
+                   .withColumn("words", F.array_sort(F.array_distinct(F.split("query", " ")))), "asked-queries")
+    answers = rows_with_all_words(table(spark, data_dir, "prose_lines"), "file", "value", asked)
+    return asked.join(answers, "words", "left").select(
+        "query", "n_searches", F.coalesce("n_rows", F.lit(0)).alias("n_lines"), F.coalesce("n_documents", F.lit(0)).alias("n_files"))
+
+
 def search_terms(log: DataFrame) -> DataFrame:
     """One row per term occurrence: lower-cased (full Unicode rules) runs of non-white-space."""
     lowered = log.select("user", F.lower(F.col("query")).alias("q"))
@@ -185,6 +197,7 @@ def upper_case_queries(spark: SparkSession, data_dir: str) -> DataFrame:
 # Jobs of this module that read the named tables: (spark, data_dir) -> DataFrame.
 JOBS = (
     "next_search_queries",
+    "searches_answered_by_speeches",
     "distinct_users_per_day_approx",
     "search_log_load",
     "search_log_preview",

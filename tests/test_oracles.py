@@ -54,6 +54,8 @@ CASES = {
     "bloom_filter_merge": (ledger.bloom_filter_merge, ledger.BLOOM_WORDS_SQL),
     "bloom_filtered_ledger_join": (ledger.bloom_filtered_ledger_join, ledger.LEDGER_JOIN_SQL),
     "purchases_load": (ledger.purchases_load, ledger.PURCHASES_SQL),
+    "account_statements": (ledger.account_statements, ledger.ACCOUNT_STATEMENTS_SQL),
+    "relative_citation_impact": (patent_citations.relative_citation_impact, patent_citations.RELATIVE_IMPACT_SQL),
     "account_profile": (ledger.account_profile, ledger.ACCOUNT_PROFILE_SQL),
     "account_purchase_totals": (ledger.account_purchase_totals, ledger.ACCOUNT_TOTALS_SQL),
     "purchases_without_account": (ledger.purchases_without_account, ledger.PURCHASES_WITHOUT_ACCOUNT_SQL),
