@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.text import PHRASE_DELIMITERS, WHITESPACE_DELIMITERS, WORD_DELIMITERS, tokens
@@ -81,15 +81,22 @@ def rows_with_all_words(df: DataFrame, document: str, text: str, sets: DataFrame
     all of these lower-cased words, and in how many documents. Sets that no row holds are absent.
 
     Rows of a document with the same words are counted once and weighted. A set only meets the rows that hold its
-    rarest word, so frequent words cost nothing unless a set has no other."""
+    rarest word, so frequent words cost nothing unless a set has no other. Rows travel once per word, far larger than
+    they are stored, so the join must not gather them in one place: it is a merge join. A mask of word hashes rules
+    out most pairs before their words are compared."""
+    def mask(words: str) -> Column:
+        return F.expr(f"aggregate({words}, 0L, (bits, w) -> bits | shiftleft(1L, cast(pmod(xxhash64(w), 64) as int)))")
+
     held = F.array_sort(F.array_distinct(F.transform(tokens(text, delimiters), F.lower)))
     rows = stored(df.select(F.col(document).alias("document"), held.alias("held")).where(F.size("held") > 0)
-                  .groupBy("document", "held").agg(F.count(F.lit(1)).alias("n")), "row-words")
+                  .groupBy("document", "held").agg(F.count(F.lit(1)).alias("n")).withColumn("has", mask("held")), "row-words")
     spread = rows.select(F.explode("held").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n_rows"))
     sets = sets.select("words").distinct()
-    rarest = (sets.select("words", F.explode("words").alias("word")).join(spread, "word", "left")
-              .groupBy("words").agg(F.min_by("word", F.struct(F.coalesce("n_rows", F.lit(0)), "word")).alias("word")))
-    found = (rows.select("document", "held", "n", F.explode("held").alias("word")).join(rarest, "word")
-             .where(F.size(F.array_except("words", "held")) == 0))
+    rarest = (sets.select("words", F.explode("words").alias("word")).join(spread, "word")
+              .groupBy("words").agg(F.min_by("word", F.struct("n_rows", "word")).alias("word"), F.count(F.lit(1)).alias("n_known"))
+              .where(F.col("n_known") == F.size("words")).select("words", "word", mask("words").alias("needs")))
+    found = (rows.select("document", "held", "has", "n", F.explode("held").alias("word")).join(rarest.hint("merge"), "word")
+             .where(F.col("has").bitwiseAND(F.col("needs")) == F.col("needs"))
+             .where((F.size("words") == 1) | (F.size(F.array_except("words", "held")) == 0)))
     return (found.groupBy("words", "document").agg(F.sum("n").alias("n"))
             .groupBy("words").agg(F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_documents")))

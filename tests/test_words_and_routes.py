@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 
 from tessera.operators.graph import fewest_steps
+from tessera.operators.text import rows_with_all_words
 from tessera.plans import prose, routes, search
 from tests.tables import lines, make_tables
 
@@ -38,6 +39,15 @@ def test_searches_answered_by_lines(spark):
                    ("moon", 1, 0, 0), ("the moon", 1, 0, 0)}
 
 
+def test_rows_are_not_gathered_to_meet_word_sets(spark):
+    rows = spark.createDataFrame([("a", "the union of states"), ("b", "the moon")], "file string, value string")
+    sets = spark.createDataFrame([(["the", "union"],), (["the"],), (["moon", "union"],)], "words array<string>")
+    found = rows_with_all_words(rows, "file", "value", sets)
+    joins = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Join" in line]
+    assert "SortMergeJoin" in joins[0]
+    assert {(*r["words"], r["n_rows"], r["n_documents"]) for r in found.collect()} == {("the", "union", 1, 1), ("the", 2, 2)}
+
+
 def test_fewest_legs_equal_a_plain_search(spark, odd):
     legs = {}
     for a, b in routes.route_edges(spark, odd).collect():
