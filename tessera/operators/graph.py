@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tessera.session import checkpoint_dir
+from tessera.session import bounded_tasks, checkpoint_dir
 
 
 def reverse_edges(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -202,12 +202,14 @@ def connected_components(edges: DataFrame, src: str, dst: str, max_iter: int = 5
     """Weakly connected components: ``(node, component, size)`` where component is the smallest node.
     Nodes whose only edges are self loops are components of their own."""
     rounds = _Rounds(edges.sparkSession)
-    labels = (graph_nodes(edges, src, dst).join(component_labels(edges, src, dst, max_iter), "node", "left")
-              .select("node", F.coalesce("component", "node").alias("component")))
-    labels = rounds.table(labels)
-    # The sizes are stored first, so that the join meets two plain tables and a huge component is split.
-    sizes = rounds.table(labels.groupBy("component").agg(F.count(F.lit(1)).alias("size")))
-    return labels.join(sizes, "component").select("node", "component", "size")
+    # The labels travel along both directions of an edge.
+    with bounded_tasks(edges.sparkSession, 2 * edges.count()):
+        labels = (graph_nodes(edges, src, dst).join(component_labels(edges, src, dst, max_iter), "node", "left")
+                  .select("node", F.coalesce("component", "node").alias("component")))
+        labels = rounds.table(labels)
+        # The sizes are stored first, so that the join meets two plain tables and a huge component is split.
+        sizes = rounds.table(labels.groupBy("component").agg(F.count(F.lit(1)).alias("size")))
+        return rounds.table(labels.join(sizes, "component").select("node", "component", "size"))
 
 
 def hop_distance(edges: DataFrame, src: str, dst: str, target, max_depth: int) -> DataFrame:
