@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tessera.operators import stats
 from tessera.plans.citations import citations
 from tessera.plans.patents import RECORDS_CTE, patent_records
-from tessera.session import run_path
+from tessera.session import bounded_tasks, run_path
 from tessera.sources.sinks import stored, write_table
 
 CITATION_MEASURES_SQL = "WITH " + RECORDS_CTE + """,
@@ -282,9 +282,10 @@ def citation_measures(edges: DataFrame, grants: DataFrame) -> DataFrame:
 
 def patent_citation_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute originality, generality, citation lags and coverage of every grant, written as a table."""
-    grants = stored(patent_records(spark, data_dir).select("patent", "gyear", "appyear", "nclass"), "grants")
-    path = run_path(spark, "patent_citation_measures")
-    write_table(citation_measures(citations(spark, data_dir), grants), path)
+    edges, path = citations(spark, data_dir), run_path(spark, "patent_citation_measures")
+    with bounded_tasks(spark, edges.count()):
+        grants = stored(patent_records(spark, data_dir).select("patent", "gyear", "appyear", "nclass"), "grants")
+        write_table(citation_measures(edges, grants), path)
     return spark.read.parquet(path)
 
 
