@@ -340,13 +340,9 @@ def citation_half_life_by_grant_year(spark: SparkSession, data_dir: str) -> Data
     smallest lag (citing minus cited grant year) by which it has received at least half of those
     citations. Lags take few distinct values, so per-patent running sums stay short even for the
     most cited patent, and the median per year is read from counts of half-lives."""
-    flows = lag_counts(citations(spark, data_dir), patent_records(spark, data_dir))
-    per_patent = Window.partitionBy("cited").orderBy("lag").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (flows.withColumn("cum", F.sum("n").over(per_patent))
-              .withColumn("total", F.sum("n").over(Window.partitionBy("cited"))))
-    half = (ranked.where(F.col("cum") * 2 >= F.col("total"))
-            .groupBy("cited", "gyear").agg(F.min("lag").alias("half_life")))
-    counts = half.groupBy("gyear", "half_life").agg(F.count(F.lit(1)).alias("m"))
+    edges = citations(spark, data_dir)
+    with bounded_tasks(spark, edges.count()):
+        counts = stored(half_lives(lag_counts(edges, patent_records(spark, data_dir))), "half-lives")
     running = Window.partitionBy("gyear").orderBy("half_life").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     counts = (counts.withColumn("cum", F.sum("m").over(running))
               .withColumn("n", F.sum("m").over(Window.partitionBy("gyear"))))
@@ -357,6 +353,16 @@ def citation_half_life_by_grant_year(spark: SparkSession, data_dir: str) -> Data
     ).select(F.col("gyear").cast("int"), "n_patents", "median_half_life", "mean_half_life")
 
 
+def half_lives(flows: DataFrame) -> DataFrame:
+    """``(gyear, half_life, m)``: how many cited patents of a grant year have each half-life."""
+    per_patent = Window.partitionBy("cited").orderBy("lag").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = (flows.withColumn("cum", F.sum("n").over(per_patent))
+              .withColumn("total", F.sum("n").over(Window.partitionBy("cited"))))
+    half = (ranked.where(F.col("cum") * 2 >= F.col("total"))
+            .groupBy("cited", "gyear").agg(F.min("lag").alias("half_life")))
+    return half.groupBy("gyear", "half_life").agg(F.count(F.lit(1)).alias("m"))
+
+
 def lag_counts(edges: DataFrame, records: DataFrame) -> DataFrame:
     """Citation rows per (cited patent, its grant year, lag in years), both ends with a grant year;
     aggregated per (citing year, cited) before the join on ``cited``."""
