@@ -14,7 +14,7 @@ from tessera.operators import graph, records, stats
 from tessera.operators.cooccurrence import shared_pairs
 from tessera.operators.custom import chain
 from tessera.plans.common import dataset_place, table, write_tsv_and_read
-from tessera.session import run_path
+from tessera.session import bounded_tasks, run_path
 from tessera.sources.snapshots import publish
 from tessera.sources.sinks import read_back_lines, write_lines, write_table
 
@@ -234,8 +234,9 @@ def citation_hop_distance(spark: SparkSession, data_dir: str, target: int = HOP_
 def co_cited_patents(spark: SparkSession, data_dir: str, min_shared: int = 2) -> DataFrame:
     """Related patents: pairs that at least ``min_shared`` later patents cite together, with the cosine
     similarity of the two sets of citing patents."""
-    edges = graph.simple_edges(citations(spark, data_dir), "citing", "cited")
-    pairs = shared_pairs(edges, "src", "dst", min_shared)
+    rows = citations(spark, data_dir)
+    with bounded_tasks(spark, rows.count()):
+        pairs = shared_pairs(graph.simple_edges(rows, "citing", "cited"), "src", "dst", min_shared)
     similarity = F.col("n_shared") / F.sqrt(F.col("n_a").cast("double") * F.col("n_b"))
     return pairs.select(F.col("item_a").alias("patent_a"), F.col("item_b").alias("patent_b"), "n_shared",
                         similarity.alias("similarity"))

@@ -8,11 +8,13 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tessera.operators.cooccurrence import shared_pairs
 from tessera.operators.sequences import next_steps
-from tessera.plans import ledger, patent_citations, prose
+from tessera.plans import citations, ledger, patent_citations, prose
+from tessera.session import TASK_ROWS, TASK_SIZES, bounded_tasks
 from tests.tables import lines, make_tables
 
 
@@ -78,3 +80,32 @@ def test_measures_of_a_small_graph(spark):
     assert got[4] == pytest.approx((0.8, 1 - (9 + 1) / 16, None, 1995 - (1980 + 2 * 1985 + 1990) / 4, None))
     assert got[1] == pytest.approx((None, None, 0.5, None, None))  # its own application year is unknown
     assert got[2] == pytest.approx((1, 0, None, 5, 7))  # cited by a grant without a class
+
+
+def test_tasks_grow_in_number_not_in_size(spark):
+    names = ["spark.sql.shuffle.partitions", *TASK_SIZES]
+    before = [spark.conf.get(name) for name in names]
+    with bounded_tasks(spark, 40 * TASK_ROWS):
+        assert spark.conf.get(names[0]) == "40"
+        with bounded_tasks(spark, 1):
+            assert spark.conf.get(names[0]) == "40"
+    assert [spark.conf.get(name) for name in names] == before
+
+
+def test_citation_jobs_plan_their_tasks_by_rows(spark, monkeypatch):
+    monkeypatch.setattr("tessera.session.TASK_ROWS", 5)
+    planned = []
+    write = DataFrameWriter.parquet
+
+    def noted(self, *args, **options):
+        planned.append(int(spark.conf.get("spark.sql.shuffle.partitions")))
+        write(self, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    folder = make_tables(spark, {"citations": [(i, j) for i in range(10, 25) for j in range(1, 5)], "patent_lines": lines("a")})
+    planned.clear()
+    for job in (citations.co_cited_patents, citations.citation_components, patent_citations.patent_citation_measures,
+                patent_citations.citation_half_life_by_grant_year):
+        job(spark, folder)
+        assert planned and min(planned) >= 12, job
+        planned.clear()
