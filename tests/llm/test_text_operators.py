@@ -8,6 +8,7 @@ import re
 
 import pytest
 
+from tessera.llm import similarity_join
 from tessera.llm.decontamination import find_benchmark
 from tessera.llm.packing import pack_documents
 from tessera.llm.personal_data import exact_spans, find_personal_data, fit_span_model, mask_text
@@ -74,6 +75,22 @@ def test_members_of_one_prefix_group_are_compared(spark):
     assert {(r["doc_id"], r["component_id"]) for r in got} == {(i, 0) for i in range(20)} | {(100 + i, 100) for i in range(50)}
 
 
+def test_large_candidate_groups_are_stored_once(spark, monkeypatch):
+    # Made-up texts: all share their rarest words, so they are one candidate group of many blocks.
+    stored = {}
+    keep = similarity_join.keep
+    monkeypatch.setattr(similarity_join, "BLOCK", 8)
+    monkeypatch.setattr(similarity_join, "SHORT_LIST", 4)
+    monkeypatch.setattr(similarity_join, "keep", lambda df, name, **rows: stored.setdefault(name, keep(df, name, **rows)))
+    shared = [f"r{i}" for i in range(30)]
+    rows = [(10 * i + j, " ".join(shared + [f"c{i}w{k}" for k in range(20)] + [f"c{i}v{j}"])) for i in range(20) for j in range(3)]
+    common = [(1000 + i, " ".join(f"c{i}w{k}" for i in range(20) for k in range(20))) for i in range(100)]
+    got = join_similar(spark.createDataFrame(rows + common, "doc_id long, text string"), 1, 90).collect()
+    assert {(r["doc_id"], r["component_id"]) for r in got} == {(i, i // 10 * 10) for i, _ in rows} | {(i, 1000) for i, _ in common}
+    sizes = [len(r["members"]) // 8 for r in stored["set-blocks"].collect()]
+    assert sum(sizes) == len(rows) and len(sizes) > 2
+
+
 def test_repeated_strings_are_removed_to_the_byte(spark, rows):
     size = 60
     raw = [(i, (t or "").encode()) for i, t, *_ in rows]
