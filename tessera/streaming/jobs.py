@@ -130,14 +130,14 @@ def searches_per_user_hour_stream(stream: DataFrame, sink: str, checkpoint: str)
 
 def url_hits_stream(stream: DataFrame, sink: str, checkpoint: str, quarantine: str) -> DataFrame:
     """Hits per valid URL over a stream of access-log lines. Each batch writes its invalid lines
-    (with reason) to the quarantine and its partial counts to the sink, both keyed by batch id."""
+    (with reason) to the quarantine and its partial counts to the sink, both keyed by batch id. The lines are
+    checked for each of the two: that takes less than keeping a copy of the whole batch and reading it back."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        checked = checked_urls(batch).persist()
+        checked = checked_urls(batch)
         write_batch_once(checked.where(F.col("reason").isNotNull()).select("file", "line_no", "value", "reason"),
                          quarantine, batch_id)
         write_batch_once(checked.where(F.col("reason").isNull()).groupBy("url").agg(F.count(F.lit(1)).alias("n")),
                          sink, batch_id)
-        checked.unpersist()
 
     run_available(stream, sink, checkpoint, output_mode="append", writer=write)
     return summed_by_key(stream.sparkSession, sink, ["url"], "n", "url STRING, n BIGINT")

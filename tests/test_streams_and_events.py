@@ -81,6 +81,17 @@ def test_url_stream_quarantines_and_counts(spark):
     assert reasons == ["bad_scheme", "no_tab"]
 
 
+def test_url_hits_keep_no_copy_of_a_batch(spark, monkeypatch):
+    lines = [("w/a.log", 1, "00:00:01\thttp://a.example/x"), ("w/a.log", 2, "no tab")]
+    run, kept = tempfile.mkdtemp(prefix="tessera-stream-"), []
+    _land(spark, f"{run}/landing", "url_log", lines, "a")
+    stream = _stream(spark, f"{run}/landing", "url_log")
+    persist = type(stream).persist
+    monkeypatch.setattr(type(stream), "persist", lambda df, *level: kept.append(df) or persist(df, *level))
+    assert jobs.url_hits_stream(stream, f"{run}/sink", f"{run}/ckpt", f"{run}/q").count() == 1
+    assert not kept
+
+
 def test_event_time_audit_classes(spark):
     rows = [(1, 1_772_000_000_000), (2, None), (3, 1_771_000_000_000), (4, 1_772_000_000), (5, 1_773_000_000_000),
             (5, 1_773_000_000_000), (6, 1_772_500_000_000)]
