@@ -97,13 +97,15 @@ class AttentionModel:
         return x, q, k, v, a, h, logits
 
     def fit(self, inputs: np.ndarray, targets: np.ndarray, steps: int = 800, batch: int = 256, seed: int = 0, rate: float = 0.01) -> AttentionModel:
-        """Adam on random batches; ``targets`` are classes, -1 where there is none."""
+        """Adam on batches in random order, every window once before any is used again; ``targets`` are
+        classes, -1 where there is none."""
         first = rate
         rng = np.random.default_rng(seed)
         m = {k: np.zeros_like(v) for k, v in self.p.items()}
         s = {k: np.zeros_like(v) for k, v in self.p.items()}
+        order = rng.permutation(len(inputs))
         for step in range(1, steps + 1):
-            pick = rng.integers(0, len(inputs), batch)
+            pick = order[np.arange((step - 1) * batch, step * batch) % len(order)]
             grads = self._gradients(inputs[pick], targets[pick])
             rate = first * (1 - step / (steps + 1))
             for k, g in grads.items():

@@ -1,8 +1,8 @@
 """Language-model scores of whole texts, beside those of a plain word-count model.
 
 Texts are encoded into subword ids once. Ids and pairs of neighbouring ids are counted over all training
-texts; the attention model starts from these counts and is trained on windows from all over the corpus,
-whose number grows with it. For the word-count model, very frequent words are counted ahead and
+texts; the attention model starts from these counts and is trained on all windows of these texts, in the
+tasks that read them. For the word-count model, very frequent words are counted ahead and
 shared with every task, so no task holds all texts with a common word; other words meet by their code.
 """
 
@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,9 +29,7 @@ END = VOCABULARY - 1
 #: A word is frequent if it is at least this share of all training words; so there are at most 1 / FREQUENT.
 FREQUENT = 1 / 20_000
 _BUCKETS = 1 << 20
-#: The attention model learns from this share of all training windows, and from so many more in any corpus.
-SHARE, MORE = 1 / 64, 100_000
-#: Windows that one task learns from.
+#: Windows that a task learns from at a time.
 PART = 50_000
 #: Sums of weights that reach the driver at most.
 SUMS = 64
@@ -144,60 +142,81 @@ def _encoded(docs: DataFrame, folder: str) -> DataFrame:
     return docs.select("doc_id", "key", "train", "text").mapInArrow(encode, "doc_id long, key long, train boolean, ids binary")
 
 
-def training_windows(encoded: DataFrame, total: int) -> DataFrame:
-    """``(part, code, ids)``: windows of the texts ``encoded(key, ids)``, which have about ``total``, chosen by
-    hash from anywhere in them; ``ids`` holds the inputs, then the targets, -1 beyond a text's end."""
-    wanted = min(total, MORE + int(total * SHARE))
-    least = np.uint64(int((1 - wanted / max(1, total)) * (2**64 - 2**12)))
-    parts = max(1, round(wanted / PART))
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, 200):
-                raw = [np.append(np.frombuffer(r, np.uint16), np.uint16(END)) for r in batch.column("ids").slice(start, 200).to_pylist()]
-                keys = batch.column("key").slice(start, 200).to_numpy().view(np.uint64)
-                bounds, ids = np.cumsum([0, *map(len, raw)]), np.concatenate(raw).astype(np.int32)
-                code = lambda text, first: mix(keys[text] + mix((first - bounds[text]).astype(np.uint64)))
-                inputs, target, text = windows(ids, bounds, END, lambda text, first: code(text, first) >= least)
-                codes = code(text, target[:, 0])
-                rows = np.hstack([inputs, np.where(target >= 0, ids[target], -1)]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([pa.array((codes % np.uint64(parts)).astype(np.int32)), pa.array(codes.view(np.int64)),
-                                                  pa.array([r.tobytes() for r in rows], pa.binary())], ["part", "code", "ids"])
-
-    return encoded.select("key", "ids").mapInArrow(cut, "part int, code long, ids binary")
-
-
-def _fit(successors: Successors, shared: Broadcast[bytes], sample: DataFrame) -> dict[str, np.ndarray]:
-    """Weights of the attention model: fitted to one part of the windows, then to every part from there;
-    the mean of these counts. Tasks add the weights up, so the driver gets a fixed number of sums."""
-
-    def learn(model: AttentionModel, found: pa.Table, **settings) -> dict[str, np.ndarray]:
-        found = found.sort_by("code")  # so that the same windows give the same weights
-        ids = np.frombuffer(b"".join(found["ids"].to_pylist()), np.int32).reshape(found.num_rows, -1)
-        inputs, target = ids[:, :-STEP], ids[:, -STEP:]
+def training_windows(batches: Iterator[pa.RecordBatch], share: float = 1) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """``(codes, rows)`` of all windows of the texts in ``batches(key, ids)``, or of a share of them chosen by hash;
+    a row holds a window's inputs, then its targets, -1 beyond a text's end."""
+    least = np.uint64(int((1 - min(1, share)) * (2**64 - 2**12)))
+    for batch in batches:
+        for start in range(0, batch.num_rows, 200):
+            raw = [np.append(np.frombuffer(r, np.uint16), np.uint16(END)) for r in batch.column("ids").slice(start, 200).to_pylist()]
+            keys = batch.column("key").slice(start, 200).to_numpy().view(np.uint64)
+            bounds, ids = np.cumsum([0, *map(len, raw)]), np.concatenate(raw).astype(np.int32)
+            code = lambda text, first: mix(keys[text] + mix((first - bounds[text]).astype(np.uint64)))
+            inputs, target, text = windows(ids, bounds, END, lambda text, first: code(text, first) >= least)
+            yield code(text, target[:, 0]), np.hstack([inputs, np.where(target >= 0, ids[target], -1)]).astype(np.int32)
+
+
+def _portions(found: Iterator[tuple[np.ndarray, np.ndarray]], size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The same windows, at least ``size`` at a time except for the last ones."""
+    held, n = [], 0
+    for codes, rows in found:
+        held.append((codes, rows))
+        n += len(codes)
+        if n >= size:
+            yield tuple(map(np.concatenate, zip(*held)))
+            held, n = [], 0
+    if n:
+        yield tuple(map(np.concatenate, zip(*held)))
+
+
+def _fit(successors: Successors, shared: Broadcast[bytes], encoded: DataFrame, total: int) -> dict[str, np.ndarray]:
+    """Weights of the attention model, learned from all windows of ``encoded``, which has about ``total``.
+
+    A first fit to some windows gives the start. From there every task learns from all windows of its texts, a
+    portion at a time, and the mean over all windows counts. The windows never leave the tasks that read the texts,
+    and tasks add the weights up, so the driver gets a fixed number of sums."""
+
+    def learn(model: AttentionModel, codes: np.ndarray, rows: np.ndarray, **settings) -> dict[str, np.ndarray]:
+        rows = rows[np.argsort(codes, kind="stable")]  # so that the same windows give the same weights
+        inputs, target = rows[:, :-STEP], rows[:, -STEP:]
         return model.fit(inputs, np.where(target >= 0, model.classes[target], -1), **settings).p
 
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for codes, rows in training_windows(batches, PART / max(1, total)):
+            yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array([r.tobytes() for r in rows], pa.binary())], ["code", "ids"])
+
+    encoded = encoded.select("key", "ids")
     model = AttentionModel(successors.classes, successors.after, END)
-    first = sample.where("part = 0").toArrow()
-    if not first.num_rows:
-        return model.p
-    start = learn(model, first)
+    first = encoded.mapInArrow(choose, "code long, ids binary").toArrow()
+    start = model.p
+    if first.num_rows:
+        rows = np.frombuffer(b"".join(first["ids"].to_pylist()), np.int32).reshape(first.num_rows, -1)
+        start = learn(model, first["code"].to_numpy().view(np.uint64), rows)
 
-    def refine(group: pa.Table) -> pa.Table:
+    def refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         successors = pickle.loads(shared.value)
         model = AttentionModel(successors.classes, successors.after, END)
-        model.p = {k: v.copy() for k, v in start.items()}
-        weights = learn(model, group, steps=-(-group.num_rows // 256), rate=0.003)
-        return pa.table({"part": group["part"][:1], "weights": pa.array([pickle.dumps(weights)], pa.binary())})
+        n, sums = 0, {k: np.zeros(v.shape) for k, v in start.items()}
+        for codes, rows in _portions(training_windows(batches), PART):
+            model.p = {k: v.copy() for k, v in start.items()}
+            weights = learn(model, codes, rows, steps=-(-len(codes) // 256), rate=0.003)
+            n += len(codes)
+            for k, v in weights.items():
+                sums[k] += len(codes) * v.astype(float)
+        if n:
+            yield pa.RecordBatch.from_arrays([pa.array([n]), pa.array([TaskContext.get().partitionId()], pa.int32()),
+                                              pa.array([pickle.dumps(sums)], pa.binary())], ["n", "part", "weights"])
 
     def add(group: pa.Table) -> pa.Table:
         group = group.sort_by("part")
         each = [pickle.loads(w) for w in group["weights"].to_pylist()]
-        sums = {k: np.sum([w[k] for w in each], axis=0, dtype=float) for k in start}
-        return pa.table({"n": [len(each)], "part": group["part"][:1], "weights": pa.array([pickle.dumps(sums)], pa.binary())})
+        sums = {k: np.sum([w[k] for w in each], axis=0) for k in start}
+        return pa.table({"n": [sum(group["n"].to_pylist())], "part": group["part"][:1], "weights": pa.array([pickle.dumps(sums)], pa.binary())})
 
-    found = (sample.groupBy("part").applyInArrow(refine, "part int, weights binary")
-             .groupBy(F.col("part") % SUMS).applyInArrow(add, "n long, part int, weights binary").toArrow().sort_by("part"))
+    schema = "n long, part int, weights binary"
+    found = encoded.mapInArrow(refine, schema).groupBy(F.col("part") % SUMS).applyInArrow(add, schema).toArrow().sort_by("part")
+    if not found.num_rows:
+        return start
     each, n = [pickle.loads(w) for w in found["weights"].to_pylist()], sum(found["n"].to_pylist())
     return {k: (np.sum([w[k] for w in each], axis=0) / n).astype(np.float32) for k in start}
 
@@ -219,9 +238,8 @@ def score_texts(docs: DataFrame, train: Column, tokenizer_dir: str | None = None
     successors = Successors(pairs, counts, id_classes(neighbour_sketches(pairs, counts), counts))
     # On average, a text's last window is half full.
     total = int(counts.sum() // STEP + counts[END] // 2)
-    sample = keep(training_windows(encoded.where("train"), total), "training-windows")
     shared = docs.sparkSession.sparkContext.broadcast(successors.packed())
-    weights = _fit(successors, shared, sample)
+    weights = _fit(successors, shared, encoded.where("train"), total)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         successors = pickle.loads(shared.value)

@@ -7,11 +7,12 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tessera.llm.archives import read_archives, write_archives
-from tessera.llm.attention import id_classes
+from tessera.llm.attention import AttentionModel, id_classes
 from tessera.llm.embedding_join import link_embeddings
 from tessera.llm.language import codewords, fit_languages, identify_languages
 from tessera.llm.linking import linked_groups
@@ -134,7 +135,7 @@ def test_shares_of_successors_sum_to_one(spark):
         assert np.allclose(np.bincount(classes, within), 1, atol=1e-5)
 
 
-def test_all_parts_of_all_texts_teach_the_model(spark, monkeypatch):
+def test_all_parts_of_all_texts_teach_the_model(spark):
     # Made-up ids; each text's end has ids that stand nowhere else.
     texts = [np.append(np.arange(20_000) % 50, np.full(2_000, 100 + i)).astype(np.uint16) for i in range(8)]
     encoded = spark.createDataFrame([(i, t.tobytes()) for i, t in enumerate(texts)], "key long, ids binary")
@@ -142,14 +143,18 @@ def test_all_parts_of_all_texts_teach_the_model(spark, monkeypatch):
     counts = id_counts(pairs, 50_257)
     classes = id_classes(neighbour_sketches(pairs, counts), counts)
     assert (classes[100:108] != classes[200]).all()
-    monkeypatch.setattr("tessera.llm.scoring.MORE", 0)
-    monkeypatch.setattr("tessera.llm.scoring.SHARE", 0.25)
-    sizes = []
     for n in (4, 8):
-        found = [np.frombuffer(r["ids"], np.int32) for r in training_windows(encoded.where(f"key < {n}"), n * 1376).collect()]
+        batch = pa.RecordBatch.from_pydict({"key": pa.array(range(n), pa.int64()), "ids": [t.tobytes() for t in texts[:n]]})
+        found = [row for _, rows in training_windows(iter([batch])) for row in rows]
         assert {100 + i for i in range(n)} <= set(np.concatenate(found).tolist())
-        sizes.append(len(found))
-    assert abs(sizes[0] - 1376) < 150 and abs(sizes[1] - 2752) < 200
+        assert len(found) == n * 1376
+
+
+def test_the_model_learns_from_every_window_once():
+    model, seen = AttentionModel(np.zeros(10, np.int32), np.zeros((10, 4), np.float32), 9), []
+    model._gradients = lambda inputs, targets: seen.append(inputs) or {}
+    model.fit(np.arange(700)[:, None], np.zeros((700, 1)), steps=3)
+    assert set(np.concatenate(seen)[:700].ravel().tolist()) == set(range(700))
 
 
 def test_scores_beat_word_counts_on_ordered_texts(spark):
