@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -31,16 +32,24 @@ class SubwordEncoder:
     ``byte_bpe_50k.json`` and ``byte_bpe_50k.tiktoken``; ``held`` bounds the pieces kept in memory."""
 
     def __init__(self, folder: str, held: int = 1_000_000):
-        self.tokenizer = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
+        self.folder = folder
+        self.special = [t.content.encode() for t in self._load().get_added_tokens_decoder().values()]
         lines = Path(folder, "byte_bpe_50k.tiktoken").read_bytes().splitlines()
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.ranks = tiktoken.Encoding("pieces", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.lengths = np.zeros(max(ranks.values()) + 1, np.int64)
         self.lengths[list(ranks.values())] = [len(token) for token in ranks]
-        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.held = held
         self._forget()
 
+    def _load(self) -> Tokenizer:
+        return Tokenizer.from_file(f"{self.folder}/byte_bpe_50k.json")
+
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        """Held only by workers that meet a special token."""
+        return self._load()
+
     def _forget(self) -> None:
         self.codes, self.at, self.n = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.pool = np.zeros(0, np.uint16)
@@ -60,7 +69,7 @@ class SubwordEncoder:
         n = np.concatenate(counts).astype(np.int64)
         codes = np.concatenate([self.codes, codes[order]])
         at = np.concatenate([self.at, len(self.pool) + np.cumsum(n) - n])
-        by_code = np.argsort(codes)
+        by_code = np.argsort(codes, kind="stable")  # fast, as the codes are a few sorted runs
         self.codes, self.at, self.n = codes[by_code], at[by_code], np.concatenate([self.n, n])[by_code]
         self.pool = np.concatenate([self.pool, np.concatenate(ids).astype(np.uint16)])
 
