@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.codes import MARKS, utf8_blocks, words
-from tessera.llm.store import in_fold, table
+from tessera.llm.store import in_fold, keep, table
 
 #: Names of groups of people that may stand in for each other, by language.
 GROUPS = {
@@ -59,6 +59,21 @@ def _word_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(sets, pa.binary())], ["toxic", "words"])
 
 
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many texts of each batch hold a word, and the sum of their labels."""
+    for batch in batches:
+        raw = batch.column("words").to_pylist()
+        words, where = np.unique(np.frombuffer(b"".join(raw), np.uint32), return_inverse=True)
+        toxic = np.repeat(batch.column("toxic").to_numpy(), [len(r) // 4 for r in raw])
+        yield pa.RecordBatch.from_arrays([pa.array(words.astype(np.int64)), pa.array(np.bincount(where, minlength=len(words))),
+                                          pa.array(np.bincount(where, toxic, len(words)).astype(np.int64))], ["word", "n", "toxic"])
+
+
+def _rate(toxic: float, n: int) -> float:
+    """The share of toxic texts, never 0 or 1."""
+    return (toxic + 1) / (n + 2)
+
+
 class ToxicityModel:
     """A logistic model over the presence of words and stems. ``fit`` chooses words that depend on the label
     beyond ``least_z`` standard errors, and all group names."""
@@ -71,24 +86,21 @@ class ToxicityModel:
         self.fairness, self.ridge, self.least_z = fairness, ridge, least_z
         self.codes, self.weights, self.bias = np.zeros(0, np.uint32), np.zeros(0), 0.0
 
+    def telling(self, codes: np.ndarray, n: np.ndarray, toxic: np.ndarray, rate: float) -> np.ndarray:
+        """Which words the model takes, given how many texts hold each and how many of these are toxic."""
+        z = (toxic - n * rate) / np.sqrt(n * rate * (1 - rate) + 0.5)
+        return ((np.abs(z) >= self.least_z) & (n >= LEAST)) | np.isin(codes, self.names)
+
     def fit(self, sets: list[np.ndarray], labels: np.ndarray, steps: int = 600) -> ToxicityModel:
         labels = np.asarray(labels, float)
         if not len(labels):
             return self
-        rate = (labels.sum() + 1) / (len(labels) + 2)
+        rate = _rate(labels.sum(), len(labels))
         self.bias = float(np.log(rate / (1 - rate)))
-        # Most words are too rare to count. They go by a rough count first, which spares the driver their copies.
-        bucket, rough = np.uint32((1 << 22) - 1), np.zeros(1 << 22, np.int32)
-        for s in sets:
-            np.add.at(rough, s & bucket, 1)
-        rough[self.names & bucket] = LEAST
-        sets = [s[rough[s & bucket] >= LEAST] for s in sets]
         rows = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
         codes, cols = np.unique(np.concatenate(sets), return_inverse=True)
         n = np.bincount(cols, minlength=len(codes))
-        z = (np.bincount(cols, labels[rows], minlength=len(codes)) - n * rate) / np.sqrt(n * rate * (1 - rate) + 0.5)
-        group = np.isin(codes, self.names)
-        kept = ((np.abs(z) >= self.least_z) & (n >= LEAST)) | group
+        kept = self.telling(codes, n, np.bincount(cols, labels[rows], minlength=len(codes)), rate)
         self.codes = codes[kept]
         place = np.cumsum(kept) - 1
         rows, cols = rows[kept[cols]], place[cols[kept[cols]]]
@@ -133,12 +145,26 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 10_000, fo
     sample = (labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & ~in_fold("doc_id", folds, held_out))
               .select("doc_id", F.col("toxic").cast("int").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(most_rows))
-    rows = (docs.where(F.col("text").isNotNull()).select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-            .select("toxic", "text").mapInArrow(_word_sets, "toxic int, words binary").toArrow())
+    sets = keep(docs.where(F.col("text").isNotNull()).select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+                .select("toxic", "text").mapInArrow(_word_sets, "toxic int, words binary"), "labelled-words")
+    # The tasks choose the words that tell something, so the driver never holds the others.
+    model = ToxicityModel()
+    total = sets.agg(F.count("toxic").alias("n"), F.sum("toxic").alias("toxic")).first()
+    found = (sets.mapInArrow(_word_counts, "word long, n long, toxic long").groupBy("word").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
+             .where((F.col("n") >= LEAST) | F.col("word").isin(np.unique(model.names).tolist())).toArrow().sort_by("word"))
+    words, n, toxic = (found[c].to_numpy() for c in ("word", "n", "toxic"))
+    chosen = words[model.telling(words, n, toxic, _rate(total["toxic"] or 0, total["n"]))].astype(np.uint32)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            raw = batch.column("words").to_pylist()
+            held = [np.intersect1d(np.frombuffer(r, np.uint32), chosen, assume_unique=True).tobytes() for r in raw]
+            yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array([hashlib.md5(r).digest() for r in raw], pa.binary()), pa.array(held, pa.binary())],
+                                             ["toxic", "text", "words"])
+
     # In a fixed order, so that the same sample gives the same model.
-    toxic, held = rows["toxic"].to_pylist(), [memoryview(x.as_buffer()) for x in rows["words"]]
-    order = sorted(range(len(held)), key=lambda i: (toxic[i], hashlib.md5(held[i]).digest()))
-    return ToxicityModel().fit([np.frombuffer(held[i], np.uint32) for i in order], np.array([toxic[i] for i in order]))
+    rows = sets.mapInArrow(choose, "toxic int, text binary, words binary").toArrow().sort_by([("toxic", "ascending"), ("text", "ascending")])
+    return model.fit([np.frombuffer(r, np.uint32) for r in rows["words"].to_pylist()], rows["toxic"].to_numpy())
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

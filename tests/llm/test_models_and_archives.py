@@ -106,6 +106,26 @@ def test_toxicity_of_held_out_and_odd_rows(spark, sf01):
     assert all(0 <= r["toxicity"] <= 1 for r in score_toxicity(odd, none).collect())
 
 
+def test_only_telling_words_of_labelled_texts_reach_the_driver(spark, monkeypatch):
+    # Made-up texts and labels.
+    rng = np.random.default_rng(3)
+    texts = [" ".join([*(f"{w}word" for w in rng.integers(100, 130, 12)), *["idiot", "women"][i % 3:][:1]]) for i in range(300)]
+    labels = [int(i % 3 == 0) for i in range(300)]
+    seen = []
+    fit = ToxicityModel.fit
+    monkeypatch.setattr(ToxicityModel, "fit", lambda self, sets, labels: seen.extend(sets) or fit(self, sets, labels))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = fit_toxicity(docs, spark.createDataFrame(list(enumerate(labels)), "doc_id long, toxic int"), folds=1, held_out=1)
+    assert len(seen) == 300 and max(map(len, seen)) <= 3
+    whole = []
+    for text in texts:
+        data = np.frombuffer(text.encode(), np.uint8)
+        whole.append(np.unique(features(np.array([0, len(data)]), data)[0]))
+    same = fit(ToxicityModel(), whole, np.array(labels))
+    assert word_code("idiot") in model.codes and np.array_equal(model.codes, same.codes)
+    assert np.allclose(model.weights, same.weights, atol=1e-3) and math.isclose(model.bias, same.bias, abs_tol=1e-3)
+
+
 @pytest.mark.parametrize("classes", [2, 4, 5, 12])
 def test_codewords_differ(classes):
     code = codewords(classes)
