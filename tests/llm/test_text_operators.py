@@ -6,6 +6,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 
 from tessera.llm import similarity_join
@@ -170,3 +171,24 @@ def test_loose_spans_need_votes(spark):
     docs = spark.createDataFrame(docs + [(500, None, 0, 0), (501, "", 0, 0)], SCHEMA)
     found = {r["doc_id"]: r["spans"] for r in find_personal_data(docs, fit_span_model(docs)).collect()}
     assert found[3] == "phone:7:19" and found[103] == "" and found[500] == "" and found[501] == ""
+
+
+def test_blocks_of_many_members_meet_in_a_bounded_number_of_tasks(spark, monkeypatch):
+    tasks, keep = {}, similarity_join.keep
+
+    def counted(df, name, **rows):
+        tasks[name] = df.rdd.getNumPartitions()
+        assert tasks[name] <= 64
+        return keep(df, name, **rows)
+
+    monkeypatch.setattr(similarity_join, "BLOCK", 8)
+    monkeypatch.setattr(similarity_join, "PARTS", 4, raising=False)
+    monkeypatch.setattr(similarity_join, "keep", counted)
+    codes = np.arange(1, 11, dtype=np.uint64).tobytes()
+    sets = spark.createDataFrame([(1, i, 40, codes) for i in range(40)], "cluster long, member long, n long, codes binary")
+    links = similarity_join._block_links(sets, 4_000, 90).collect()
+    group = {i: i for i in range(40)}
+    for _ in range(40):
+        for link in links:
+            group[link["src"]] = group[link["dst"]] = min(group[link["src"]], group[link["dst"]])
+    assert tasks["block-links"] == 16 and set(group.values()) == {0}
