@@ -15,6 +15,8 @@ import numpy as np
 STEP, CONTEXT = 16, 16
 #: Bound of attention scores and of what attention adds to a class's log probability, either way.
 LIMIT = np.float32(40)
+#: Windows computed at a time, so that their arrays stay in the cache.
+BLOCK = 128
 
 
 def id_classes(points: np.ndarray, counts: np.ndarray, classes: int = 128, frequent: int = 3000) -> np.ndarray:
@@ -78,23 +80,32 @@ class AttentionModel:
         self.p = {k: (rng.standard_normal(s) * scale.get(k, 0.3)).astype(np.float32) for k, s in shapes.items()}
         rows, columns = np.arange(CONTEXT, CONTEXT + STEP)[:, None], np.arange(CONTEXT + STEP)
         self.mask = (columns <= rows).astype(np.float32)
+        self.room = np.empty((2, 0, classes), np.float32)
 
     def forward(self, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
+        """All steps from the inputs to the classes' logits, which last until the next call."""
         p = self.p
-        x = p["embed"][self.source[inputs]] + p["place"]
+        x = p["embed"].take(self.source[inputs], axis=0)
+        x += p["place"]
         last = x[:, CONTEXT:]
         q, k, v = last @ (p["query"] / np.float32(np.sqrt(x.shape[-1]))), x @ p["key"], x @ p["value"]
         # Clipped scores have safe exponentials; looking for each row's maximum takes far longer.
         a = q @ k.transpose(0, 2, 1)
         np.exp(np.clip(a, -LIMIT, LIMIT, out=a), out=a)
         a *= self.mask
-        a /= a.sum(axis=-1, keepdims=True)
-        h = last + a @ v
-        logits = h.reshape(-1, h.shape[-1]) @ p["out"]
+        a /= (a @ np.ones(a.shape[-1], np.float32))[..., None]
+        seen = a @ v
+        h = (last + seen).reshape(-1, x.shape[-1])
+        # The largest arrays are used again for the next windows; new ones cost more time than what fills them.
+        if len(self.room[0]) < len(h):
+            self.room = np.empty((2, len(h), len(p["bias"])), np.float32)
+        logits, after = self.room[:, :len(h)]
+        np.matmul(h, p["out"], out=logits)
         logits += p["bias"]
-        np.clip(logits, -LIMIT, LIMIT, out=logits)
-        logits += self.after[inputs[:, CONTEXT:].reshape(-1)]
-        return x, q, k, v, a, h, logits
+        if np.abs(h).max(initial=0) * np.abs(p["out"]).sum(axis=0).max() + np.abs(p["bias"]).max() > LIMIT:
+            np.clip(logits, -LIMIT, LIMIT, out=logits)
+        logits += self.after.take(inputs[:, CONTEXT:].reshape(-1), axis=0, out=after, mode="clip")
+        return x, q, k, v, a, seen, h, logits
 
     def fit(self, inputs: np.ndarray, targets: np.ndarray, steps: int = 800, batch: int = 256, seed: int = 0, rate: float = 0.01) -> AttentionModel:
         """Adam on batches in random order, every window once before any is used again; ``targets`` are
@@ -115,38 +126,53 @@ class AttentionModel:
         return self
 
     def _gradients(self, inputs: np.ndarray, targets: np.ndarray) -> dict[str, np.ndarray]:
+        share = np.float32(1 / max(1, np.count_nonzero(targets >= 0)))
+        total = {k: np.zeros_like(v) for k, v in self.p.items()}
+        for i in range(0, len(inputs), BLOCK):
+            for k, g in self._block_gradients(inputs[i:i + BLOCK], targets[i:i + BLOCK].reshape(-1), share).items():
+                total[k] += g
+        return total
+
+    def _block_gradients(self, inputs: np.ndarray, flat: np.ndarray, share: np.float32) -> dict[str, np.ndarray]:
+        """What some windows add to the gradients of a mean in which each target counts ``share``."""
         p = self.p
-        x, q, k, v, a, h, logits = self.forward(inputs)
-        flat = targets.reshape(-1)
+        x, q, k, v, a, seen, h, off = self.forward(inputs)
+        size = x.shape[-1]
         real = np.flatnonzero(flat >= 0)
-        off = np.exp(logits)
-        off /= off.sum(axis=1, keepdims=True)
-        off[real, flat[real]] -= 1
-        off[flat < 0] = 0
-        off /= max(1, len(real))
-        dh = (off @ p["out"].T).reshape(h.shape)
-        da = dh @ v.transpose(0, 2, 1)
-        ds = a * (da - (da * a).sum(axis=-1, keepdims=True))
+        np.exp(off, out=off)
+        off *= (np.where(flat >= 0, share, np.float32(0)) / (off @ np.ones(off.shape[1], np.float32)))[:, None]
+        off[real, flat[real]] -= share
+        dh = (off @ p["out"].T).reshape(seen.shape)
+        # A row's weighted mean of its scores' gradients is the product of dh with what the row has seen.
+        ds = dh @ v.transpose(0, 2, 1)
+        ds -= np.einsum("bis,bis->bi", dh, seen)[..., None]
+        ds *= a
         dq, dk, dv = ds @ k, ds.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ dh
-        scale = np.float32(1 / np.sqrt(x.shape[-1]))
-        dx = dk @ p["key"].T + dv @ p["value"].T
+        scale = np.float32(1 / np.sqrt(size))
+        dx = dk @ np.ascontiguousarray(p["key"].T)
+        dx += dv @ np.ascontiguousarray(p["value"].T)
         dx[:, CONTEXT:] += dh + dq @ p["query"].T * scale
+        each = lambda left, right: left.reshape(-1, size).T @ right.reshape(-1, size)
+        # Sorted by class, each class's rows are added up at once.
+        source = self.source[inputs].reshape(-1).astype(np.uint16)
+        order = np.argsort(source, kind="stable")
+        source = source[order]
+        first = np.flatnonzero(np.append(True, source[1:] != source[:-1]))
         embed = np.zeros_like(p["embed"])
-        np.add.at(embed, self.source[inputs], dx)
-        each = lambda left, right: np.tensordot(left, right, axes=([0, 1], [0, 1]))
+        embed[source[first]] = np.add.reduceat(dx.reshape(-1, size)[order], first, axis=0)
         return {"embed": embed, "place": dx.sum(axis=0), "query": each(x[:, CONTEXT:], dq) * scale, "key": each(x, dk),
-                "value": each(x, dv), "out": h.reshape(-1, h.shape[-1]).T @ off, "bias": off.sum(axis=0)}
+                "value": each(x, dv), "out": h.T @ off, "bias": np.ones(len(off), np.float32) @ off}
 
     def log_scores(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The natural log probability of the classes of each text's ids."""
         inputs, target, text = windows(ids, bounds, self.start)
         classes = self.classes[ids]
         out = np.zeros(len(bounds) - 1)
-        for i in range(0, len(inputs), 128):
-            logits = self.forward(inputs[i:i + 128])[-1]
-            place = target[i:i + 128].reshape(-1)
+        for i in range(0, len(inputs), BLOCK):
+            logits = self.forward(inputs[i:i + BLOCK])[-1]
+            place = target[i:i + BLOCK].reshape(-1)
             hit = logits[np.arange(len(place)), classes[np.maximum(place, 0)]]
             np.exp(logits, out=logits)
-            score = np.where(place >= 0, hit - np.log(logits.sum(axis=1)), 0).reshape(-1, STEP).sum(axis=1)
-            out += np.bincount(text[i:i + 128], score, minlength=len(out))
+            score = np.where(place >= 0, hit - np.log(logits @ np.ones(logits.shape[1], np.float32)), 0).reshape(-1, STEP).sum(axis=1)
+            out += np.bincount(text[i:i + BLOCK], score, minlength=len(out))
         return out

@@ -2,8 +2,8 @@
 
 Texts are encoded into subword ids once. Ids and pairs of neighbouring ids are counted over all training
 texts; the attention model starts from these counts and is trained on all windows of these texts, in the
-tasks that read them. For the word-count model, very frequent words are counted ahead and
-shared with every task, so no task holds all texts with a common word; other words meet by their code.
+tasks that read them. For the word-count model, the counts of frequent words are shared with every task, so
+that only the rarer words of a text are joined with their counts.
 """
 
 from __future__ import annotations
@@ -19,127 +19,101 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.attention import STEP, AttentionModel, id_classes, windows
-from tessera.llm.codes import bucket_counts, mix, utf8_blocks, words
+from tessera.llm.codes import mix, utf8_blocks, words
 from tessera.llm.store import in_fold, keep, table
 from tessera.llm.successors import Successors, count_pairs, id_counts, neighbour_sketches
 from tessera.llm.tokens import SubwordEncoder
 
 VOCABULARY = 50_257
 END = VOCABULARY - 1
-#: A word is frequent if it is at least this share of all training words; so there are at most 1 / FREQUENT.
-FREQUENT = 1 / 20_000
-_BUCKETS = 1 << 20
+#: Words of at least this share of all training words, so at most 1 / FREQUENT, are shared with every task. Texts are
+#: joined with the counts of all others, so this decides where a word is looked up, never whether.
+FREQUENT = 1 / 1_000_000
+#: Different words that a task counts before it passes their counts on.
+COUNTED = 1_000_000
 #: Windows that a task learns from at a time.
 PART = 50_000
 #: Sums of weights that reach the driver at most.
 SUMS = 64
 
 
-def _frequent_words(training: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Codes of the frequent training words, in order, and their counts."""
-    counts = bucket_counts(training, "text", lambda offsets, data: words(offsets, data)[0], _BUCKETS)
-    least = max(2, int(counts.sum() * FREQUENT))
-    full = training.sparkSession.sparkContext.broadcast(counts >= least)
+def count_words(texts: DataFrame) -> DataFrame:
+    """``(word, n)``: how often each word occurs in a column of texts, by its code."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, n = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        held, size, least = [], 0, COUNTED
         for batch in batches:
             for _, offsets, data in utf8_blocks(batch.column(0)):
-                found = words(offsets, data)[0]
-                found, times = np.unique(found[full.value[(found % np.uint64(_BUCKETS)).astype(np.int64)]], return_counts=True)
-                codes, where = np.unique(np.concatenate([codes, found]), return_inverse=True)
-                n = np.bincount(where, np.concatenate([n, times]), minlength=len(codes)).astype(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(n)], ["word", "n"])
-
-    rows = (training.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-            .where(F.col("n") >= least).collect())
-    codes = np.array([r["word"] for r in rows], np.int64).view(np.uint64)
-    order = np.argsort(codes)
-    return codes[order], np.array([r["n"] for r in rows], np.int64)[order]
+                held.append(np.unique(words(offsets, data)[0], return_counts=True))
+                size += len(held[-1][0])
+                if size > least:
+                    held = [_added(held)]
+                    size = len(held[0][0])
+                    if size > COUNTED:
+                        yield _counts(*held[0])
+                        held, size = [], 0
+                    least = max(COUNTED, 2 * size)
+        if held:
+            yield _counts(*_added(held))
 
+    def _added(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        codes, where = np.unique(np.concatenate([c for c, _ in held]), return_inverse=True)
+        return codes, np.bincount(where, np.concatenate([n for _, n in held]), minlength=len(codes)).astype(np.int64)
 
-def _word_scores(docs: DataFrame, known: tuple[np.ndarray, np.ndarray], parts: int) -> DataFrame:
-    """``(key, logs, n_words, n_known, train, distinct)`` partial sums: of log10(count + 1), words and known words."""
-    shared = docs.sparkSession.sparkContext.broadcast(known)
-    schema = "part int, words binary, n binary, rows binary, keys binary, train binary"
-    names = ["part", "words", "n", "rows", "keys", "train"]
+    def _counts(codes: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(n)], ["word", "n"])
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common, counts = shared.value
-        logs = np.log10(counts + 1.0)
-        for batch in batches:
-            keys, train = batch.column("key").to_numpy(), batch.column("train").to_numpy(zero_copy_only=False)
-            for first, offsets, data in utf8_blocks(batch.column("text"), 1 << 22):
-                codes, bounds = words(offsets, data)
-                size = len(offsets) - 1
-                row = np.repeat(np.arange(size), np.diff(bounds))
-                at = np.minimum(np.searchsorted(common, codes), max(0, len(common) - 1))
-                is_common = common[at] == codes if len(common) else np.zeros(len(codes), bool)
-                total = np.bincount(row[is_common], logs[at[is_common]], minlength=size) if len(common) else np.zeros(size)
-                n = np.bincount(row[is_common], minlength=size)
-                # Sums that need no other task travel as a part of their own.
-                own = pa.RecordBatch.from_arrays([pa.array([-1], pa.int32()), *(pa.array([x.tobytes()], pa.binary()) for x in (
-                    total, n.astype(np.int32), np.diff(bounds).astype(np.int32), keys[first:first + size], train[first:first + size]))], names)
-                yield own
-                codes, row = codes[~is_common], row[~is_common]
-                part = (codes >> np.uint64(20)) % np.uint64(parts)
-                order = np.lexsort((codes, part))
-                codes, row, part = codes[order], row[order], part[order]
-                cuts = np.searchsorted(part, np.arange(parts + 1))
-                out: list[tuple] = []
-                for p in np.flatnonzero(np.diff(cuts)):
-                    c, r = codes[cuts[p]:cuts[p + 1]], row[cuts[p]:cuts[p + 1]]
-                    new = np.flatnonzero(np.append(True, np.diff(c) != 0))
-                    used, r = np.unique(r, return_inverse=True)
-                    out.append((p, c[new].tobytes(), np.diff(np.append(new, len(c))).astype(np.int32).tobytes(), r.astype(np.int32).tobytes(),
-                                keys[first + used].tobytes(), train[first + used].tobytes()))
-                if out:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), [pa.int32(), *[pa.binary()] * 5])], names)
+    return texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def code_rows(rows: DataFrame, column: str, kind: type) -> DataFrame:
+    """``(row, code, times)``: one row for each different code in each row's binary ``column``."""
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for total, known, n, keys, _ in zip(*(c.to_pylist() for c in batch.columns[1:])):
-                keys = np.frombuffer(keys, np.int64)
-                yield _sums(keys, np.frombuffer(total, float), np.frombuffer(n, np.int32), np.frombuffer(known, np.int32), 0)
-
-    def _sums(keys, logs, n, known, distinct) -> pa.RecordBatch:
-        first = np.zeros(len(keys), np.int64)
-        first[:1] = distinct
-        return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(logs), pa.array(np.asarray(n, np.int64)),
-                                           pa.array(np.asarray(known, np.int64)), pa.array(first)], ["key", "logs", "n_words", "n_known", "distinct"])
-
-    def meet(group: pa.Table) -> pa.Table:
-        codes, row, keys, train, base = [], [], [], [], 0
-        for c, n, r, k, t in zip(*(group.column(x).to_pylist() for x in names[1:])):
-            codes.append(np.repeat(np.frombuffer(c, np.uint64), np.frombuffer(n, np.int32)))
-            row.append(np.frombuffer(r, np.int32) + base)
-            keys.append(np.frombuffer(k, np.int64))
-            train.append(np.frombuffer(t, bool))
-            base += len(keys[-1])
-        codes, row, keys, train = map(np.concatenate, (codes, row, keys, train))
-        distinct, where = np.unique(codes, return_inverse=True)
-        counts = np.bincount(where[train[row]], minlength=len(distinct))
-        logs = np.bincount(row, np.log10(counts + 1.0)[where], minlength=base)
-        known = np.bincount(row[counts[where] > 0], minlength=base)
-        return pa.Table.from_batches([_sums(keys, logs, np.zeros(base), known, int((counts > 0).sum()))])
-
-    sums = "key long, logs double, n_words long, n_known long, distinct long"
-    dealt = keep(docs.select("key", "train", "text").mapInArrow(deal, schema), "dealt-words")
-    return (dealt.where("part < 0").mapInArrow(unpack, sums)
-            .unionByName(dealt.where("part >= 0").groupBy("part").applyInArrow(meet, sums)))
-
-
-def _encoded(docs: DataFrame, folder: str) -> DataFrame:
+            raw = batch.column(1).to_pylist()
+            codes = np.frombuffer(b"".join(raw), kind)
+            row = np.repeat(np.arange(len(raw)), [len(r) // codes.itemsize for r in raw])
+            order = np.lexsort((codes, row))
+            codes, row = codes[order], row[order]
+            first = np.flatnonzero(np.append(True, (codes[1:] != codes[:-1]) | (row[1:] != row[:-1]))[:len(codes)])
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row[first])), pa.array(codes[first].astype(np.int64)),
+                                              pa.array(np.diff(np.append(first, len(codes))))], ["row", "code", "times"])
+
+    return rows.where(F.length(column) > 0).select("row", column).mapInArrow(unpack, "row long, code long, times long")
+
+
+def _encoded(docs: DataFrame, folder: str, known: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+    """Each text's subword ids; its words, those that are among the ``known`` frequent ones, the sum of log10(count + 1)
+    of these, and the codes of its other words."""
+    shared = docs.sparkSession.sparkContext.broadcast(known)
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = SubwordEncoder(folder)
+        common, counts = shared.value
+        gain = np.log10(np.append(counts, 0) + 1.0)
+        common = np.append(common, np.uint64(2**64 - 1))
         for batch in batches:
-            ids = []
+            ids, logs, n, rare = [], [], [], []
             for _, offsets, data in utf8_blocks(batch.column("text")):
                 found, bounds = encoder.encode(offsets, data)
                 ids += [found[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
-            yield batch.set_column(batch.schema.get_field_index("text"), "ids", pa.array(ids, pa.binary()))
+                codes, bounds = words(offsets, data)
+                at = np.searchsorted(common, codes)
+                is_rare = (common[at] != codes) | (at == len(counts))
+                logs.append(np.diff(np.append(0, np.cumsum(np.where(is_rare, 0, gain[at])))[bounds]))
+                n.append(np.diff(bounds))
+                codes, cuts = codes[is_rare], np.append(0, np.cumsum(is_rare))[bounds]
+                rare += [codes[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
+            n = np.concatenate(n or [np.zeros(0, np.int64)])
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in ("doc_id", "key", "train")), pa.array(ids, pa.binary()), pa.array(np.concatenate(logs or [np.zeros(0)])),
+                 pa.array(n), pa.array(n - np.array([len(r) // 8 for r in rare], np.int64)), pa.array(rare, pa.binary())],
+                ["doc_id", "key", "train", "ids", "logs", "n_words", "n_known", "rare_words"])
 
-    return docs.select("doc_id", "key", "train", "text").mapInArrow(encode, "doc_id long, key long, train boolean, ids binary")
+    return (docs.select("doc_id", "key", "train", "text")
+            .mapInArrow(encode, "doc_id long, key long, train boolean, ids binary, logs double, n_words long, n_known long, rare_words binary")
+            .withColumn("row", F.monotonically_increasing_id()))
 
 
 def training_windows(batches: Iterator[pa.RecordBatch], share: float = 1) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -232,14 +206,22 @@ def score_texts(docs: DataFrame, train: Column, tokenizer_dir: str | None = None
     text = F.coalesce("text", F.lit(""))
     docs = docs.select("doc_id", text.alias("text"), F.coalesce(train, F.lit(False)).alias("train"),
                        F.xxhash64("doc_id", F.md5(text.cast("binary"))).alias("key"))
-    encoded = keep(_encoded(docs, tokenizer_dir or os.environ["TOKENIZER_DIR"]), "encoded-texts")
+    counted = keep(count_words(docs.where("train").select("text")), "word-counts")
+    total = counted.agg(F.count(F.lit(1)).alias("distinct"), F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first()
+    least = total["n"] * FREQUENT
+    frequent = counted.where(F.col("n") >= least).toArrow()
+    codes, n = frequent["word"].to_numpy().view(np.uint64), frequent["n"].to_numpy()
+    order = np.argsort(codes)
+    encoded = keep(_encoded(docs, tokenizer_dir or os.environ["TOKENIZER_DIR"], (codes[order], n[order])), "encoded-texts")
     pairs = keep(count_pairs(encoded.where("train").select("ids"), END), "id-pairs")
     counts = id_counts(pairs, VOCABULARY)
     successors = Successors(pairs, counts, id_classes(neighbour_sketches(pairs, counts), counts))
     # On average, a text's last window is half full.
-    total = int(counts.sum() // STEP + counts[END] // 2)
+    n_windows = int(counts.sum() // STEP + counts[END] // 2)
     shared = docs.sparkSession.sparkContext.broadcast(successors.packed())
-    weights = _fit(successors, shared, encoded.where("train"), total)
+    weights = _fit(successors, shared, encoded.where("train"), n_windows)
+
+    base = ["row", "doc_id", "logs", "n_words", "n_known"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         successors = pickle.loads(shared.value)
@@ -255,35 +237,26 @@ def score_texts(docs: DataFrame, train: Column, tokenizer_dir: str | None = None
                 scores.append((model.log_scores(ids, bounds) + np.add.reduceat(within, bounds[:-1], dtype=float)) / np.log(10))
                 cuts = np.append(0, np.cumsum(is_rare))[bounds]
                 rare += [codes[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("key"), pa.array(np.concatenate(scores or [np.zeros(0)])),
-                                              pa.array(rare, pa.binary())], ["doc_id", "key", "score", "rare"])
-
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            raw = batch.column("rare").to_pylist()
-            row = np.repeat(np.arange(len(raw)), [len(r) // 4 for r in raw])
-            found, times = np.unique(row << 32 | np.frombuffer(b"".join(raw), np.uint32), return_counts=True)
-            yield pa.RecordBatch.from_arrays([batch.column("key").take(pa.array(found >> 32)), pa.array(found & 0xFFFFFFFF), pa.array(times)],
-                                             ["key", "pair", "times"])
-
-    scored = keep(encoded.select("doc_id", "key", "ids").mapInArrow(score, "doc_id long, key long, score double, rare binary"), "model-scores")
-    gained = (scored.where(F.length("rare") > 0).select("key", "rare").mapInArrow(unpack, "key long, pair long, times long")
-              .join(successors.gains(pairs, shared), "pair").groupBy("key").agg(F.sum(F.col("times") * F.col("gain")).alias("gain")))
-    frequent = _frequent_words(docs.where("train"))
-    parts = max(1, int(encoded.agg(F.sum(F.octet_length("ids"))).first()[0] or 0) // 8_000_000)
-    partial = keep(_word_scores(docs, frequent, parts).groupBy("key").agg(*(F.sum(c).alias(c) for c in ("logs", "n_words", "n_known", "distinct"))), "word-scores")
-    copies = encoded.groupBy("key").agg(F.count(F.lit(1)).alias("copies"), F.first("train").alias("train"))
-    base = keep(copies.join(partial, "key").join(gained, "key", "left"), "base-scores")
-    total = base.agg(F.sum("distinct").alias("v"), F.sum(F.when(F.col("train"), F.col("n_words") + F.col("copies"))).alias("n"),
-                     F.sum(F.when(F.col("train"), F.col("copies"))).alias("ends")).first()
-    n, ends = total["n"] or 0, total["ends"] or 0
-    distinct = (total["v"] or 0) + len(frequent[0]) + (ends > 0)
-    n_tokens = F.col("n_words") / F.col("copies") + 1
-    return scored.join(base, "key").select(
-        "doc_id", n_tokens.cast("long").alias("n_tokens"),
-        (F.col("n_known") / F.col("copies") + int(ends > 0)).cast("long").alias("n_known"), F.lit(n).cast("long").alias("train_tokens"),
-        (F.col("logs") / F.col("copies") + float(np.log10(ends + 1)) - n_tokens * float(np.log10(n + distinct + 1))).alias("base_score"),
-        (F.col("score") + F.coalesce("gain", F.lit(0.0)) / F.col("copies") / float(np.log(10))).alias("score"))
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in base), pa.array(np.concatenate(scores or [np.zeros(0)])),
+                                              pa.array(rare, pa.binary())], [*base, "score", "rare_pairs"])
+
+    schema = "row long, doc_id long, logs double, n_words long, n_known long, score double, rare_pairs binary"
+    scored = keep(encoded.select("ids", *base).mapInArrow(score, schema), "model-scores")
+    # What the counts of rarer pairs and words add to a text's scores.
+    none = F.lit(0).cast("long")
+    of_pairs = (code_rows(scored, "rare_pairs", np.uint32).join(successors.gains(pairs, shared).withColumnRenamed("pair", "code"), "code")
+                .select("row", (F.col("times") * F.col("gain")).alias("gain"), F.lit(0.0).alias("more"), none.alias("known")))
+    of_words = (code_rows(encoded, "rare_words", np.uint64).join(counted.where(F.col("n") < least).withColumnRenamed("word", "code"), "code")
+                .select("row", F.lit(0.0).alias("gain"), (F.col("times") * F.log10(F.col("n") + 1.0)).alias("more"), F.col("times").alias("known")))
+    added = of_pairs.unionByName(of_words).groupBy("row").agg(*(F.sum(c).alias(c) for c in ("gain", "more", "known")))
+    ends = encoded.where("train").count()
+    n, distinct = total["n"] + ends, total["distinct"] + (ends > 0)
+    n_tokens = F.col("n_words") + 1
+    return scored.join(added, "row", "left").select(
+        "doc_id", n_tokens.alias("n_tokens"), (F.col("n_known") + F.coalesce("known", none) + int(ends > 0)).alias("n_known"),
+        F.lit(n).cast("long").alias("train_tokens"),
+        (F.col("logs") + F.coalesce("more", F.lit(0.0)) + float(np.log10(ends + 1)) - n_tokens * float(np.log10(n + distinct + 1))).alias("base_score"),
+        (F.col("score") + F.coalesce("gain", F.lit(0.0)) / float(np.log(10))).alias("score"))
 
 
 def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:

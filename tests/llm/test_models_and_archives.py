@@ -16,7 +16,7 @@ from tessera.llm.attention import AttentionModel, id_classes
 from tessera.llm.embedding_join import link_embeddings
 from tessera.llm.language import codewords, fit_languages, identify_languages
 from tessera.llm.linking import linked_groups
-from tessera.llm.scoring import score_texts, training_windows
+from tessera.llm.scoring import code_rows, count_words, score_texts, training_windows
 from tessera.llm.successors import Successors, count_pairs, id_counts, neighbour_sketches
 from tessera.llm.toxicity import ToxicityModel, features, fit_toxicity, score_toxicity, word_code
 from tessera.session import fresh_path
@@ -198,6 +198,49 @@ def test_scores_use_rare_pairs_too(spark, monkeypatch):
     assert np.allclose(found[0], found[1], atol=1e-3)
 
 
+def test_rare_words_are_looked_up_in_proportion_to_the_texts(spark):
+    words = [np.array(w, np.uint64) for w in ([5, 2**63 + 1, 5], [], [7], [5])]
+    for copies in (1, 5):
+        rows = spark.createDataFrame([(i, w.tobytes()) for i, w in enumerate(words * copies)], "row long, rare binary")
+        found = sorted(tuple(r) for r in code_rows(rows, "rare", np.uint64).collect())
+        assert found[:2] == [(0, 1 - 2**63, 1), (0, 5, 2)] and len(found) == 4 * copies
+
+
+def test_base_scores_use_rare_words_too(spark, monkeypatch):
+    # Made-up texts, one of them twice; where a word's count is looked up must not change any score.
+    texts = ["red red green", "green blue", "red new words", None, "red green blue blue"]
+    rows = spark.createDataFrame([*enumerate(texts), (0, texts[0])], "doc_id long, text string")
+    assert sorted(r["n"] for r in count_words(rows.select("text")).collect()) == [1, 1, 3, 4, 6]
+    found = []
+    for share in (1e-6, 0.4):
+        monkeypatch.setattr("tessera.llm.scoring.FREQUENT", share)
+        found.append(sorted(tuple(r)[:5] for r in score_texts(rows, F.col("doc_id") != 2).collect()))
+    assert np.allclose(found[0], found[1])
+
+
+def test_gradients_follow_the_loss():
+    rng = np.random.default_rng(3)
+    model = AttentionModel(np.arange(10) % 4, rng.standard_normal((10, 4)).astype(np.float32), 9)
+    inputs, targets = rng.integers(0, 10, (150, 32)), rng.integers(-1, 4, (150, 16))
+
+    def loss() -> float:
+        total = 0.0
+        for i in range(0, 150, 50):
+            logits, flat = model.forward(inputs[i:i + 50])[-1].astype(float), targets[i:i + 50].reshape(-1)
+            each = np.log(np.exp(logits).sum(axis=1)) - logits[np.arange(len(flat)), flat]
+            total += each[flat >= 0].sum()
+        return total / (targets >= 0).sum()
+
+    grads = model._gradients(inputs, targets)
+    for name, value in model.p.items():
+        at, before = np.unravel_index(np.abs(grads[name]).argmax(), value.shape), value.copy()
+        value[at] = before[at] + 0.01
+        up = loss()
+        value[at] = before[at] - 0.01
+        assert (up - loss()) / 0.02 == pytest.approx(grads[name][at], rel=0.02), name
+        value[at] = before[at]
+
+
 def test_scores_without_training_rows(spark):
     rows = spark.createDataFrame([(1, "a text"), (2, None), (2, None)], "doc_id long, text string")
     got = sorted(tuple(r)[:5] for r in score_texts(rows, F.lit(False)).collect())
