op2_embedding_duplicates: plant each block's cover tree once, compare many members at a time

Symptom: linking 51,282 embeddings took 3,912 CPU seconds per GB of input, nearly all of it in Python.
Evidence: a block's tree was built again for every other block it met, and small tree nodes were compared one pair at a time: 96,000 tiny comparisons for two blocks, 4 s where one plain comparison of all members takes 0.3 s.
Fix: each tree is built once and stored in its order; neighbouring nodes are compared together, in single precision first and exactly where a link is possible. Vectors travel in their own type instead of as doubles.
Effect: at 0.6 GB of input CPU 550 -> 402 s, shuffle 0.43 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.08 GB, longest task 26 -> 6 s, peak JVM execution memory of a task 69 -> 68 MB; at 6 GB of input CPU 20294 -> 3099 s, shuffle 30.65 -> 15.85 GB, spill 0.00 -> 0.00 GB, read 1.54 -> 0.79 GB, longest task 154 -> 45 s, peak JVM execution memory of a task 386 -> 218 MB; with hot keys, at 0.6 GB of input CPU 435 -> 327 s, shuffle 0.30 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.08 GB, longest task 16 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -1,10 +1,10 @@
 """All pairs of embeddings within a cosine threshold, by dual traversal of cover trees.
 
-Equal vectors are collapsed into one member first. Members are dealt into blocks of bounded size, and
-every two blocks meet in one task. There each block becomes a cover tree: nested levels of centres with
-halving radii, each node with the true distance to its farthest member. Two nodes are dropped together
-when their centres are farther apart than both radii and the threshold allow. What remains is compared
-exactly. Links are counted, and only as many leave a task as keep its groups joined.
+Equal vectors are collapsed into one member first. Members are dealt into blocks of bounded size. Each block
+becomes a cover tree once: nested levels of centres with halving radii, each node with the true distance to its
+farthest member. Every two trees then meet in one task. Nodes are dropped together when their centres are farther
+apart than both radii and the threshold allow, and what remains is compared exactly, many members at a time.
+Links are counted, and only as many leave a task as keep its groups joined.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from tessera.operators.graph import component_labels
 BLOCK = 8192
 #: Radii of the tree's levels. On the unit sphere two vectors are at most 2 apart.
 RADII = (1.0, 0.5, 0.25)
+#: Members that are compared at a time. Nodes of no more members are not parted further.
+PART = 256
 
 
 def _distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -31,62 +33,99 @@ def _distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def cover(points: np.ndarray, rows: np.ndarray, radius: float) -> list[np.ndarray]:
     """Part ``rows`` among centres that are more than ``radius`` apart: a list per centre, itself first."""
+    within = 1 - radius ** 2 / 2
     centres = np.zeros(0, int)
     owner = np.zeros(len(rows), int)
-    for start in range(0, len(rows), 1024):
-        part = rows[start:start + 1024]
-        near = np.full(len(part), np.inf)
+    for start in range(0, len(rows), PART):
+        part = rows[start:start + PART]
+        nearest = np.full(len(part), -np.inf)
         if len(centres):
-            far = _distance(points[part], points[centres])
-            owner[start:start + 1024] = far.argmin(axis=1)
-            near = far.min(axis=1)
-        apart = _distance(points[part], points[part])
-        for i in np.flatnonzero(near > radius):
-            if near[i] > radius:
-                closer = apart[i] < near
-                owner[start:start + 1024][closer] = len(centres)
-                near = np.minimum(near, apart[i])
+            cosines = points[part] @ points[centres].T
+            owner[start:start + PART] = cosines.argmax(axis=1)
+            nearest = cosines.max(axis=1)
+        among = points[part] @ points[part].T
+        for i in np.flatnonzero(nearest < within):
+            if nearest[i] < within:
+                owner[start:start + PART][among[i] > nearest] = len(centres)
+                nearest = np.maximum(nearest, among[i])
                 centres = np.append(centres, part[i])
     order = np.argsort(owner, kind="stable")
     parts = np.split(rows[order], np.flatnonzero(np.diff(owner[order])) + 1)
     return [np.concatenate([[c], p[p != c]]) for c, p in zip(centres, parts)]
 
 
-class Node:
-    """The members under one centre, and below it the nodes of the next level, built when needed."""
+def plant(points: np.ndarray, rows: np.ndarray, level: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """``rows`` in the order of their cover tree, and the first level at which each is a centre. A node's members
+    stand together, its centre first."""
+    if level == len(RADII) or level and len(rows) <= PART:
+        return rows, np.full(len(rows), len(RADII))
+    order, levels = zip(*(plant(points, part, level + 1) for part in cover(points, rows, RADII[level])))
+    for below in levels:
+        below[0] = level
+    return np.concatenate(order), np.concatenate(levels)
 
-    def __init__(self, points: np.ndarray, rows: np.ndarray, level: int):
-        self.points, self.rows, self.level = points, rows, level
-        self.radius = float(_distance(points[rows[:1]], points[rows]).max()) if len(rows) > 1 else 0.0
-        self._below: list[Node] | None = None
 
-    def below(self) -> list[Node]:
-        if self._below is None:
-            self._below = [Node(self.points, part, self.level + 1) for part in cover(self.points, self.rows, RADII[self.level])]
-        return self._below
+class Tree:
+    """Points in the order of :func:`plant`, with the radius of every node at the place of its centre."""
+
+    def __init__(self, points: np.ndarray, levels: np.ndarray):
+        self.points, self.levels = points, levels
+        self.rough = points.astype(np.float32)
+        self.radius = []
+        for level in range(len(RADII)):
+            starts = np.flatnonzero(levels <= level)
+            centre = np.repeat(starts, np.diff(starts, append=len(points)))
+            apart = np.linalg.norm(points - points[centre], axis=1)
+            self.radius.append(np.zeros(len(points)))
+            self.radius[level][starts] = np.maximum.reduceat(apart, starts)
+
+    def nodes(self, rows: np.ndarray, level: int) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Of whole nodes' ``rows``: those alone in their node of this level, and the other nodes' members."""
+        starts = np.flatnonzero(self.levels[rows] <= level)
+        sizes = np.diff(starts, append=len(rows))
+        return rows[starts[sizes == 1]], [rows[s:s + n] for s, n in zip(starts[sizes > 1], sizes[sizes > 1])]
+
+
+def _runs(nodes: list[np.ndarray]) -> Iterator[list[np.ndarray]]:
+    """Neighbouring nodes together, up to about ``PART`` members."""
+    run: list[np.ndarray] = []
+    for node in nodes:
+        if run and sum(map(len, run)) + len(node) > PART:
+            yield run
+            run = []
+        run.append(node)
+    if run:
+        yield run
 
 
 class Links:
     """Counts of linked members on both sides, and the groups that links join."""
 
-    def __init__(self, left: np.ndarray, right: np.ndarray, cosine: float, same: bool):
-        self.left, self.right, self.cosine, self.same = left, right, cosine, same
-        self.near = float(np.sqrt(2 - 2 * cosine)) + 1e-9
-        self.copies = (np.ones(len(left), int), np.ones(len(right), int))
-        self.counts = (np.zeros(len(left), int), np.zeros(len(right), int))
+    def __init__(self, left: Tree, right: Tree, copies: tuple[np.ndarray, np.ndarray], cosine: float):
+        self.left, self.right, self.copies, self.cosine = left, right, copies, cosine
+        self.near = float(np.sqrt(2 - 2 * cosine)) + 1e-6
+        # Rounding to single precision moves the cosine of unit vectors by less than this.
+        self.rough = cosine - (left.points.shape[1] + 4) * float(np.finfo(np.float32).eps)
+        self.counts = (np.zeros(len(left.points), int), np.zeros(len(right.points), int))
         self.edges: list[tuple[int, int]] = []
 
     def exact(self, a: np.ndarray, b: np.ndarray) -> None:
-        """Compare all of ``a`` with all of ``b``, a bounded part of ``a`` at a time."""
-        for start in range(0, len(a), 1024):
-            part = a[start:start + 1024]
-            linked = self.left[part] @ self.right[b].T >= self.cosine
-            if self.same:
-                linked &= part[:, None] != b[None]
+        """Compare all of ``a`` with all of ``b``, a bounded part of ``a`` at a time: in single precision first,
+        then in double precision those that may have a link."""
+        others = self.right.rough[b].T
+        for start in range(0, len(a), PART):
+            part = a[start:start + PART]
+            maybe = self.left.rough[part] @ others >= self.rough
+            if not maybe.any():
+                continue
+            rows, columns = part[maybe.any(axis=1)], b[maybe.any(axis=0)]
+            linked = self.left.points[rows] @ self.right.points[columns].T >= self.cosine
+            if self.left is self.right:
+                linked &= rows[:, None] != columns[None]
             if linked.any():
-                self.counts[0][part] += linked @ self.copies[1][b]
-                self.counts[1][b] += self.copies[0][part] @ linked
-                self._join(part, b, linked)
+                self.counts[0][rows] += linked @ self.copies[1][columns]
+                self.counts[1][columns] += self.copies[0][rows] @ linked
+                self._join(rows, columns, linked)
 
     def _join(self, a: np.ndarray, b: np.ndarray, linked: np.ndarray) -> None:
         """Keep links enough to join the same rows and columns: from a row to its new columns, from
@@ -106,55 +145,102 @@ class Links:
                 # A row is tied to the group by the first column of its own, which the group holds.
                 self.edges += [(a[r], b[c]) for r, c in zip(front, linked[front].argmax(axis=1))]
 
-    def traverse(self, left: Node, right: Node) -> None:
-        if min(len(left.rows), len(right.rows)) < 32 or left.level == len(RADII):
-            return self.exact(left.rows, right.rows)
-        a, b = left.below(), right.below()
-        centres = np.array([n.rows[0] for n in b])
-        reach = np.array([n.radius for n in b])
-        alone = np.array([len(n.rows) == 1 for n in b])
-        for start in range(0, len(a), 1024):
-            part = a[start:start + 1024]
-            gap = _distance(self.left[[n.rows[0] for n in part]], self.right[centres])
-            close = gap <= np.array([n.radius for n in part])[:, None] + reach + self.near
-            if close.mean() > 0.25 and close.size > 64:  # pruning gains nothing here
-                self.exact(np.concatenate([n.rows for n in part]), right.rows)
-                continue
-            for i in np.flatnonzero(close.any(axis=1)):
-                found = np.flatnonzero(close[i])
-                if len(part[i].rows) == 1:
-                    self.exact(part[i].rows, np.concatenate([b[j].rows for j in found]))
-                    continue
-                if alone[found].any():
-                    self.exact(part[i].rows, centres[found[alone[found]]])
-                for j in found[~alone[found]]:
-                    self.traverse(part[i], b[j])
-
-
-def _meet(cosine: float):
+    def traverse(self, a: np.ndarray, b: np.ndarray, level: int = 0) -> None:
+        """Compare the members ``a`` of whole nodes on the left with ``b`` on the right, node by node."""
+        if level == len(RADII) or min(len(a), len(b)) <= PART:
+            return self.exact(a, b)
+        (alone_a, nodes_a), (alone_b, nodes_b) = self.left.nodes(a, level), self.right.nodes(b, level)
+        self.exact(alone_a, alone_b)
+        for run, close in self._close(self.left, nodes_a, self.right, b, level):
+            self.traverse(run, close, level + 1)
+        for run, close in self._close(self.right, nodes_b, self.left, alone_a, level):
+            self.traverse(close, run, level + 1)
+
+    def _close(self, tree: Tree, nodes: list[np.ndarray], other: Tree, rows: np.ndarray, level: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The members of neighbouring ``nodes``, with those of the other tree's ``rows`` whose nodes may link to them."""
+        starts = np.flatnonzero(other.levels[rows] <= level)
+        sizes = np.diff(starts, append=len(rows))
+        centres = rows[starts]
+        for run in _runs(nodes):
+            own = np.array([node[0] for node in run])
+            reach = tree.radius[level][own][:, None] + other.radius[level][centres] + self.near
+            close = (_distance(tree.points[own], other.points[centres]) <= reach).any(axis=0)
+            if close.any():
+                yield np.concatenate(run), rows[np.repeat(close, sizes)]
+
+
+def _units(vectors: np.ndarray) -> np.ndarray:
+    """The same directions at length one, in double precision."""
+    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True).astype(float)
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+
+
+def _points(group: pa.Table, kind: str) -> np.ndarray:
+    return _units(np.frombuffer(b"".join(group.column("vector").to_pylist()), kind).reshape(group.num_rows, -1))
+
+
+def _every(tree: Tree) -> np.ndarray:
+    return np.arange(len(tree.points))
+
+
+def _plant(cosine: float, kind: str):
+    """Puts a block in the order of its tree and links its members with each other."""
+    def grow(group: pa.Table) -> pa.Table:
+        points = _points(group, kind)
+        order, levels = plant(points.astype(np.float32), np.arange(len(points)))
+        group, tree = group.take(pa.array(order)), Tree(points[order], levels)
+        ids, copies = group.column("member").to_numpy(), group.column("n").to_numpy()
+        links = Links(tree, tree, (copies, copies), cosine)
+        links.traverse(_every(tree), _every(tree))
+        edges = np.array(sorted(links.edges), int).reshape(-1, 2)
+        joined = pa.ListArray.from_arrays(np.searchsorted(edges[:, 0], np.arange(len(ids) + 1)).astype(np.int32), ids[edges[:, 1]])
+        return (group.append_column("place", pa.array(_every(tree))).append_column("level", pa.array(levels))
+                .append_column("links", pa.array(links.counts[0])).append_column("joined", joined))
+
+    return grow
+
+
+def _meet(cosine: float, kind: str):
+    """Links the members of two blocks."""
     def meet(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
-        i, j = key[1].as_py(), key[2].as_py()
-        block = group.column("block").to_numpy()
+        group = group.sort_by([("block", "ascending"), ("place", "ascending")])
+        second = int(np.searchsorted(group.column("block").to_numpy(), key[2].as_py()))
+        points, levels = _points(group, kind), group.column("level").to_numpy()
         ids, copies = group.column("member").to_numpy(), group.column("n").to_numpy()
-        points = np.frombuffer(b"".join(group.column("unit").to_pylist()), np.float64).reshape(len(block), -1)
-        a, b = np.flatnonzero(block == i), np.flatnonzero(block == j)
-        if not len(a) or not len(b):
-            return pa.table({"src": np.zeros(0, np.int64), "dst": np.zeros(0, np.int64), "links": np.zeros(0, np.int64)})
-        links = Links(points[a], points[b], cosine, i == j)
-        links.copies = (copies[a], copies[b])
-        links.traverse(Node(points[a], np.arange(len(a)), 0), Node(points[b], np.arange(len(b)), 0))
-        src = [ids[a][x] for x, _ in links.edges]
-        dst = [ids[b][y] for _, y in links.edges]
-        sides = [(a, links.counts[0])] + ([] if i == j else [(b, links.counts[1])])
-        rows = np.concatenate([ids[side][count > 0] for side, count in sides])
-        counts = np.concatenate([count[count > 0] for _, count in sides])
-        return pa.table({"src": np.concatenate([np.array(src, np.int64), rows]),
-                         "dst": np.concatenate([np.array(dst, np.int64), rows]),
-                         "links": np.concatenate([np.zeros(len(src), np.int64), counts.astype(np.int64)])})
+        if second in (0, len(ids)):  # vectors of this length are in one of the blocks only
+            return pa.table({"src": ids[:0], "dst": ids[:0], "links": ids[:0]})
+        left, right = (Tree(points[side], levels[side]) for side in (slice(second), slice(second, None)))
+        links = Links(left, right, (copies[:second], copies[second:]), cosine)
+        links.traverse(_every(left), _every(right))
+        edges = np.array(links.edges, int).reshape(-1, 2)
+        counts = np.concatenate(links.counts)
+        linked = np.flatnonzero(counts)
+        return pa.table({"src": np.concatenate([ids[edges[:, 0]], ids[linked]]),
+                         "dst": np.concatenate([ids[second + edges[:, 1]], ids[linked]]),
+                         "links": np.concatenate([np.zeros(len(edges), np.int64), counts[linked]])})
 
     return meet
 
 
+def _usable(kind: str):
+    """Vectors as bytes of their own type, with the unit vectors by which equal ones are found. Both are null where
+    a vector has no direction. Those of one length are scaled together."""
+    def usable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            column = batch.column(1)
+            sizes = column.value_lengths().fill_null(0).to_numpy()
+            found = np.full((2, len(sizes)), None, object)
+            for size in np.unique(sizes[sizes > 0]):
+                rows = np.flatnonzero(sizes == size)
+                v = column.take(pa.array(rows)).flatten().to_numpy(zero_copy_only=False).astype(kind).reshape(-1, size)
+                directed = np.isfinite(v).all(axis=1) & v.any(axis=1)
+                v = v[directed]
+                found[:, rows[directed]] = [[x.tobytes() for x in v], [x.tobytes() for x in _units(v)]]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(x, pa.binary()) for x in found)], ["vec_id", "vector", "unit"])
+
+    return usable
+
+
 def link_embeddings(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
     """``(vec_id, n_links, component_id, kept)`` per row of ``vectors(vec_id, embedding)``.
 
@@ -162,35 +248,27 @@ def link_embeddings(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
     component_id is the smallest vec_id that links reach, and the row with that id is kept. Vectors that
     are null, empty or zero, or hold a null or a non-finite number, link with nothing, nor do vectors of
     different lengths. Equal vectors link like others; other columns are ignored."""
-
-    def units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for value in batch.column(1).to_pylist():
-                v = np.array(value if value and None not in value else [0.0], float)
-                v = v / np.abs(v).max() if np.isfinite(v).all() and v.any() else np.zeros(0)
-                rows.append((v / np.linalg.norm(v)).tobytes() if len(v) else None)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.binary())], ["vec_id", "unit"])
-
-    rows = vectors.select("vec_id", "embedding").mapInArrow(units, "vec_id long, unit binary")
-    rows = keep(rows.withColumn("member", F.xxhash64("unit")), "unit-vectors")
-    members = keep(rows.where(F.col("unit").isNotNull()).groupBy("member")
-                   .agg(F.first("unit").alias("unit"), F.count(F.lit(1)).alias("n")), "distinct-vectors")
-    blocks = max(1, -(-members.count() // BLOCK))
-    block = F.pmod(F.xxhash64("member"), F.lit(blocks)).cast("int")
-    meetings = F.transform(F.sequence(F.lit(0), F.lit(blocks - 1)), lambda k: F.struct(
-        F.least(k, F.col("block")).alias("i"), F.greatest(k, F.col("block")).alias("j")))
-    found = keep(members.withColumn("block", block).withColumn("size", F.octet_length("unit"))
-                 .select("size", "block", "member", "n", "unit", F.inline(meetings))
-                 .groupBy("size", "i", "j").applyInArrow(_meet(cosine), "src long, dst long, links long"), "vector-links")
-    counts = found.groupBy(F.col("src").alias("member")).agg(F.sum("links").alias("links"))
-    joined = component_labels(found, "src", "dst").withColumnRenamed("node", "member")
-    groups = keep(members.select("member", "n").join(counts, "member", "left").join(joined, "member", "left").select(
-        "member", (F.coalesce("links", F.lit(0)) + F.col("n") - 1).alias("n_links"), F.coalesce("component", "member").alias("group")), "vector-groups")
-    placed = keep(rows.where(F.col("unit").isNotNull()).select("vec_id", "member").join(groups, "member").drop("member"), "placed-vectors")
+    kind = "f4" if vectors.schema["embedding"].dataType.elementType.typeName() == "float" else "f8"
+    rows = vectors.select("vec_id", "embedding").mapInArrow(_usable(kind), "vec_id long, vector binary, unit binary")
+    rows = keep(rows.select("vec_id", "vector", F.when(F.col("unit").isNotNull(), F.xxhash64("unit")).alias("member")), "coded-vectors")
+    blocks = max(1, -(-rows.agg(F.count_distinct("member")).first()[0] // BLOCK))
+    members = (rows.where(F.col("member").isNotNull()).groupBy("member").agg(F.first("vector").alias("vector"), F.count(F.lit(1)).alias("n"))
+               .select(F.octet_length("vector").alias("size"), F.pmod(F.xxhash64("member"), F.lit(blocks)).cast("int").alias("block"), "member", "n", "vector"))
+    trees = keep(members.groupBy("size", "block").applyInArrow(
+        _plant(cosine, kind), "size int, block int, member long, n long, vector binary, place long, level long, links long, joined array<long>"), "vector-trees")
+    others = F.filter(F.sequence(F.lit(0), F.lit(blocks - 1)), lambda k: k != F.col("block"))
+    meetings = F.transform(others, lambda k: F.struct(F.least(k, F.col("block")).alias("i"), F.greatest(k, F.col("block")).alias("j")))
+    found = keep(trees.select("size", "block", "place", "level", "member", "n", "vector", F.inline(meetings))
+                 .groupBy("size", "i", "j").applyInArrow(_meet(cosine, kind), "src long, dst long, links long"), "vector-links")
+    counts = (trees.select("member", (F.col("links") + F.col("n") - 1).alias("links")).unionByName(found.select(F.col("src").alias("member"), "links"))
+              .groupBy("member").agg(F.sum("links").alias("n_links")))
+    edges = trees.select(F.col("member").alias("src"), F.explode("joined").alias("dst")).unionByName(found.select("src", "dst"))
+    joined = component_labels(edges, "src", "dst").withColumnRenamed("node", "member")
+    groups = keep(counts.join(joined, "member", "left").select("member", "n_links", F.coalesce("component", "member").alias("group")), "vector-groups")
+    placed = keep(rows.where(F.col("member").isNotNull()).select("vec_id", "member").join(groups, "member").drop("member"), "placed-vectors")
     smallest = keep(placed.groupBy("group").agg(F.min("vec_id").alias("component_id")), "vector-group-ids")
     return (placed.join(smallest, "group").select("vec_id", "n_links", "component_id")
-            .unionByName(rows.where(F.col("unit").isNull()).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id")))
+            .unionByName(rows.where(F.col("member").isNull()).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id")))
             .withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True))))
 
 

@@ -11,9 +11,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.llm import embedding_join
 from tessera.llm.archives import read_archives, write_archives
 from tessera.llm.attention import AttentionModel, id_classes
-from tessera.llm.embedding_join import link_embeddings
+from tessera.llm.embedding_join import Links, Tree, link_embeddings, plant
 from tessera.llm.language import codewords, fit_languages, identify_languages
 from tessera.llm.linking import linked_groups
 from tessera.llm.scoring import code_rows, count_words, score_texts, training_windows
@@ -22,7 +23,9 @@ from tessera.llm.toxicity import ToxicityModel, features, fit_toxicity, score_to
 from tessera.session import fresh_path
 
 
-def test_embedding_links_equal_brute_force(spark):
+@pytest.mark.parametrize("block", [8192, 60])
+def test_embedding_links_equal_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(embedding_join, "BLOCK", block)
     rng = np.random.default_rng(0)
     centres = rng.standard_normal((40, 8))
     vectors = [(centres[i % 40] + 0.12 * rng.standard_normal(8)).tolist() for i in range(400)]
@@ -38,6 +41,37 @@ def test_embedding_links_equal_brute_force(spark):
         (n, g, g == i) for i, (n, g) in enumerate(zip(counts, group))]
 
 
+def test_embeddings_with_missing_and_repeated_ids(spark):
+    rows = [(None, [1.0, 0.0]), (None, [2.0, 0.0]), (7, [0.0, 1.0]), (7, [0.0, 1.0]), (None, None)]
+    got = link_embeddings(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, [
+        (None, 1, None, True), (None, 1, None, True), (7, 1, 7, True), (7, 1, 7, True), (None, 0, None, True)]))
+
+
+@pytest.mark.parametrize("dimensions, spread", [(64, 0.02), (8, 0.05), (3, 0.3)])
+def test_trees_of_embeddings_meet_in_few_comparisons(monkeypatch, dimensions, spread):
+    rng = np.random.default_rng(3)
+    points = rng.standard_normal((2500, dimensions))
+    points[1000:1500] = points[:500] + spread * rng.standard_normal((500, dimensions))
+    points[1500:] = points[0] + spread * rng.standard_normal((1000, dimensions))
+    points = rng.permutation(points / np.linalg.norm(points, axis=1, keepdims=True))
+    calls, exact = [], Links.exact
+    monkeypatch.setattr(Links, "exact", lambda self, a, b: calls.append(len(a)) or exact(self, a, b))
+    trees = []
+    for side in (points[:1250], points[1250:]):
+        order, levels = plant(side, np.arange(len(side)))
+        trees.append(Tree(side[order], levels))
+    for left, right in (trees, (trees[0], trees[0])):
+        calls.clear()
+        links = Links(left, right, (np.ones(1250, int), np.ones(1250, int)), 0.95)
+        links.traverse(np.arange(1250), np.arange(1250))
+        linked = left.points @ right.points.T >= 0.95
+        if left is right:
+            np.fill_diagonal(linked, False)
+        assert links.counts[0].tolist() == linked.sum(axis=1).tolist()
+        assert len(calls) < 100  # not one for every two nodes
+
+
 def test_archives_round_trip(spark):
     # Made-up pages, one longer than a segment and with text that looks like a record.
     html = ["<p>é</p>" * 900, "same", "same", None, "", "WARC/1.1\r\n\r\nContent-Length: 5\r\n\r\n", "x" * 700]
