searches_answered_by_speeches: send lines as text, and only to words that queries are looked up by

Symptom: answering the queries over 350,000 lines shuffled 682 MB for an input of 23 MB.
Evidence: 650 MB of it were copies of each line's array of words, one copy for every word, also for words that no query is looked up by. Long queries were copied in the same way into a broadcast of 82 MB.
Fix: a line travels as one text of its words, only for words that may be the rarest of a query, which a filter of fixed size tells. Long queries meet the word counts in a merge join.
Effect: at 1 GB of input CPU 1164 -> 754 s, shuffle 10.54 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.27 GB, longest task 50 -> 30 s, peak JVM execution memory of a task 1317 -> 571 MB; at 6 GB of input CPU 5315 -> 3055 s, shuffle 61.59 -> 16.48 GB, spill 34.52 -> 0.34 GB, read 1.23 -> 1.62 GB, longest task 242 -> 111 s, peak JVM execution memory of a task 1074 -> 940 MB; with hot keys, at 1 GB of input CPU 1100 -> 746 s, shuffle 10.54 -> 2.73 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.27 GB, longest task 43 -> 33 s, peak JVM execution memory of a task 1082 -> 571 MB.

@@ -76,27 +76,42 @@ def collocations(df: DataFrame, text: str, min_count: int = 2, delimiters: str =
             .select("first", "second", "n", lift.alias("lift")))
 
 
+#: Hash buckets that tell which words rows are looked up by. They bound what every task is sent.
+WORD_BUCKETS = 1 << 18
+
+
 def rows_with_all_words(df: DataFrame, document: str, text: str, sets: DataFrame, delimiters: str = WORD_DELIMITERS) -> DataFrame:
     """For each distinct array ``words`` of ``sets``: ``(words, n_rows, n_documents)``, how many rows of ``df`` hold
     all of these lower-cased words, and in how many documents. Sets that no row holds are absent.
 
     Rows of a document with the same words are counted once and weighted. A set only meets the rows that hold its
-    rarest word, so frequent words cost nothing unless a set has no other. Rows travel once per word, far larger than
-    they are stored, so the join must not gather them in one place: it is a merge join. A mask of word hashes rules
-    out most pairs before their words are compared."""
-    def mask(words: str) -> Column:
-        return F.expr(f"aggregate({words}, 0L, (bits, w) -> bits | shiftleft(1L, cast(pmod(xxhash64(w), 64) as int)))")
+    rarest word, so frequent words cost nothing unless a set has no other. Rows travel once for each word that may be
+    the rarest of a set, as one text of their words, which takes far less room than an array. Together they are far
+    larger than they are stored, as are long sets that travel once per word, so the joins must not gather them in one
+    place: they are merge joins. A mask of word hashes rules out most pairs before their words are looked for."""
+    gap = delimiters[0]  # stands in no word
+
+    def mask(words: Column) -> Column:
+        return F.aggregate(words, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseOR(
+            F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(w), F.lit(64)).cast("int"))))
+
+    def bucket(word: str) -> Column:
+        return F.pmod(F.xxhash64(word), F.lit(WORD_BUCKETS))
 
     held = F.array_sort(F.array_distinct(F.transform(tokens(text, delimiters), F.lower)))
-    rows = stored(df.select(F.col(document).alias("document"), held.alias("held")).where(F.size("held") > 0)
-                  .groupBy("document", "held").agg(F.count(F.lit(1)).alias("n")).withColumn("has", mask("held")), "row-words")
-    spread = rows.select(F.explode("held").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n_rows"))
+    words = F.split("held", rf"\Q{gap}\E")
+    rows = stored(df.select(F.col(document).alias("document"), F.array_join(held, gap).alias("held")).where("held <> ''")
+                  .groupBy("document", "held").agg(F.count(F.lit(1)).alias("n")).withColumn("has", mask(words)), "row-words")
+    spread = rows.select(F.explode(words).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n_rows"))
     sets = sets.select("words").distinct()
-    rarest = (sets.select("words", F.explode("words").alias("word")).join(spread, "word")
-              .groupBy("words").agg(F.min_by("word", F.struct("n_rows", "word")).alias("word"), F.count(F.lit(1)).alias("n_known"))
-              .where(F.col("n_known") == F.size("words")).select("words", "word", mask("words").alias("needs")))
-    found = (rows.select("document", "held", "has", "n", F.explode("held").alias("word")).join(rarest.hint("merge"), "word")
+    rarest = stored(sets.select("words", F.explode("words").alias("word")).join(spread.hint("merge"), "word")
+                    .groupBy("words").agg(F.min_by("word", F.struct("n_rows", "word")).alias("word"), F.count(F.lit(1)).alias("n_known"))
+                    .where(F.col("n_known") == F.size("words")).select("words", "word", mask(F.col("words")).alias("needs")), "rarest-words")
+    sought = F.broadcast(rarest.select(bucket("word").alias("bucket")).distinct())
+    places = (rows.select("document", F.concat(F.lit(gap), "held", F.lit(gap)).alias("held"), "has", "n", F.explode(words).alias("word"))
+              .join(sought, bucket("word") == F.col("bucket"), "left_semi"))
+    found = (places.join(rarest.hint("merge"), "word")
              .where(F.col("has").bitwiseAND(F.col("needs")) == F.col("needs"))
-             .where((F.size("words") == 1) | (F.size(F.array_except("words", "held")) == 0)))
+             .where((F.size("words") == 1) | F.forall("words", lambda w: F.contains("held", F.concat(F.lit(gap), w, F.lit(gap))))))
     return (found.groupBy("words", "document").agg(F.sum("n").alias("n"))
             .groupBy("words").agg(F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_documents")))

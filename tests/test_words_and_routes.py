@@ -48,6 +48,17 @@ def test_rows_are_not_gathered_to_meet_word_sets(spark):
     assert {(*r["words"], r["n_rows"], r["n_documents"]) for r in found.collect()} == {("the", "union", 1, 1), ("the", 2, 2)}
 
 
+def test_rows_travel_to_word_sets_as_text(spark):
+    rows = spark.createDataFrame([("a", "the b|Union,c"), ("a", None), (None, "c|on"), (None, "c|on"), ("b", "|,")], "file string, value string")
+    sets = spark.createDataFrame([(["the b", "union"],), (["on"],), (["c"],), (["c", "on"],), (["b"],), (["c", None],), ([],)], "words array<string>")
+    found = rows_with_all_words(rows, "file", "value", sets, delimiters="|,")
+    plan = found._jdf.queryExecution().sparkPlan()
+    while plan.nodeName() != "SortMergeJoin":
+        plan = plan.children().head()
+    assert "array" not in plan.left().schema().simpleString()
+    assert {(*r["words"], r["n_rows"], r["n_documents"]) for r in found.collect()} == {("the b", "union", 1, 1), ("on", 2, 1), ("c", 3, 2), ("c", "on", 2, 1)}
+
+
 def test_fewest_legs_equal_a_plain_search(spark, odd):
     legs = {}
     for a, b in routes.route_edges(spark, odd).collect():
